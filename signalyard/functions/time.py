@@ -18,17 +18,18 @@ def millis_to_timestamp(ms: Column) -> Column:
     return F.timestamp_millis(ms)
 
 
-def local_wall_time(ms: Column, zone: str) -> Column:
+def local_wall_time(ms: Column, zone: str | Column) -> Column:
     """Wall-clock time (TIMESTAMP_NTZ) of epoch milliseconds in ``zone``.
 
     Working on TIMESTAMP_NTZ keeps year() and month() independent of the
     session time zone.
     """
     utc_wall = F.timestamp_add("MILLISECOND", ms, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
+    zone_col = zone if isinstance(zone, Column) else F.lit(zone)
+    return F.convert_timezone(F.lit("UTC"), zone_col, utc_wall)
 
 
-def batch_calendar_path(batch_ms: Column, zone: str) -> Column:
+def batch_calendar_path(batch_ms: Column, zone: str | Column) -> Column:
     """``year/month/batch_ms`` of a batch time in ``zone``; month unpadded, day unused."""
     wall = local_wall_time(batch_ms, zone)
     return F.concat_ws("/", F.year(wall), F.month(wall), batch_ms)

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from signalyard.schema import SAVED_SIGNAL_SCHEMA
 
 SAVED_FORMATS = ("json", "parquet")
-_TEXT_WITH_PARTITIONS = T.StructType(
+TEXT_WITH_PARTITIONS = T.StructType(
     [
         T.StructField("value", T.StringType()),
         T.StructField("devType", T.StringType()),
@@ -63,7 +63,7 @@ def scan_json_signals(spark: SparkSession, path: str) -> DataFrame:
     inference), the default partition reads as null. Each non-empty line is
     one row; see :func:`json_signal_fields` for the field rules.
     """
-    lines = spark.read.schema(_TEXT_WITH_PARTITIONS).option("lineSep", "\n").text(path)
+    lines = spark.read.schema(TEXT_WITH_PARTITIONS).option("lineSep", "\n").text(path)
     return parse_json_signal_lines(lines)
 
 
@@ -77,7 +77,7 @@ def parse_json_signal_lines(lines: DataFrame) -> DataFrame:
 
 def stream_json_signals(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The streaming form of :func:`scan_json_signals`: each new file is read once."""
-    reader = spark.readStream.schema(_TEXT_WITH_PARTITIONS).option("lineSep", "\n")
+    reader = spark.readStream.schema(TEXT_WITH_PARTITIONS).option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return parse_json_signal_lines(reader.text(path))
