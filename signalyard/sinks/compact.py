@@ -20,6 +20,9 @@ def compact_table(spark: SparkSession, table: str, new_location: str, fmt: str =
                   partition_by: list[str] = PARTITION_COLUMNS) -> None:
     """Rewrite ``table`` into ``new_location`` with at most about one 128 MB file per directory.
 
+    ``table`` must be one made by :func:`create_partitioned_table` (partitions
+    found under its location).
+
     Rows are rebalanced by the partition columns with adaptive execution
     sized to the target file size: small directories are merged into one
     task (one file each) and a directory larger than the target is split
@@ -44,9 +47,25 @@ def compact_table(spark: SparkSession, table: str, new_location: str, fmt: str =
     spark.catalog.refreshTable(table)
 
 
+PARTITION_TRACKING = "spark.sql.hive.manageFilesourcePartitions"
+
+
 def create_partitioned_table(spark: SparkSession, table: str, location: str, fmt: str = "parquet") -> None:
-    """Register a partitioned signal dataset at ``location`` as an external table."""
-    spark.sql(
-        f"CREATE TABLE {table} (devID STRING, timestamp BIGINT, devType STRING, signal STRING) "
-        f"USING {fmt} PARTITIONED BY (devType, signal) LOCATION '{location}'"
-    )
+    """Register a partitioned signal dataset at ``location`` as an external table.
+
+    The catalog does not track its partitions: they are discovered under the
+    table location, so moving the location moves every partition at once,
+    which is what makes :func:`compact_table`'s swap atomic.
+    """
+    before = spark.conf.get(PARTITION_TRACKING, None)
+    spark.conf.set(PARTITION_TRACKING, "false")
+    try:
+        spark.sql(
+            f"CREATE TABLE {table} (devID STRING, timestamp BIGINT, devType STRING, signal STRING) "
+            f"USING {fmt} PARTITIONED BY (devType, signal) LOCATION '{location}'"
+        )
+    finally:
+        if before is None:
+            spark.conf.unset(PARTITION_TRACKING)
+        else:
+            spark.conf.set(PARTITION_TRACKING, before)
