@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from signalyard.operators import decode as dec
 from signalyard.operators import devices as dev
 from signalyard.operators import reports as rep
-from signalyard.operators.filter import filter_signal
+from signalyard.operators.filter import decoded_signal_rows
 from signalyard.session import load_table
 
 RECORDS = "signal_records"
@@ -60,7 +60,7 @@ def decode_header_device_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documented_signal_query(spark: SparkSession, data_dir: str, signal: str = DOCUMENTED_SIGNAL) -> DataFrame:
     """Every event of one signal among the decoded records of all topics."""
-    return filter_signal(decoded(spark, data_dir), signal)
+    return decoded_signal_rows(records(spark, data_dir), signal)
 
 
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from signalyard.operators import commits as com
 from signalyard.operators.decode import decode_signals
-from signalyard.operators.filter import filter_signal
+from signalyard.operators.filter import decoded_signal_rows
 from signalyard.plans.commits import commits
 from signalyard.schema import ENVELOPE_COLUMNS, SAVED_SIGNAL_SCHEMA, SIGNAL_COLUMNS, SIGNAL_SCHEMA
 from signalyard.session import fresh_dir
@@ -117,8 +117,8 @@ def replay_ingest_from_commits(spark: SparkSession, data_dir: str, group: str =
 
 def stream_micro_batch(spark: SparkSession, data_dir: str, signal: str = SIGNAL) -> DataFrame:
     """Decode and filter as a stream; same rows as the batch query."""
-    decoded = decode_signals(record_stream(spark, data_dir), on_malformed="drop")
-    return _sink_and_read(spark, filter_signal(decoded, signal), "micro-batch").select(*SIGNAL_COLUMNS)
+    rows = decoded_signal_rows(record_stream(spark, data_dir), signal)
+    return _sink_and_read(spark, rows, "micro-batch").select(*SIGNAL_COLUMNS)
 
 
 def _tables(spark: SparkSession, run: IngestRun, names: dict[str, str], columns: list[str]) -> DataFrame:

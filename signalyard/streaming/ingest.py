@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from signalyard.operators.decode import decode_signals, quarantine_records
-from signalyard.operators.filter import filter_signal
+from signalyard.operators.filter import decoded_signal_rows, filter_signal
 from signalyard.streaming import outputs as out
 
 OUTPUT_KINDS = ("table", "json", "parquet", "text")
@@ -87,7 +87,12 @@ def start_ingest(
             raise ValueError(f"unknown output kind {kind!r}")
     policy = "drop" if quarantine else on_malformed
     decoded = decode_signals(records, on_malformed=policy, with_position=quarantine)
-    streams = {"all": decoded, "filtered": filter_signal(decoded, signal)}
+    if policy == "drop":
+        # Dropping malformed records lets the filtered output test raw value bytes first.
+        filtered = decoded_signal_rows(records, signal, with_position=quarantine)
+    else:
+        filtered = filter_signal(decoded, signal)
+    streams = {"all": decoded, "filtered": filtered}
     tables, paths = ingest_names(folder, tag)
     run = IngestRun(folder=folder)
     ck = f"{folder}/checkpoints"
