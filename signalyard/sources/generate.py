@@ -1,0 +1,47 @@
+"""Seeded signal generator for load tests and demos.
+
+Each field is drawn from a hash of (seed, field, row id), so a row's values do
+not depend on how the rows are partitioned or on which executor computes
+them, and any number of rows can be produced in parallel (batch from
+``spark.range``, or a stream from the ``rate`` source).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Value domains of generated signals: DT0..DT4, DID0..DID99, SIGNAL0..SIGNAL4.
+DEVICE_TYPES = 5
+DEVICE_IDS = 100
+SIGNALS = 5
+DEFAULT_START_MS = 1522540800000
+STEP_MS = 1000
+
+
+def _draw(seed: int, field: str, row_id: Column, modulus: int) -> Column:
+    digest = F.md5(F.concat(F.lit(f"{seed}:{field}:"), row_id.cast("string")))
+    return F.conv(F.substr(digest, F.lit(1), F.lit(8)), 16, 10).cast("bigint") % F.lit(modulus)
+
+
+def signals_from_ids(ids: DataFrame, seed: int = 42, start_ms: int = DEFAULT_START_MS, id_col: str = "id") -> DataFrame:
+    """One signal per row id: uniform type, ID and signal, one second apart."""
+    i = F.col(id_col)
+    return ids.select(
+        F.concat(F.lit("DID"), _draw(seed, "id", i, DEVICE_IDS)).alias("devID"),
+        F.concat(F.lit("DT"), _draw(seed, "type", i, DEVICE_TYPES)).alias("devType"),
+        F.concat(F.lit("SIGNAL"), _draw(seed, "signal", i, SIGNALS)).alias("signal"),
+        (F.lit(start_ms) + i * F.lit(STEP_MS)).cast("bigint").alias("timestamp"),
+    )
+
+
+def generate_signals(spark: SparkSession, n: int, seed: int = 42, start_ms: int = DEFAULT_START_MS,
+                     partitions: int | None = None) -> DataFrame:
+    """``n`` seeded signals as a batch table."""
+    return signals_from_ids(spark.range(0, n, 1, partitions), seed, start_ms)
+
+
+def generate_signal_stream(spark: SparkSession, rows_per_second: int, seed: int = 42) -> DataFrame:
+    """An endless seeded signal stream from the ``rate`` source, stamped from its first row."""
+    rate = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
+    return signals_from_ids(rate.withColumnRenamed("value", "id"), seed)

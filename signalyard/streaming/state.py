@@ -75,8 +75,14 @@ def start_device_last_seen(
     summary = device_summary(decoded)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            upsert_snapshot(batch, batch_id, root)
+        # The changed devices are used twice (emptiness, upsert); keep them
+        # rather than recompute the aggregation.
+        changed = batch.persist()
+        try:
+            if not changed.isEmpty():
+                upsert_snapshot(changed, batch_id, root)
+        finally:
+            changed.unpersist()
 
     writer = _writer(summary, name or f"device-last-seen-{root}", checkpoint, trigger).outputMode("update")
     return writer.foreachBatch(write).start()

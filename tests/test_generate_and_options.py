@@ -1,0 +1,49 @@
+from collections import Counter
+
+import duckdb
+import pytest
+
+from signalyard.sources.generate import generate_signals
+from signalyard.sources.topics import kafka_options, parse_topic_list
+from signalyard.sinks.topics import key_partition
+
+SEEDED_SQL = """
+SELECT 'DID' || (CAST('0x' || substr(md5('42:id:' || id), 1, 8) AS BIGINT) % 100) AS devID,
+       'DT' || (CAST('0x' || substr(md5('42:type:' || id), 1, 8) AS BIGINT) % 5) AS devType,
+       'SIGNAL' || (CAST('0x' || substr(md5('42:signal:' || id), 1, 8) AS BIGINT) % 5) AS signal,
+       1522540800000 + id * 1000 AS "timestamp"
+FROM range(1000) AS t(id)
+"""
+
+
+def test_generator_matches_its_definition_and_ignores_partitioning(spark):
+    want = Counter(duckdb.sql(SEEDED_SQL).fetchall())
+    for parts in (1, 7):
+        got = Counter(tuple(r) for r in generate_signals(spark, 1000, partitions=parts).collect())
+        assert got == want
+
+
+def test_topic_list_parsing():
+    assert parse_topic_list("signals-v2,signals-eu,signals-v2, signals") == ["signals-v2", "signals-eu", " signals"]
+
+
+def test_kafka_options():
+    opts = kafka_options("b:9092", "a,b,a", starting_offsets={"a": {"0": 500}}, group_id_prefix="ingest",
+                         max_offsets_per_trigger=1000, extra={"kafka.acks": "1"})
+    assert opts == {
+        "kafka.bootstrap.servers": "b:9092",
+        "subscribe": "a,b",
+        "includeHeaders": "true",
+        "startingOffsets": '{"a": {"0": 500}}',
+        "groupIdPrefix": "ingest",
+        "maxOffsetsPerTrigger": "1000",
+        "kafka.acks": "1",
+    }
+    with pytest.raises(ValueError):
+        kafka_options("", "a")
+
+
+def test_key_partition_is_stable(spark):
+    df = spark.createDataFrame([(b"DT1#DID2",), (b"DT1#DID2",), (b"DT3#DID7",)], "key binary")
+    parts = [r[0] for r in df.select(key_partition(df.key, 12)).collect()]
+    assert parts[0] == parts[1] and all(0 <= p < 12 for p in parts)
