@@ -36,13 +36,26 @@ def storable(columns: list[str]) -> Column:
     return ok
 
 
+def percent_decode(text: Column) -> Column:
+    """%XX escapes decoded as UTF-8 bytes; '+' kept literally; text with a
+    malformed escape is kept as it is."""
+    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(decoded, text)
+
+
 def decode_dir_value(raw: Column) -> Column:
-    """A directory value as written: %XX escapes decoded as UTF-8, default partition as null.
+    """A directory value as written: %XX escapes decoded as UTF-8, default partition as null."""
+    return F.when(raw != F.lit(DEFAULT_PARTITION), percent_decode(raw))
+
+
+def file_partition_value(file_uri: Column, column: str) -> Column:
+    """The value of ``column`` in the directory path of a file, from its URI.
 
-    '+' is kept literally (partition names never encode a space as '+').
+    The URI (as in ``_metadata.file_path``) is decoded first, then the
+    directory escapes; unlike partition discovery, multi-byte escapes decode
+    as UTF-8.
     """
-    decoded = F.try_url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
-    return F.when(raw != F.lit(DEFAULT_PARTITION), decoded)
+    return decode_dir_value(dir_value(percent_decode(file_uri), column))
 
 
 def dir_value(path: Column, column: str) -> Column:

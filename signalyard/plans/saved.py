@@ -38,8 +38,13 @@ def sink_json_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     text = spark.read.schema(src.TEXT_WITH_PARTITIONS).option("lineSep", "\n").text(path)
     fields = src.json_signal_fields(F.col("value"))
     names = F.array_sort(F.json_object_keys(F.col("value")))
+    uri = F.col("_metadata.file_path")
     return text.where(F.col("value") != F.lit("")).select(
-        "devType", "signal", fields["devID"].alias("devID"), fields["timestamp"].alias("timestamp"), names.alias("fields")
+        part.file_partition_value(uri, "devType").alias("devType"),
+        part.file_partition_value(uri, "signal").alias("signal"),
+        fields["devID"].alias("devID"),
+        fields["timestamp"].alias("timestamp"),
+        names.alias("fields"),
     )
 
 

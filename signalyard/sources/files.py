@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from signalyard.schema import SAVED_SIGNAL_SCHEMA
+from signalyard.operators.partitions import file_partition_value
+from signalyard.schema import PARTITION_COLUMNS, SAVED_SIGNAL_SCHEMA
 
 SAVED_FORMATS = ("json", "parquet")
 TEXT_WITH_PARTITIONS = T.StructType(
@@ -56,22 +57,30 @@ def json_signal_fields(line: Column) -> dict[str, Column]:
     }
 
 
-def scan_json_signals(spark: SparkSession, path: str) -> DataFrame:
+def scan_json_signals(spark: SparkSession, path: str, partitions: dict[str, str] | None = None) -> DataFrame:
     """A JSON Lines signal dataset partitioned by devType and signal.
 
     Partition values come from directory names as strings (no type
-    inference), the default partition reads as null. Each non-empty line is
-    one row; see :func:`json_signal_fields` for the field rules.
+    inference), %XX escapes decoded as UTF-8, the default partition as null.
+    ``partitions`` (column to value) keeps only matching directories; it is
+    applied to the discovered partition columns, so only those directories
+    are listed and read. Each non-empty line is one row; see
+    :func:`json_signal_fields` for the field rules.
     """
     lines = spark.read.schema(TEXT_WITH_PARTITIONS).option("lineSep", "\n").text(path)
+    for column, value in (partitions or {}).items():
+        lines = lines.where(F.col(column) == F.lit(value))
     return parse_json_signal_lines(lines)
 
 
 def parse_json_signal_lines(lines: DataFrame) -> DataFrame:
-    """``value, devType, signal`` text rows to ``devID, timestamp, devType, signal``."""
+    """Text rows of a partitioned dataset to ``devID, timestamp, devType, signal``."""
     fields = json_signal_fields(F.col("value"))
+    uri = F.col("_metadata.file_path")
     return lines.where(F.col("value") != F.lit("")).select(
-        fields["devID"].alias("devID"), fields["timestamp"].alias("timestamp"), "devType", "signal"
+        fields["devID"].alias("devID"),
+        fields["timestamp"].alias("timestamp"),
+        *[file_partition_value(uri, c).alias(c) for c in PARTITION_COLUMNS],
     )
 
 

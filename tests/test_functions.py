@@ -66,3 +66,20 @@ def test_decode_dir_value(spark):
     df = spark.createDataFrame([("a%2Fb%3Dc",), ("DT%231",), ("__HIVE_DEFAULT_PARTITION__",), ("a+b",), ("%C3%A9",), ("003",)], "v string")
     got = [r[0] for r in df.select(decode_dir_value(F.col("v"))).collect()]
     assert got == ["a/b=c", "DT#1", None, "a+b", "é", "003"]
+
+
+def test_partition_values_from_escaped_directories(spark, scratch):
+    import os
+
+    from signalyard.sources.files import scan_json_signals
+
+    values = {"DT%231": "DT#1", "%C3%A9x": "éx", "a b": "a b", "a%2Fb%3Dc": "a/b=c", "__HIVE_DEFAULT_PARTITION__": None, "q+r": "q+r"}
+    for raw in values:
+        os.makedirs(f"{scratch}/devType={raw}/signal=S", exist_ok=True)
+        with open(f"{scratch}/devType={raw}/signal=S/part-0.json", "w") as fh:
+            fh.write('{"devID":"x","timestamp":1}\n\n')
+    got = sorted((r.devType or "", r.signal) for r in scan_json_signals(spark, scratch).collect())
+    assert got == sorted((v or "", "S") for v in values.values())
+    pruned = scan_json_signals(spark, scratch, {"devType": "DT#1"})
+    assert [r.devType for r in pruned.collect()] == ["DT#1"]
+    assert "PartitionFilters: [isnotnull(devType" in pruned._jdf.queryExecution().executedPlan().toString()
