@@ -32,12 +32,29 @@ def saved_format(name: str) -> str:
     return fmt
 
 
-def read_saved(spark: SparkSession, path: str, fmt: str, schema: T.StructType | None = None) -> DataFrame:
-    """A saved dataset with partition discovery; inferred schema unless one is given."""
+def read_saved(
+    spark: SparkSession,
+    path: str,
+    fmt: str,
+    schema: T.StructType | None = None,
+    string_partitions: tuple[str, ...] = tuple(PARTITION_COLUMNS),
+) -> DataFrame:
+    """A saved dataset with partition discovery; inferred schema unless one is given.
+
+    Directory values are text: if inference typed one of ``string_partitions``
+    otherwise (every value of the column looked like a number, e.g. ``003``),
+    the dataset is read again with the inferred file columns and those
+    partition columns as strings, so no value changes on the way back.
+    """
     reader = spark.read.format(saved_format(fmt))
     if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)
+        return reader.schema(schema).load(path)
+    df = reader.load(path)
+    retype = [f.name for f in df.schema.fields if f.name in string_partitions and not isinstance(f.dataType, T.StringType)]
+    if not retype:
+        return df
+    fixed = T.StructType([T.StructField(f.name, T.StringType()) if f.name in retype else f for f in df.schema.fields])
+    return spark.read.format(saved_format(fmt)).schema(fixed).load(path)
 
 
 def json_signal_fields(line: Column) -> dict[str, Column]:

@@ -102,3 +102,12 @@ def test_merge_is_idempotent(spark, scratch):
     assert merge.merge_new_records(batch, target) == 6
     assert merge.merge_new_records(batch, target) == 0
     assert merge.read_merged(spark, target).count() == 6
+
+
+def test_read_back_keeps_numeric_looking_directories(spark, scratch):
+    df = spark.createDataFrame([("a", "003", "1", 5), ("b", "010", "2", 6)], SCHEMA)
+    files.write_partitioned(df, scratch + "/p", "json")
+    back = read_saved(spark, scratch + "/p", "json")
+    assert dict((f.name, f.dataType.simpleString()) for f in back.schema.fields) == {
+        "devID": "string", "timestamp": "bigint", "devType": "string", "signal": "string"}
+    assert sorted((r.devType, r.signal) for r in back.collect()) == [("003", "1"), ("010", "2")]
