@@ -4,8 +4,9 @@ The aggregation state (count, first and last time, last signal) lives in
 Spark's checkpointed state store, so it survives restarts. Each micro-batch
 emits only the devices it changed (update mode); ``foreachBatch`` upserts
 them into a table snapshot: the previous snapshot minus the changed keys,
-plus the changed rows, written to a folder named by the batch. A replayed
-batch rewrites the same folder from the same inputs, so recovery is exact.
+plus the changed rows, written to a folder named by the batch and then
+marked committed. A replayed batch rewrites the same folder from the same
+inputs, so recovery is exact, and readers only use committed snapshots.
 Partial aggregation runs before the shuffle, so a hot device costs one row
 per task, not all its records.
 """
@@ -38,34 +39,47 @@ def device_summary(decoded: DataFrame) -> DataFrame:
     return agg.select(*DEVICE_KEY, "n_rows", "first_ts", "last_ts", F.col("last.signal").alias("last_signal"))
 
 
-def read_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest complete snapshot under ``root``, or None before the first batch."""
+def _committed(spark: SparkSession, root: str, below: int | None = None) -> int | None:
+    """Newest snapshot id with a commit marker (optionally below ``below``)."""
     try:
-        all_versions = spark.read.parquet(root)
+        marks = spark.read.parquet(f"{root.rstrip('/')}/committed")
     except Exception:
         return None
-    latest = all_versions.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
-    if latest is None:
-        return None
-    return all_versions.where(F.col(SNAPSHOT_COLUMN) == F.lit(latest)).drop(SNAPSHOT_COLUMN)
+    if below is not None:
+        marks = marks.where(F.col(SNAPSHOT_COLUMN) < F.lit(below))
+    return marks.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
+
+
+def _snapshot(spark: SparkSession, root: str, snapshot_id: int) -> DataFrame:
+    return spark.read.parquet(f"{root.rstrip('/')}/data/{SNAPSHOT_COLUMN}={snapshot_id}")
+
+
+def read_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest committed snapshot under ``root``, or None before the first one.
+
+    A snapshot counts only once its commit marker exists, so a reader never
+    sees one that a failed writer left half written.
+    """
+    latest = _committed(spark, root)
+    return None if latest is None else _snapshot(spark, root, latest)
 
 
 def upsert_snapshot(changed: DataFrame, batch_id: int, root: str) -> None:
-    """New snapshot = previous snapshot without the changed keys, plus the changed rows."""
+    """New snapshot = previous committed snapshot without the changed keys, plus the changed rows.
+
+    The data is written first (overwriting what an interrupted attempt of
+    the same batch left), then a one-row commit marker for the batch.
+    """
     spark = changed.sparkSession
-    previous = None
-    try:
-        versions = spark.read.parquet(root).where(F.col(SNAPSHOT_COLUMN) < F.lit(batch_id))
-        before = versions.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
-        if before is not None:
-            previous = versions.where(F.col(SNAPSHOT_COLUMN) == F.lit(before)).drop(SNAPSHOT_COLUMN)
-    except Exception:
-        previous = None
+    before = _committed(spark, root, below=batch_id)
     merged = changed
-    if previous is not None:
+    if before is not None:
+        previous = _snapshot(spark, root, before)
         kept = previous.join(changed.select(*DEVICE_KEY), DEVICE_KEY, "left_anti")
         merged = kept.unionByName(changed)
-    merged.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{SNAPSHOT_COLUMN}={batch_id}")
+    merged.write.mode("overwrite").parquet(f"{root.rstrip('/')}/data/{SNAPSHOT_COLUMN}={batch_id}")
+    marker = spark.range(1).select(F.lit(batch_id).cast("bigint").alias(SNAPSHOT_COLUMN))
+    marker.write.mode("overwrite").parquet(f"{root.rstrip('/')}/committed/{SNAPSHOT_COLUMN}={batch_id}")
 
 
 def start_device_last_seen(

@@ -95,3 +95,27 @@ def test_guarded_output_skips_empty_batches(spark, scratch):
     out.drain([q])
     assert sorted(os.listdir(scratch + "/out")) == ["batch=1"]
     assert spark.read.parquet(scratch + "/out").count() == 2
+
+
+def test_device_state_survives_restart(spark, scratch):
+    landing = scratch + "/landing"
+    slices = _slices(spark)
+
+    def run():
+        stream = read_landing(spark, landing, "t", stream=True)
+        decoded = decode_signals(stream, on_malformed="drop", with_position=True, header_time=True)
+        q = start_device_last_seen(decoded, scratch + "/table", scratch + "/ck", trigger=BOUNDED)
+        out.drain([q])
+
+    _append(slices[0], landing)
+    run()
+    for s in slices[1:]:
+        _append(s, landing)
+    run()
+    run()
+    got = {(r.devType, r.devID): (r.n_rows, r.first_ts, r.last_ts, r.last_signal) for r in read_snapshot(spark, scratch + "/table").collect()}
+    assert got == {
+        ("DT1", "DID1"): (4, 100, 104, "SIGNAL3"),
+        ("DT2", "DID2"): (1, 102, 102, "SIGNAL0"),
+        ("DT3", "DID7"): (1, 90, 90, "SIGNAL3"),
+    }
