@@ -66,12 +66,23 @@ def scan_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class ReadBack:
-    """The read-back job: inferred schema, row count and a 20-row preview of a saved dataset."""
+    """The read-back job: inferred schema, row count and a 20-row preview of a saved dataset.
+
+    For JSON Lines the count is the number of non-empty lines, one record
+    per line: Spark's JSON reader would skip whitespace-only lines and split
+    a top-level array into several rows, while a malformed line still counts
+    as a (corrupt) record.
+    """
 
     def __init__(self, spark: SparkSession, path: str, fmt: str):
+        fmt = src.saved_format(fmt)
         self.data = src.read_saved(spark, path, fmt)
         self.schema = rep.schema_rows(spark, self.data.schema)
-        self.count = rep.count_rows(self.data)
+        if fmt == "json":
+            lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+            self.count = rep.count_rows(lines.where(F.col("value") != F.lit("")))
+        else:
+            self.count = rep.count_rows(self.data)
         self.preview = self.data.limit(rep.PREVIEW_ROWS)
 
 

@@ -111,3 +111,18 @@ def test_read_back_keeps_numeric_looking_directories(spark, scratch):
     assert dict((f.name, f.dataType.simpleString()) for f in back.schema.fields) == {
         "devID": "string", "timestamp": "bigint", "devType": "string", "signal": "string"}
     assert sorted((r.devType, r.signal) for r in back.collect()) == [("003", "1"), ("010", "2")]
+
+
+def test_json_read_back_counts_non_empty_lines(spark, scratch):
+    from signalyard.plans.saved import ReadBack
+
+    os.makedirs(scratch + "/ds/devType=A/signal=B")
+    # Made-up saved lines, blank, whitespace-only and broken ones included.
+    with open(scratch + "/ds/devType=A/signal=B/part-0.json", "w") as fh:
+        fh.write('{"devID":"x"}\n\n \n\t\ngarbage\n[{"devID":"a"},{"devID":"b"}]\n{"devID":"z"}\r\n\r\n')
+    with open(scratch + "/ds/devType=A/signal=B/_ignored.json", "w") as fh:
+        fh.write('{"devID":"q"}\n')
+    rb = ReadBack(spark, scratch + "/ds", "Json")
+    assert rb.count.first()[0] == 7
+    assert {r.name for r in rb.schema.collect()} >= {"devID", "devType", "signal"}
+    assert rb.preview.count() <= 20
