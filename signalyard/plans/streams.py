@@ -9,6 +9,7 @@ them, and returns a read of what they wrote. The production trigger is a
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +58,7 @@ def _start_positions(spark: SparkSession, folder: str, resolve) -> DataFrame:
     path = f"{folder}/start-offsets"
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except AnalysisException:
         starts = resolve()
         missing = starts.where(F.col("start_offset").isNull()).limit(1).collect()
         if missing:

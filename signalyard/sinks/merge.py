@@ -9,6 +9,7 @@ whole table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,20 +30,29 @@ def merge_new_records(batch: DataFrame, path: str) -> int:
     key are identical), then keys already stored are dropped by an anti-join.
     """
     spark = batch.sparkSession
-    incoming = batch.select(*ENVELOPE_COLUMNS).dropDuplicates(RECORD_KEY)
+    incoming = batch.select(*ENVELOPE_COLUMNS).dropDuplicates(RECORD_KEY).persist()
     try:
-        stored_keys = spark.read.schema(ENVELOPE_SCHEMA).parquet(path).select(*RECORD_KEY)
-        new = incoming.join(stored_keys, RECORD_KEY, "left_anti")
-    except Exception:
-        new = incoming
-    new = new.persist()
-    try:
-        n = new.count()
-        if n:
-            new.write.mode("append").partitionBy("topic", "partition").parquet(path)
+        lowest = incoming.agg(F.min("offset")).first()[0]
+        if lowest is None:
+            return 0
+        try:
+            stored = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
+            # Stored records below the batch's smallest offset cannot collide;
+            # the bound reaches the Parquet reader, whose statistics skip them.
+            stored_keys = stored.where(F.col("offset") >= F.lit(lowest)).select(*RECORD_KEY)
+            new = incoming.join(stored_keys, RECORD_KEY, "left_anti")
+        except AnalysisException:
+            new = incoming
+        new = new.persist()
+        try:
+            n = new.count()
+            if n:
+                new.write.mode("append").partitionBy("topic", "partition").parquet(path)
+        finally:
+            new.unpersist()
+        return n
     finally:
-        new.unpersist()
-    return n
+        incoming.unpersist()
 
 
 def merged_key_count(spark, path: str) -> DataFrame:

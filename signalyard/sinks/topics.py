@@ -14,6 +14,7 @@ key and an offset unique within the topic, without any shuffle.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ def publish_to_landing(records: DataFrame, path: str, n_partitions: int = DEFAUL
     spark = records.sparkSession
     try:
         stored = spark.read.parquet(path).agg(F.max("offset")).first()[0]
-    except Exception:
+    except AnalysisException:
         stored = None
     base = -1 if stored is None else stored
     out = records.select(

@@ -13,6 +13,7 @@ per task, not all its records.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,7 +44,7 @@ def _committed(spark: SparkSession, root: str, below: int | None = None) -> int
     """Newest snapshot id with a commit marker (optionally below ``below``)."""
     try:
         marks = spark.read.parquet(f"{root.rstrip('/')}/committed")
-    except Exception:
+    except AnalysisException:
         return None
     if below is not None:
         marks = marks.where(F.col(SNAPSHOT_COLUMN) < F.lit(below))
