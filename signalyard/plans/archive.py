@@ -58,3 +58,40 @@ z AS (SELECT unnest(['UTC', 'Asia/Shanghai']) AS zone),
 w AS (SELECT batch_ms, zone, timezone(zone, timezone('UTC', make_timestamp(batch_ms * 1000))) AS t FROM b, z)
 SELECT batch_ms, zone, year(t) || '/' || month(t) || '/' || batch_ms AS path FROM w
 """
+
+# DuckDB: archive lines split by position. Each field runs to the first
+# occurrence of the text after it; the signal runs to the closing "'}".
+_ARCHIVE_PARSED_CTE = """
+WITH a AS (
+  SELECT string_split(file_path, '/') AS s,
+         CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS l
+  FROM archive_lines WHERE line <> ''),
+b AS (SELECT s, l, starts_with(l, 'DeviceSignal{devType=''') AS shaped, substr(l, 23) AS r0 FROM a),
+c AS (SELECT *, instr(r0, ''', devID=''') AS i1 FROM b),
+d AS (SELECT *, left(r0, i1 - 1) AS f_type, substr(r0, i1 + 10) AS r1 FROM c),
+e AS (SELECT *, instr(r1, ''', timestamp=') AS i2 FROM d),
+f AS (SELECT *, left(r1, i2 - 1) AS f_id, substr(r1, i2 + 13) AS r2 FROM e),
+g AS (SELECT *, instr(r2, ', signal=''') AS i3 FROM f),
+h AS (SELECT *, left(r2, i3 - 1) AS f_ts, substr(r2, i3 + 10) AS r3 FROM g),
+parsed AS (
+  SELECT s[-5] AS root, TRY_CAST(s[-4] AS INTEGER) AS year, TRY_CAST(s[-3] AS INTEGER) AS month,
+         TRY_CAST(s[-2] AS BIGINT) AS batch_ms,
+         nullif(f_id, 'null') AS devID, nullif(f_type, 'null') AS devType,
+         nullif(left(r3, length(r3) - 2), 'null') AS signal,
+         CASE WHEN f_ts = 'null' THEN NULL ELSE TRY_CAST(f_ts AS BIGINT) END AS "timestamp"
+  FROM h
+  WHERE shaped AND i1 > 0 AND i2 > 0 AND i3 > 0 AND suffix(r3, '''}') AND length(r3) >= 2
+    AND (f_ts = 'null' OR (regexp_full_match(f_ts, '-?[0-9]+') AND TRY_CAST(f_ts AS BIGINT) IS NOT NULL)))
+"""
+
+REINGEST_TEXT_ARCHIVE_SQL = _ARCHIVE_PARSED_CTE + """
+SELECT root, year, month, batch_ms, devID, devType, signal, "timestamp" FROM parsed
+"""
+
+ARCHIVE_LATE_LINES_SQL = _ARCHIVE_PARSED_CTE + """
+SELECT root, batch_ms, devType, devID, signal, "timestamp",
+       CASE WHEN "timestamp" < batch_ms - 3600000 THEN 'late' ELSE 'ahead' END AS kind,
+       batch_ms - "timestamp" AS lag_ms
+FROM parsed
+WHERE "timestamp" IS NOT NULL AND ("timestamp" < batch_ms - 3600000 OR "timestamp" > batch_ms)
+"""

@@ -136,3 +136,62 @@ SELECT dataset,
        count(DISTINCT file_path) AS n_files, count(*) FILTER (WHERE line <> '') AS n_rows
 FROM p GROUP BY ALL
 """
+
+
+def _storable_sql(column: str) -> str:
+    """DuckDB: the escaped directory name of ``column`` fits in 255 bytes."""
+    escaped = r"""[\x01-\x1F"#%''*/:=?\\\x7F{\[\]^]"""
+    n = len(column) + 1
+    return (
+        f"(CASE WHEN {column} IS NULL OR {column} = '' THEN {n + len(part.DEFAULT_PARTITION)} "
+        f"ELSE {n} + strlen({column}) + 2 * (length({column}) - length(regexp_replace({column}, '{escaped}', '', 'g'))) END) <= 255"
+    )
+
+
+_KEPT_CTE = f"""
+WITH kept AS (SELECT * FROM device_signals WHERE {_storable_sql('devType')} AND {_storable_sql('signal')})
+"""
+
+SINK_PARQUET_PARTITIONED_SQL = _KEPT_CTE + """
+SELECT nullif(devType, '') AS devType, nullif(signal, '') AS signal, devID, "timestamp" FROM kept
+"""
+
+SCAN_PARQUET_SQL = _KEPT_CTE + """
+SELECT devID, "timestamp", nullif(devType, '') AS devType, nullif(signal, '') AS signal FROM kept
+"""
+
+CONFORM_SIGNALS_SQL = _KEPT_CTE + """
+SELECT devID, nullif(devType, '') AS devType, nullif(signal, '') AS signal, "timestamp" FROM kept
+"""
+
+READ_BACK_PARQUET_DATASET_SQL = _KEPT_CTE + "SELECT count(*) AS n_rows FROM kept"
+
+SINK_JSON_PARTITIONED_SQL = _KEPT_CTE + """
+SELECT nullif(devType, '') AS devType, nullif(signal, '') AS signal, devID, "timestamp",
+       CASE WHEN devID IS NOT NULL AND "timestamp" IS NOT NULL THEN ['devID', 'timestamp']
+            WHEN devID IS NOT NULL THEN ['devID']
+            WHEN "timestamp" IS NOT NULL THEN ['timestamp']
+            ELSE CAST([] AS VARCHAR[]) END AS fields
+FROM kept
+"""
+
+SINK_TABLE_APPEND_SQL = """
+SELECT devID, devType, signal, "timestamp" FROM device_signals
+UNION ALL
+SELECT devID, devType, signal, "timestamp" FROM device_signals
+"""
+
+SCAN_SCHEMA_SQL = """
+SELECT * FROM (VALUES (1, 'devID', 'string'), (2, 'timestamp', 'bigint'),
+                      (3, 'devType', 'string'), (4, 'signal', 'string')) AS t(position, name, type)
+"""
+
+SINK_TEXT_DATED_SQL = f"""
+WITH z AS (SELECT zone, timezone(zone, timezone('UTC', make_timestamp({ARCHIVE_BATCH_MS} * 1000))) AS t
+           FROM (VALUES ('UTC'), ('Asia/Shanghai')) AS v(zone))
+SELECT z.zone, 'archive/' || year(z.t) || '/' || month(z.t) || '/' || {ARCHIVE_BATCH_MS} AS dir,
+       'DeviceSignal{{devType=''' || coalesce(devType, 'null') || ''', devID=''' || coalesce(devID, 'null')
+       || ''', timestamp=' || coalesce(CAST("timestamp" AS VARCHAR), 'null')
+       || ', signal=''' || coalesce(signal, 'null') || '''}}' AS line
+FROM device_signals, z
+"""

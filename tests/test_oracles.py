@@ -1,6 +1,7 @@
 """Queries compared with their DuckDB statements over the sf0.01 tables."""
 
 import datetime as dt
+import os
 from collections import Counter
 
 import duckdb
@@ -28,10 +29,22 @@ CASES = [
     ("archive_batch_inventory", archive.archive_batch_inventory, archive.ARCHIVE_BATCH_INVENTORY_SQL),
     ("batch_calendar_path", archive.batch_calendar_path, archive.BATCH_CALENDAR_PATH_SQL),
     ("count_rows_per_partition_dir", saved.count_rows_per_partition_dir, saved.COUNT_ROWS_PER_PARTITION_DIR_SQL),
+    ("reingest_text_archive", archive.reingest_text_archive, archive.REINGEST_TEXT_ARCHIVE_SQL),
+    ("archive_late_lines", archive.archive_late_lines, archive.ARCHIVE_LATE_LINES_SQL),
+    ("sink_parquet_partitioned", saved.sink_parquet_partitioned, saved.SINK_PARQUET_PARTITIONED_SQL),
+    ("scan_parquet", saved.scan_parquet, saved.SCAN_PARQUET_SQL),
+    ("conform_signals", saved.conform_signals, saved.CONFORM_SIGNALS_SQL),
+    ("read_back_parquet_dataset", saved.read_back_parquet_dataset, saved.READ_BACK_PARQUET_DATASET_SQL),
+    ("sink_json_partitioned", saved.sink_json_partitioned, saved.SINK_JSON_PARTITIONED_SQL),
+    ("sink_table_append", saved.sink_table_append, saved.SINK_TABLE_APPEND_SQL),
+    ("scan_schema", saved.scan_schema, saved.SCAN_SCHEMA_SQL),
+    ("sink_text_dated", saved.sink_text_dated, saved.SINK_TEXT_DATED_SQL),
 ]
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is None:
             v = v.replace(tzinfo=dt.timezone.utc)
@@ -41,19 +54,24 @@ def _norm(v):
     return v
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def con(sf001):
+def con(tables):
     c = duckdb.connect()
     c.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        c.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        c.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables}/{t}.parquet')")
     return c
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_sql(spark, sf001, con, name, query, sql):
+def test_query_matches_sql(spark, tables, con, name, query, sql):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    df = query(spark, sf001)
+    df = query(spark, tables)
     cols = [F.unix_micros(c.name).alias(c.name) if isinstance(c.dataType, T.TimestampType) else F.col(c.name)
             for c in df.schema.fields]
     got = Counter(tuple(_norm(v) for v in r) for r in df.select(*cols).collect())
