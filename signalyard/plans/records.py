@@ -8,6 +8,7 @@ from signalyard.operators import decode as dec
 from signalyard.operators import devices as dev
 from signalyard.operators import reports as rep
 from signalyard.operators.filter import decoded_signal_rows
+from signalyard.plans.sql_fragments import DECODED_CTE
 from signalyard.session import load_table
 
 RECORDS = "signal_records"
@@ -127,3 +128,58 @@ FROM signal_records
 GROUP BY topic, "partition", "key", "value", (epoch_us("timestamp") // 1000)
 HAVING count(DISTINCT "offset") >= 2
 """
+
+DESERIALIZE_RECORDS_SQL = DECODED_CTE + """
+SELECT topic, "partition", "offset", key_text, value_text FROM k
+"""
+
+SPLIT_DEVICE_KEY_SQL = DECODED_CTE + """
+SELECT topic, "partition", "offset",
+       CASE WHEN reason IS NULL OR reason = 'null_value' THEN split_part(key_text, '#', 1) END AS devType,
+       CASE WHEN reason IS NULL OR reason = 'null_value' THEN split_part(key_text, '#', 2) END AS devID,
+       coalesce(reason IS NULL OR reason = 'null_value', false) AS well_formed
+FROM k
+"""
+
+DECODE_SIGNALS_LENIENT_SQL = DECODED_CTE + """
+SELECT topic, "partition", "offset", devID, devType, signal, "timestamp" FROM decoded
+"""
+
+QUARANTINE_MALFORMED_RECORDS_SQL = DECODED_CTE + """
+SELECT topic, "partition", "offset", "key", "value", reason FROM k WHERE reason IS NOT NULL
+"""
+
+DECODE_HEADER_DEVICE_TIME_SQL = DECODED_CTE + """
+SELECT topic, "partition", "offset", devID, devType, signal, coalesce(header_ms, "timestamp") AS "timestamp",
+       CASE WHEN header_ms IS NOT NULL THEN 'header' ELSE 'record' END AS time_source
+FROM decoded
+"""
+
+DOCUMENTED_SIGNAL_QUERY_SQL = DECODED_CTE + """
+SELECT devID, devType, signal, "timestamp" FROM decoded WHERE signal = 'SIGNAL3'
+"""
+
+SIGNAL_COUNTS_PER_DEVICE_SQL = DECODED_CTE + """
+SELECT devType, devID, signal, count(*) AS n_rows FROM decoded GROUP BY devType, devID, signal
+"""
+
+TOP_DEVICES_BY_RECORDS_SQL = DECODED_CTE + """,
+per AS (SELECT devType, devID, count(*) AS n_records FROM decoded GROUP BY devType, devID)
+SELECT CAST(row_number() OVER (ORDER BY n_records DESC, devType, devID) AS INTEGER) AS rank, devType, devID, n_records
+FROM per ORDER BY n_records DESC, devType, devID LIMIT 10
+"""
+
+KEY_VALIDITY_REPORT_SQL = DECODED_CTE + """
+SELECT topic, count(*) AS n_records,
+       count(*) FILTER (WHERE reason IS NULL) AS n_well_formed,
+       count(*) FILTER (WHERE reason = 'null_key') AS n_null_key,
+       count(*) FILTER (WHERE reason = 'bad_key') AS n_bad_key,
+       count(*) FILTER (WHERE reason = 'null_value') AS n_null_value,
+       count(*) FILTER (WHERE encode(key_text) <> "key" OR encode(value_text) <> "value") AS n_replacement,
+       count(*) FILTER (WHERE reason IS NULL AND length(key_text) - length(replace(key_text, '#', '')) > 1) AS n_extra_tokens,
+       count(*) FILTER (WHERE reason IS NULL AND (
+           starts_with(split_part(key_text, '#', 1), ' ') OR suffix(split_part(key_text, '#', 1), ' ')
+           OR starts_with(split_part(key_text, '#', 2), ' ') OR suffix(split_part(key_text, '#', 2), ' ')
+           OR starts_with(value_text, ' ') OR suffix(value_text, ' '))) AS n_padded
+FROM k GROUP BY topic
+"""

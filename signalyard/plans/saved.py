@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from signalyard.operators import partitions as part
 from signalyard.operators import reports as rep
 from signalyard.plans.devices import signals
+from signalyard.plans.sql_fragments import storable_sql
 from signalyard.schema import PARTITION_COLUMNS, SAVED_SIGNAL_SCHEMA
 from signalyard.schema import conform_signals as conform
 from signalyard.session import fresh_dir, fresh_name, load_table
@@ -138,18 +139,8 @@ FROM p GROUP BY ALL
 """
 
 
-def _storable_sql(column: str) -> str:
-    """DuckDB: the escaped directory name of ``column`` fits in 255 bytes."""
-    escaped = r"""[\x01-\x1F"#%''*/:=?\\\x7F{\[\]^]"""
-    n = len(column) + 1
-    return (
-        f"(CASE WHEN {column} IS NULL OR {column} = '' THEN {n + len(part.DEFAULT_PARTITION)} "
-        f"ELSE {n} + strlen({column}) + 2 * (length({column}) - length(regexp_replace({column}, '{escaped}', '', 'g'))) END) <= 255"
-    )
-
-
 _KEPT_CTE = f"""
-WITH kept AS (SELECT * FROM device_signals WHERE {_storable_sql('devType')} AND {_storable_sql('signal')})
+WITH kept AS (SELECT * FROM device_signals WHERE {storable_sql('devType')} AND {storable_sql('signal')})
 """
 
 SINK_PARQUET_PARTITIONED_SQL = _KEPT_CTE + """

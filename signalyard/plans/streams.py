@@ -18,6 +18,7 @@ from signalyard.operators.decode import decode_signals
 from signalyard.operators.filter import decoded_signal_rows
 from signalyard.plans.commits import commits
 from signalyard.schema import ENVELOPE_COLUMNS, SAVED_SIGNAL_SCHEMA, SIGNAL_COLUMNS, SIGNAL_SCHEMA
+from signalyard.plans.sql_fragments import DECODED_CTE, storable_sql
 from signalyard.session import fresh_dir
 from signalyard.sources.files import read_saved
 from signalyard.sources.topics import from_start_offsets, parse_topic_list, read_landing
@@ -230,3 +231,79 @@ def device_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     out.drain([q])
     return read_snapshot(spark, f"{folder}/table")
 
+
+
+_INGESTED = DECODED_CTE + """,
+ingested AS (SELECT * FROM decoded WHERE topic IN ('signals', 'signals-v2', 'signals-eu'))
+"""
+
+SOURCE_TOPICS_SQL = """
+SELECT * FROM signal_records WHERE topic IN ('signals-v2', 'signals-eu', ' signals')
+"""
+
+SOURCE_START_OFFSETS_SQL = """
+SELECT * FROM signal_records WHERE topic = 'signals' AND "offset" >= 500
+"""
+
+STREAM_MICRO_BATCH_SQL = _INGESTED + """
+SELECT devID, devType, signal, "timestamp" FROM ingested WHERE signal = 'SIGNAL3'
+"""
+
+INGEST_SIGNALS_TO_TABLES_SQL = _INGESTED + """
+SELECT 'all' AS table_name, devID, devType, signal, "timestamp" FROM ingested
+UNION ALL
+SELECT 'filtered', devID, devType, signal, "timestamp" FROM ingested WHERE signal = 'SIGNAL3'
+"""
+
+INGEST_SIGNALS_WITH_QUARANTINE_SQL = _INGESTED + """
+SELECT 'all' AS table_name, topic, "partition", "offset", devID, devType, signal, "timestamp",
+       CAST(NULL AS VARCHAR) AS reason FROM ingested
+UNION ALL
+SELECT 'filtered', topic, "partition", "offset", devID, devType, signal, "timestamp", NULL FROM ingested
+WHERE signal = 'SIGNAL3'
+UNION ALL
+SELECT 'quarantine', topic, "partition", "offset", NULL, NULL, NULL, NULL, reason FROM k
+WHERE reason IS NOT NULL AND topic IN ('signals', 'signals-v2', 'signals-eu')
+"""
+
+_STORED = _INGESTED + f""",
+rooted AS (SELECT 'all' AS root, * FROM ingested
+           UNION ALL SELECT 'filtered', * FROM ingested WHERE signal = 'SIGNAL3'),
+stored AS (SELECT *, {storable_sql('devType')} AND {storable_sql('signal')} AS ok FROM rooted)
+"""
+
+INGEST_SIGNALS_TO_PARQUET_SQL = _STORED + """
+SELECT root, devID, nullif(devType, '') AS devType, nullif(signal, '') AS signal, "timestamp" FROM stored WHERE ok
+"""
+
+INGEST_SIGNALS_TO_JSON_SQL = INGEST_SIGNALS_TO_PARQUET_SQL
+
+INGEST_SIGNALS_ALL_OUTPUTS_SQL = _STORED + """
+SELECT o.output, s.root,
+       count(*) FILTER (WHERE o.output IN ('table', 'text') OR s.ok) AS n_rows,
+       count(*) FILTER (WHERE o.output IN ('json', 'parquet') AND NOT s.ok) AS n_rejected
+FROM stored s, (VALUES ('table'), ('json'), ('parquet'), ('text')) AS o(output)
+GROUP BY o.output, s.root
+"""
+
+REPLAY_INGEST_FROM_COMMITS_SQL = DECODED_CTE + """,
+c AS (SELECT DISTINCT * FROM offset_commits WHERE consumer_group = 'audit-replay'),
+latest AS (SELECT topic, "partition", arg_max(committed_offset, (committed_at, committed_offset)) AS start
+           FROM c GROUP BY topic, "partition"),
+firsts AS (SELECT topic, "partition", min("offset") AS first_offset FROM signal_records GROUP BY topic, "partition"),
+starts AS (SELECT f.topic, f."partition", coalesce(l.start, f.first_offset) AS start
+           FROM firsts f LEFT JOIN latest l ON l.topic = f.topic AND l."partition" = f."partition")
+SELECT d.topic, d."partition", d."offset", d.devID, d.devType, d.signal, d."timestamp"
+FROM decoded d JOIN starts s ON s.topic = d.topic AND s."partition" = d."partition"
+WHERE d."offset" >= s.start
+"""
+
+DEVICE_LAST_SEEN_SQL = _INGESTED + """,
+t AS (SELECT devType, devID, signal, coalesce(header_ms, "timestamp") AS ts, topic, "partition", "offset" FROM ingested),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY devType, devID
+                                         ORDER BY ts DESC, topic DESC, "partition" DESC, "offset" DESC) AS rn,
+                  count(*) OVER (PARTITION BY devType, devID) AS n_rows,
+                  min(ts) OVER (PARTITION BY devType, devID) AS first_ts
+           FROM t)
+SELECT devType, devID, n_rows, first_ts, ts AS last_ts, signal AS last_signal FROM ranked WHERE rn = 1
+"""

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from signalyard.plans import archive, commits, devices, records, saved
+from signalyard.plans import archive, commits, devices, records, saved, streams
 
 TABLES = ["signal_records", "device_signals", "archive_lines", "json_signal_lines", "offset_commits"]
 
@@ -39,12 +39,32 @@ CASES = [
     ("sink_table_append", saved.sink_table_append, saved.SINK_TABLE_APPEND_SQL),
     ("scan_schema", saved.scan_schema, saved.SCAN_SCHEMA_SQL),
     ("sink_text_dated", saved.sink_text_dated, saved.SINK_TEXT_DATED_SQL),
+    ("deserialize_records", records.deserialize_records, records.DESERIALIZE_RECORDS_SQL),
+    ("split_device_key", records.split_device_key, records.SPLIT_DEVICE_KEY_SQL),
+    ("decode_signals_lenient", records.decode_signals_lenient, records.DECODE_SIGNALS_LENIENT_SQL),
+    ("quarantine_malformed_records", records.quarantine_malformed_records, records.QUARANTINE_MALFORMED_RECORDS_SQL),
+    ("decode_header_device_time", records.decode_header_device_time, records.DECODE_HEADER_DEVICE_TIME_SQL),
+    ("documented_signal_query", records.documented_signal_query, records.DOCUMENTED_SIGNAL_QUERY_SQL),
+    ("signal_counts_per_device", records.signal_counts_per_device, records.SIGNAL_COUNTS_PER_DEVICE_SQL),
+    ("top_devices_by_records", records.top_devices_by_records, records.TOP_DEVICES_BY_RECORDS_SQL),
+    ("key_validity_report", records.key_validity_report, records.KEY_VALIDITY_REPORT_SQL),
+    ("source_topics", streams.source_topics, streams.SOURCE_TOPICS_SQL),
+    ("source_start_offsets", streams.source_start_offsets, streams.SOURCE_START_OFFSETS_SQL),
+    ("stream_micro_batch", streams.stream_micro_batch, streams.STREAM_MICRO_BATCH_SQL),
+    ("ingest_signals_to_tables", streams.ingest_signals_to_tables, streams.INGEST_SIGNALS_TO_TABLES_SQL),
+    ("ingest_signals_with_quarantine", streams.ingest_signals_with_quarantine, streams.INGEST_SIGNALS_WITH_QUARANTINE_SQL),
+    ("ingest_signals_to_parquet", streams.ingest_signals_to_parquet, streams.INGEST_SIGNALS_TO_PARQUET_SQL),
+    ("ingest_signals_all_outputs", streams.ingest_signals_all_outputs, streams.INGEST_SIGNALS_ALL_OUTPUTS_SQL),
+    ("replay_ingest_from_commits", streams.replay_ingest_from_commits, streams.REPLAY_INGEST_FROM_COMMITS_SQL),
+    ("device_last_seen", streams.device_last_seen, streams.DEVICE_LAST_SEEN_SQL),
 ]
 
 
 def _norm(v):
-    if isinstance(v, list):
-        return tuple(v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is None:
             v = v.replace(tzinfo=dt.timezone.utc)
@@ -74,10 +94,10 @@ def test_query_matches_sql(spark, tables, con, name, query, sql):
     df = query(spark, tables)
     cols = [F.unix_micros(c.name).alias(c.name) if isinstance(c.dataType, T.TimestampType) else F.col(c.name)
             for c in df.schema.fields]
-    got = Counter(tuple(_norm(v) for v in r) for r in df.select(*cols).collect())
+    got = Counter(_norm(tuple(r)) for r in df.select(*cols).collect())
     res = con.execute(sql)
     names = [d[0] for d in res.description]
-    want = Counter(tuple(_norm(v) for v in r) for r in res.fetchall())
+    want = Counter(_norm(tuple(r)) for r in res.fetchall())
     assert names == df.columns
     assert sum(got.values()) == sum(want.values())
     assert got == want
