@@ -55,7 +55,8 @@ def ingest_names(folder: str, tag: str) -> tuple[dict[str, str], dict[str, str]]
     for kind in OUTPUT_KINDS:
         for root in ROOTS:
             paths[f"{kind}:{root}"] = f"{folder}/{kind}/{root}"
-            paths[f"{kind}-rejects:{root}"] = f"{folder}/{kind}-rejects/{root}"
+            # JSON and Parquet reject the same rows, so they share one reject dataset.
+            paths[f"{kind}-rejects:{root}"] = f"{folder}/rejects/{root}"
     paths["quarantine"] = f"{folder}/table/quarantine"
     tables["quarantine"] = f"{tag}_quarantine_{suffix}"
     return tables, paths
@@ -96,6 +97,7 @@ def start_ingest(
     tables, paths = ingest_names(folder, tag)
     run = IngestRun(folder=folder)
     ck = f"{folder}/checkpoints"
+    rejecting: set[str] = set()
     for kind in kinds:
         for root in ROOTS:
             key = f"{kind}:{root}"
@@ -110,12 +112,15 @@ def start_ingest(
                 )
             elif kind in ("json", "parquet"):
                 run.paths[key] = paths[key]
-                run.paths[f"{kind}-rejects:{root}"] = paths[f"{kind}-rejects:{root}"]
+                reject_path = paths[f"{kind}-rejects:{root}"]
+                run.paths[f"{kind}-rejects:{root}"] = reject_path
                 run.queries.extend(
                     out.to_partitioned_files(df, paths[key], kind, f"{ck}/{kind}-{root}", trigger=trigger,
-                                             reject_path=paths[f"{kind}-rejects:{root}"],
+                                             reject_path=None if root in rejecting else reject_path,
+                                             reject_checkpoint=f"{ck}/rejects-{root}",
                                              name=f"{tag}-{kind}-{root}-{tables['table:' + root]}")
                 )
+                rejecting.add(root)
             else:
                 run.paths[key] = paths[key]
                 run.queries.append(

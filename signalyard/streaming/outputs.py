@@ -19,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from signalyard.functions.text import render_signal_text
 from signalyard.schema import PARTITION_COLUMNS, SIGNAL_COLUMNS, conform_signals
-from signalyard.sinks.files import archive_dir, split_storable
+from signalyard.functions.time import local_wall_time
+from signalyard.sinks.files import split_storable
 from signalyard.sources.files import saved_format
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
@@ -49,7 +50,7 @@ def to_table(
 
 def to_partitioned_files(
     signals: DataFrame, path: str, fmt: str, checkpoint: str, trigger: dict | None = None,
-    reject_path: str | None = None, name: str | None = None,
+    reject_path: str | None = None, name: str | None = None, reject_checkpoint: str | None = None,
 ) -> list[StreamingQuery]:
     """Append a stream as JSON or Parquet under devType/signal directories.
 
@@ -66,7 +67,7 @@ def to_partitioned_files(
     ]
     if reject_path:
         queries.append(
-            _writer(rejects, f"{name}-rejects", checkpoint.rstrip("/") + "-rejects", trigger)
+            _writer(rejects, f"{name}-rejects", reject_checkpoint or checkpoint.rstrip("/") + "-rejects", trigger)
             .format("parquet").option("path", reject_path).start()
         )
     return queries
@@ -115,10 +116,13 @@ def to_text_archive(
     timed = with_batch_time(signals)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        first = batch.select("batch_ms").limit(1).collect()
+        # One small probe gives both the emptiness test and the directory.
+        wall = local_wall_time(F.col("batch_ms"), zone)
+        first = batch.select("batch_ms", F.year(wall), F.month(wall)).limit(1).collect()
         if not first:
             return
-        target = archive_dir(root, batch.sparkSession, first[0][0], zone)
+        batch_ms, year, month = first[0]
+        target = f"{root.rstrip('/')}/{year}/{month}/{batch_ms}"
         lines = batch.select(
             render_signal_text(F.col("devType"), F.col("devID"), F.col("timestamp"), F.col("signal")).alias("value")
         )
