@@ -41,6 +41,7 @@ def header_device_millis(headers: Column, name: str = EVENT_TIME_HEADER) -> Colu
     The value must be ASCII digits with an optional leading '-' that fit a
     bigint; anything else (null, 'n/a', overflow) gives null.
     """
-    first = F.get(F.filter(headers, lambda h: h["key"] == F.lit(name)), 0)
-    text = first["value"].cast("string")
+    # Field arrays and array_position stay inside generated code, unlike a lambda.
+    position = F.array_position(headers.getField("key"), F.lit(name))
+    text = F.get(headers.getField("value"), (position - F.lit(1)).cast("int")).cast("string")
     return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint"))

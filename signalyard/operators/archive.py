@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.time import local_wall_time
 
-# One archive line. Each field runs to the first occurrence of the text that
-# follows it; the signal runs to the "'}" that ends the line.
-ARCHIVE_LINE_PATTERN = (
-    r"^DeviceSignal\{devType='((?:(?!', devID=').)*)', devID='((?:(?!', timestamp=).)*)'"
-    r", timestamp=((?:(?!, signal=').)*), signal='(.*)'\}\z"
-)
-_DOTALL = "(?s)"
+# The fixed text around the four fields of an archive line.
+LINE_PREFIX = "DeviceSignal{devType='"
+AFTER_TYPE = "', devID='"
+AFTER_ID = "', timestamp="
+AFTER_TIMESTAMP = ", signal='"
+LINE_SUFFIX = "'}"
 LATE_AFTER_MS = 3_600_000
 
 
@@ -41,27 +40,43 @@ def _null_word(c: Column) -> Column:
 def parse_archive_line(line: Column) -> dict[str, Column]:
     """Fields of an archive line plus ``parsed``.
 
-    One trailing carriage return is dropped first. The timestamp must be
-    ``null`` or an optional '-' and ASCII digits within bigint range; a field
-    holding the word null becomes null.
+    One trailing carriage return is dropped first. The line must start with
+    the fixed prefix; each field then runs to the first occurrence of the
+    text that follows it, and the signal to the "'}" that ends the line. The
+    timestamp must be ``null`` or an optional '-' and ASCII digits within
+    bigint range; a field holding the word null becomes null. Every
+    delimiter is located by its absolute position in the line, so the
+    expression stays small and inside generated code; no regular expression
+    walks the line.
     """
-    text = F.regexp_replace(line, r"\r\z", "")
-    pattern = _DOTALL + ARCHIVE_LINE_PATTERN
-    shaped = F.coalesce(text.rlike(pattern), F.lit(False))
-
-    def group(i):
-        return F.regexp_extract(text, pattern, i)
-
-    ts_text = group(3)
+    # Positions are taken in the raw line: no delimiter holds a carriage
+    # return, so only the end moves when a trailing one is dropped.
+    end = F.length(line) - F.when(line.endswith("\r"), F.lit(1)).otherwise(F.lit(0))
+    first = F.lit(len(LINE_PREFIX) + 1)
+    at_type = F.position(F.lit(AFTER_TYPE), line, first)
+    id_start = at_type + len(AFTER_TYPE)
+    at_id = F.position(F.lit(AFTER_ID), line, id_start)
+    ts_start = at_id + len(AFTER_ID)
+    at_ts = F.position(F.lit(AFTER_TIMESTAMP), line, ts_start)
+    signal_start = at_ts + len(AFTER_TIMESTAMP)
+    signal_length = end - signal_start + 1 - len(LINE_SUFFIX)
+    shaped = (
+        line.startswith(LINE_PREFIX)
+        & (at_type > 0)
+        & (at_id > 0)
+        & (at_ts > 0)
+        & (signal_length >= 0)
+        & (line.substr(end - len(LINE_SUFFIX) + 1, F.lit(len(LINE_SUFFIX))) == F.lit(LINE_SUFFIX))
+    )
+    ts_text = line.substr(ts_start, at_ts - ts_start)
     ts_value = F.when(ts_text.rlike(r"^-?[0-9]+\z"), ts_text.try_cast("bigint"))
     ts_ok = (ts_text == F.lit("null")) | ts_value.isNotNull()
-    parsed = shaped & F.coalesce(ts_ok, F.lit(False))
     return {
-        "parsed": parsed,
-        "devType": _null_word(group(1)),
-        "devID": _null_word(group(2)),
+        "parsed": F.coalesce(shaped & ts_ok, F.lit(False)),
+        "devType": _null_word(line.substr(first, at_type - first)),
+        "devID": _null_word(line.substr(id_start, at_id - id_start)),
         "timestamp": ts_value,
-        "signal": _null_word(group(4)),
+        "signal": _null_word(line.substr(signal_start, signal_length)),
     }
 
 
