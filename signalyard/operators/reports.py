@@ -121,6 +121,14 @@ def partition_end_offsets(records: DataFrame) -> DataFrame:
     return records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
 
 
+def replayed_record_copies(records: DataFrame) -> DataFrame:
+    """Positions stored more than once (replayed input): topic, partition,
+    offset and the number of stored copies. The group key is the position
+    itself, so groups are tiny and spread evenly however hot a device is."""
+    counted = records.groupBy("topic", "partition", "offset").agg(F.count(F.lit(1)).alias("n_copies"))
+    return counted.where(F.col("n_copies") >= 2)
+
+
 def producer_retry_duplicates(records: DataFrame) -> DataFrame:
     """Records stored more than once: equal topic, partition, key, value and time
     at two or more distinct offsets. Exact copies of one offset count once.

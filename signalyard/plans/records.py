@@ -84,6 +84,11 @@ def producer_retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.producer_retry_duplicates(records(spark, data_dir))
 
 
+def replayed_record_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic positions stored more than once, with their copy counts."""
+    return rep.replayed_record_copies(records(spark, data_dir))
+
+
 def signal_counts_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded records per device and signal."""
     return dev.signal_counts_per_device(decoded(spark, data_dir))
@@ -121,6 +126,11 @@ RECORD_EPOCH_MILLIS_SQL = """
 SELECT topic, "partition", "offset", (epoch_us("timestamp") // 1000) AS ts_ms FROM signal_records
 """
 
+REPLAYED_RECORD_COPIES_SQL = """
+SELECT topic, "partition", "offset", count(*) AS n_copies FROM signal_records
+GROUP BY topic, "partition", "offset" HAVING count(*) >= 2
+"""
+
 PRODUCER_RETRY_DUPLICATES_SQL = """
 SELECT topic, "partition", "key", "value", (epoch_us("timestamp") // 1000) AS ts_ms,
        count(DISTINCT "offset") AS n_copies, min("offset") AS first_offset, max("offset") AS last_offset

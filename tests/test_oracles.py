@@ -18,6 +18,7 @@ CASES = [
     ("topic_partition_extents", records.topic_partition_extents, records.TOPIC_PARTITION_EXTENTS_SQL),
     ("record_epoch_millis", records.record_epoch_millis, records.RECORD_EPOCH_MILLIS_SQL),
     ("producer_retry_duplicates", records.producer_retry_duplicates, records.PRODUCER_RETRY_DUPLICATES_SQL),
+    ("replayed_record_copies", records.replayed_record_copies, records.REPLAYED_RECORD_COPIES_SQL),
     ("latest_commit_positions", commits.latest_commit_positions, commits.LATEST_COMMIT_POSITIONS_SQL),
     ("consumer_lag", commits.consumer_lag, commits.CONSUMER_LAG_SQL),
     ("filter_signal", devices.filter_signal, devices.FILTER_SIGNAL_SQL),
