@@ -119,3 +119,43 @@ def test_device_state_survives_restart(spark, scratch):
         ("DT2", "DID2"): (1, 102, 102, "SIGNAL0"),
         ("DT3", "DID7"): (1, 90, 90, "SIGNAL3"),
     }
+
+
+def _drop_newest_commit(checkpoint):
+    commits = os.path.join(checkpoint, "commits")
+    newest = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for name in (str(newest), f".{newest}.crc"):
+        path = os.path.join(commits, name)
+        if os.path.exists(path):
+            os.remove(path)
+    return newest
+
+
+def test_text_archive_replay_overwrites_its_batch(spark, scratch):
+    from signalyard.sources.files import read_text_archive
+
+    landing = scratch + "/landing"
+    slices = _slices(spark)
+    # A device time years before the batch: archived under the batch's month all the same.
+    slices.append(records_df(spark, [record("DT9#DID9", "SIGNAL3", 7, 1_000_000_000_000)]))
+    for s in slices:
+        _append(s, landing)
+    root, ck = scratch + "/archive", scratch + "/ck"
+
+    def run():
+        stream = read_landing(spark, landing, "t", stream=True, max_files_per_trigger=1)
+        rows = decode_signals(stream, on_malformed="drop")
+        q = out.to_text_archive(rows, root, ck, trigger=BOUNDED)
+        out.drain([q])
+
+    run()
+    replayed = _drop_newest_commit(ck)
+    run()
+    assert max(int(f) for f in os.listdir(ck + "/commits") if f.isdigit()) == replayed
+    lines = read_text_archive(spark, root).collect()
+    assert len(lines) == 7
+    batch_dirs = {os.path.dirname(r.file_path) for r in lines}
+    assert len(batch_dirs) == 4
+    old = [r for r in lines if "DID9" in r.line][0]
+    year, month = old.file_path.split("/")[-4:-2]
+    assert (year, month) != ("2001", "9")
