@@ -94,11 +94,13 @@ def from_start_offsets(records: DataFrame, starts: DataFrame) -> DataFrame:
 
     ``starts`` holds one row per topic partition, a size set by the topic
     layout. Its row count is checked, and under the limit it is broadcast to
-    every task instead of shuffling the records. Partitions without a start
-    row, or with a null start, yield nothing.
+    every task instead of shuffling the records. A partition that appeared
+    after the starts were resolved has no row and is read from its first
+    record, as Kafka does for newly discovered partitions.
     """
     bounds = starts.select("topic", "partition", F.col("start_offset").alias("_start"))
     if bounds.count() <= BROADCAST_PARTITION_LIMIT:
         bounds = F.broadcast(bounds)
-    joined = records.join(bounds, ["topic", "partition"], "inner")
-    return joined.where(F.col("offset") >= F.col("_start")).select(*records.columns)
+    joined = records.join(bounds, ["topic", "partition"], "left")
+    keep = F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))
+    return joined.where(keep).select(*records.columns)

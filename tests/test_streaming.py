@@ -159,3 +159,34 @@ def test_text_archive_replay_overwrites_its_batch(spark, scratch):
     old = [r for r in lines if "DID9" in r.line][0]
     year, month = old.file_path.split("/")[-4:-2]
     assert (year, month) != ("2001", "9")
+
+
+def test_start_offsets_resolved_once_and_policy_none(spark, scratch):
+    import pytest
+
+    from signalyard.plans.streams import start_at_offsets
+
+    landing = scratch + "/landing"
+    first = [record("A#B", "S", o, topic="x") for o in range(5)] + [record("A#B", "S", o, topic="y") for o in range(3)]
+    _append(records_df(spark, first), landing)
+    with pytest.raises(ValueError, match="reset policy none"):
+        start_at_offsets(spark, landing, scratch + "/none", "x,y", {"x": 2}, "none", glob=None)
+
+    folder = scratch + "/latest"
+
+    def run():
+        stream = start_at_offsets(spark, landing, folder, "x,y", {"x": 2}, "latest", glob=None)
+        q = (stream.writeStream.format("parquet").option("path", scratch + "/out")
+             .option("checkpointLocation", folder + "/ck").trigger(**BOUNDED).start())
+        out.drain([q])
+
+    run()
+    got = sorted((r.topic, r.offset) for r in spark.read.parquet(scratch + "/out").collect())
+    assert got == [("x", 2), ("x", 3), ("x", 4)]
+    # New records after the first start: y resumes from where 'latest' stood then, not from its new end.
+    # A partition that did not exist at the first start is read from its first record.
+    _append(records_df(spark, [record("A#B", "S", 3, topic="y"), record("A#B", "S", 5, topic="x"),
+                               record("A#B", "S", 0, topic="x", partition=1)]), landing)
+    run()
+    got = sorted((r.topic, r.partition, r.offset) for r in spark.read.parquet(scratch + "/out").collect())
+    assert got == [("x", 0, 2), ("x", 0, 3), ("x", 0, 4), ("x", 0, 5), ("x", 1, 0), ("y", 0, 3)]
