@@ -4,9 +4,9 @@ The aggregation state (count, first and last time, last signal) lives in
 Spark's checkpointed state store, so it survives restarts. Each micro-batch
 emits only the devices it changed (update mode); ``foreachBatch`` upserts
 them into a table snapshot: the previous snapshot minus the changed keys,
-plus the changed rows, written to a folder named by the batch and then
-marked committed. A replayed batch rewrites the same folder from the same
-inputs, so recovery is exact, and readers only use committed snapshots.
+plus the changed rows. Snapshots alternate between two slots, each with a
+commit marker, so storage stays bounded by two copies of the device table;
+readers only use committed snapshots and a replayed batch is exact.
 Partial aggregation runs before the shuffle, so a hot device costs one row
 per task, not all its records.
 """
@@ -40,19 +40,20 @@ def device_summary(decoded: DataFrame) -> DataFrame:
     return agg.select(*DEVICE_KEY, "n_rows", "first_ts", "last_ts", F.col("last.signal").alias("last_signal"))
 
 
-def _committed(spark: SparkSession, root: str, below: int | None = None) -> int | None:
-    """Newest snapshot id with a commit marker (optionally below ``below``)."""
+SLOTS = (0, 1)
+
+
+def _markers(spark: SparkSession, root: str) -> list[tuple[int, int]]:
+    """Committed (snapshot id, slot) pairs: at most one per slot, so at most two rows."""
     try:
-        marks = spark.read.parquet(f"{root.rstrip('/')}/committed")
+        rows = spark.read.parquet(f"{root.rstrip('/')}/committed").select(SNAPSHOT_COLUMN, "slot").collect()
     except AnalysisException:
-        return None
-    if below is not None:
-        marks = marks.where(F.col(SNAPSHOT_COLUMN) < F.lit(below))
-    return marks.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
+        return []
+    return [(r[0], r[1]) for r in rows]
 
 
-def _snapshot(spark: SparkSession, root: str, snapshot_id: int) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/data/{SNAPSHOT_COLUMN}={snapshot_id}")
+def _slot_data(spark: SparkSession, root: str, slot: int) -> DataFrame:
+    return spark.read.parquet(f"{root.rstrip('/')}/data/slot={slot}")
 
 
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
@@ -61,26 +62,39 @@ def read_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
     A snapshot counts only once its commit marker exists, so a reader never
     sees one that a failed writer left half written.
     """
-    latest = _committed(spark, root)
-    return None if latest is None else _snapshot(spark, root, latest)
+    markers = _markers(spark, root)
+    if not markers:
+        return None
+    _, slot = max(markers)
+    return _slot_data(spark, root, slot)
 
 
 def upsert_snapshot(changed: DataFrame, batch_id: int, root: str) -> None:
     """New snapshot = previous committed snapshot without the changed keys, plus the changed rows.
 
-    The data is written first (overwriting what an interrupted attempt of
-    the same batch left), then a one-row commit marker for the batch.
+    Two slots alternate: the new snapshot goes to the slot that does not
+    hold the previous one, then that slot's commit marker is overwritten
+    with the batch id. Storage therefore stays at two snapshots, however
+    many batches run. A batch whose marker already exists was fully applied
+    before a restart and is skipped; one that stopped before its marker is
+    simply written again.
     """
     spark = changed.sparkSession
-    before = _committed(spark, root, below=batch_id)
+    markers = _markers(spark, root)
+    if any(snapshot == batch_id for snapshot, _ in markers):
+        return
+    earlier = [m for m in markers if m[0] < batch_id]
     merged = changed
-    if before is not None:
-        previous = _snapshot(spark, root, before)
+    target = SLOTS[0]
+    if earlier:
+        _, previous_slot = max(earlier)
+        target = SLOTS[1] if previous_slot == SLOTS[0] else SLOTS[0]
+        previous = _slot_data(spark, root, previous_slot)
         kept = previous.join(changed.select(*DEVICE_KEY), DEVICE_KEY, "left_anti")
         merged = kept.unionByName(changed)
-    merged.write.mode("overwrite").parquet(f"{root.rstrip('/')}/data/{SNAPSHOT_COLUMN}={batch_id}")
-    marker = spark.range(1).select(F.lit(batch_id).cast("bigint").alias(SNAPSHOT_COLUMN))
-    marker.write.mode("overwrite").parquet(f"{root.rstrip('/')}/committed/{SNAPSHOT_COLUMN}={batch_id}")
+    merged.write.mode("overwrite").parquet(f"{root.rstrip('/')}/data/slot={target}")
+    marker = spark.range(1).select(F.lit(batch_id).cast("bigint").alias(SNAPSHOT_COLUMN), F.lit(target).alias("slot"))
+    marker.write.mode("overwrite").parquet(f"{root.rstrip('/')}/committed/marker={target}")
 
 
 def start_device_last_seen(

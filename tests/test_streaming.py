@@ -83,6 +83,8 @@ def test_device_last_seen_matches_batch(spark, scratch):
         ("DT2", "DID2"): (3, 102, 102, "SIGNAL4"),
         ("DT3", "DID7"): (1, 90, 90, "SIGNAL3"),
     }
+    # Four batches ran, yet only two snapshot slots are stored.
+    assert sorted(n for n in os.listdir(scratch + "/table/data") if n.startswith("slot=")) == ["slot=0", "slot=1"]
 
 
 def test_guarded_output_skips_empty_batches(spark, scratch):
