@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from signalyard.operators.archive import archive_batch_inventory, archive_late_lines, parse_archive
 

@@ -3,7 +3,6 @@ import os
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from signalyard.sinks import compact, files, merge
 from signalyard.sources.files import read_saved, read_text_archive, scan_json_signals, scan_parquet_signals

@@ -1,7 +1,6 @@
 import os
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from signalyard.operators.decode import decode_signals
 from signalyard.operators.filter import filter_signal
