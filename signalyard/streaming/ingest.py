@@ -16,6 +16,7 @@ run folder, so a restart resumes each exactly where it stopped.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -49,8 +50,8 @@ class IngestRun:
 
 def ingest_names(folder: str, tag: str) -> tuple[dict[str, str], dict[str, str]]:
     """Stable table names and paths of a run folder, so a restart finds the same outputs."""
-    suffix = folder.rstrip("/").rsplit("/", 1)[-1].replace("-", "_").replace(".", "_")
-    tables = {f"{kind}:{root}": f"{tag}_{root}_{suffix}" for kind in ("table", "quarantine") for root in ROOTS}
+    suffix = re.sub(r"[^0-9A-Za-z_]", "_", folder.rstrip("/").rsplit("/", 1)[-1])
+    tables = {f"table:{root}": f"{tag}_{root}_{suffix}" for root in ROOTS}
     paths = {}
     for kind in OUTPUT_KINDS:
         for root in ROOTS:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from signalyard.functions.text import render_signal_text
-from signalyard.schema import PARTITION_COLUMNS, SIGNAL_COLUMNS, conform_signals
 from signalyard.functions.time import local_wall_time
+from signalyard.schema import PARTITION_COLUMNS, SIGNAL_COLUMNS, conform_signals
 from signalyard.sinks.files import split_storable
 from signalyard.sources.files import saved_format
 
@@ -27,7 +27,8 @@ DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 BOUNDED_TRIGGER = {"availableNow": True}
 
 
-def _writer(df: DataFrame, name: str, checkpoint: str, trigger: dict | None):
+def stream_writer(df: DataFrame, name: str, checkpoint: str, trigger: dict | None):
+    """A named, checkpointed append writer with the given (or the 10-second) trigger."""
     return (
         df.writeStream.queryName(name)
         .option("checkpointLocation", checkpoint)
@@ -42,7 +43,7 @@ def to_table(
 ) -> StreamingQuery:
     """Append a stream to an unpartitioned Parquet catalog table."""
     rows = conform_signals(signals) if conform else signals
-    w = _writer(rows, name or f"table-{table}", checkpoint, trigger).format("parquet")
+    w = stream_writer(rows, name or f"table-{table}", checkpoint, trigger).format("parquet")
     if path:
         w = w.option("path", path)
     return w.toTable(table)
@@ -63,11 +64,11 @@ def to_partitioned_files(
     files = good.select(*[c for c in SIGNAL_COLUMNS if c not in PARTITION_COLUMNS], *PARTITION_COLUMNS)
     name = name or f"{fmt}-{path}"
     queries = [
-        _writer(files, name, checkpoint, trigger).format(fmt).partitionBy(*PARTITION_COLUMNS).option("path", path).start()
+        stream_writer(files, name, checkpoint, trigger).format(fmt).partitionBy(*PARTITION_COLUMNS).option("path", path).start()
     ]
     if reject_path:
         queries.append(
-            _writer(rejects, f"{name}-rejects", reject_checkpoint or checkpoint.rstrip("/") + "-rejects", trigger)
+            stream_writer(rejects, f"{name}-rejects", reject_checkpoint or checkpoint.rstrip("/") + "-rejects", trigger)
             .format("parquet").option("path", reject_path).start()
         )
     return queries
@@ -95,7 +96,7 @@ def to_guarded_files(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").format(fmt).save(f"{root.rstrip('/')}/batch={batch_id}")
 
-    return _writer(df, name or f"guarded-{root}", checkpoint, trigger).foreachBatch(guarded(write)).start()
+    return stream_writer(df, name or f"guarded-{root}", checkpoint, trigger).foreachBatch(guarded(write)).start()
 
 
 def with_batch_time(df: DataFrame) -> DataFrame:
@@ -128,7 +129,7 @@ def to_text_archive(
         )
         lines.write.mode("overwrite").text(target)
 
-    return _writer(timed, name or f"archive-{root}", checkpoint, trigger).foreachBatch(write).start()
+    return stream_writer(timed, name or f"archive-{root}", checkpoint, trigger).foreachBatch(write).start()
 
 
 def drain(queries: list[StreamingQuery], timeout_s: float = 600.0) -> None:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalyard.streaming.outputs import _writer
+from signalyard.streaming.outputs import stream_writer
 
 DEVICE_KEY = ["devType", "devID"]
 SNAPSHOT_COLUMN = "snapshot"
@@ -113,5 +113,5 @@ def start_device_last_seen(
         finally:
             changed.unpersist()
 
-    writer = _writer(summary, name or f"device-last-seen-{root}", checkpoint, trigger).outputMode("update")
+    writer = stream_writer(summary, name or f"device-last-seen-{root}", checkpoint, trigger).outputMode("update")
     return writer.foreachBatch(write).start()
