@@ -1,15 +1,16 @@
 """Streaming jobs over topic records.
 
 The records come from a landing folder holding ``signal_records.parquet``
-(the same jobs run on Kafka through :mod:`signalyard.sources.topics`). Each
-job runs its queries over all available input (``availableNow``), waits for
-them, and returns a read of what they wrote. The production trigger is a
-10-second processing-time micro-batch; pass ``trigger`` to change it.
+(the same building blocks run on Kafka through
+:mod:`signalyard.sources.topics`). Each job here runs its queries over all
+available input (``availableNow``), waits for them, and returns a read of
+what they wrote. Run continuously, the building blocks in
+:mod:`signalyard.streaming` default to 10-second processing-time
+micro-batches.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +18,11 @@ from signalyard.operators import commits as com
 from signalyard.operators.decode import decode_signals
 from signalyard.operators.filter import decoded_signal_rows
 from signalyard.plans.commits import commits
-from signalyard.schema import ENVELOPE_COLUMNS, SAVED_SIGNAL_SCHEMA, SIGNAL_COLUMNS, SIGNAL_SCHEMA
 from signalyard.plans.sql_fragments import DECODED_CTE, storable_sql
+from signalyard.schema import ENVELOPE_COLUMNS, SAVED_SIGNAL_SCHEMA, SIGNAL_COLUMNS, SIGNAL_SCHEMA
 from signalyard.session import fresh_dir
 from signalyard.sources.files import read_saved
-from signalyard.sources.topics import from_start_offsets, parse_topic_list, read_landing
+from signalyard.sources.topics import from_start_offsets, read_landing, stored_start_offsets, stream_from_offsets
 from signalyard.streaming import outputs as out
 from signalyard.streaming.ingest import IngestRun, start_ingest
 from signalyard.streaming.state import read_snapshot, start_device_last_seen
@@ -54,52 +55,10 @@ def source_topics(spark: SparkSession, data_dir: str, topics: str = "signals-v2,
     return _sink_and_read(spark, stream, "source-topics").select(*ENVELOPE_COLUMNS)
 
 
-def _start_positions(spark: SparkSession, folder: str, resolve) -> DataFrame:
-    """Start offsets resolved on the first run and kept beside the checkpoint."""
-    path = f"{folder}/start-offsets"
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        starts = resolve()
-        missing = starts.where(F.col("start_offset").isNull()).limit(1).collect()
-        if missing:
-            m = missing[0]
-            raise ValueError(f"no start position for {m['topic']}/{m['partition']} under reset policy none")
-        starts.write.parquet(path)
-        return spark.read.parquet(path)
-
-
-def start_at_offsets(
-    spark: SparkSession, landing: str, folder: str, topics: str, explicit: dict[str, int] | None = None,
-    policy: str = "latest", glob: str | None = RECORDS_FILE,
-) -> DataFrame:
-    """A record stream starting at explicit per-topic offsets, else by the reset policy.
-
-    Positions are resolved once, from the records present at the first start,
-    and stored in ``folder``; restarts reuse them together with the
-    checkpoint.
-    """
-    names = parse_topic_list(topics)
-
-    def resolve() -> DataFrame:
-        present = read_landing(spark, landing, names, glob=glob)
-        given = None
-        if explicit:
-            given = (
-                present.where(F.col("topic").isin(list(explicit)))
-                .select("topic", "partition").distinct()
-                .withColumn("start_offset", F.create_map(*[x for t, o in explicit.items() for x in (F.lit(t), F.lit(o))])[F.col("topic")])
-            )
-        return com.resolve_start_offsets(present, given, policy)
-
-    starts = _start_positions(spark, folder, resolve)
-    return from_start_offsets(record_stream(spark, landing, topics, glob), starts)
-
-
 def source_start_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of signals from offset 500 on; signals-eu starts at its end (policy latest)."""
     folder = fresh_dir(spark, "start-offsets")
-    stream = start_at_offsets(spark, data_dir, folder, "signals,signals-eu", {"signals": 500}, "latest")
+    stream = stream_from_offsets(spark, data_dir, folder, "signals,signals-eu", {"signals": 500}, "latest", glob=RECORDS_FILE)
     return _sink_and_read(spark, stream, "source-start-offsets").select(*ENVELOPE_COLUMNS)
 
 
@@ -111,7 +70,7 @@ def replay_ingest_from_commits(spark: SparkSession, data_dir: str, group: str =
         present = read_landing(spark, data_dir, glob=RECORDS_FILE)
         return com.resolve_start_offsets(present, com.commit_start_offsets(commits(spark, data_dir), group), policy)
 
-    starts = _start_positions(spark, folder, resolve)
+    starts = stored_start_offsets(spark, folder, resolve)
     stream = from_start_offsets(record_stream(spark, data_dir, ALL_TOPICS), starts)
     decoded = decode_signals(stream, on_malformed="drop", with_position=True)
     return _sink_and_read(spark, decoded, "replay-out")

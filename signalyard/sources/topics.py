@@ -13,7 +13,9 @@ Two interchangeable back ends give the same record schema
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,3 +106,61 @@ def from_start_offsets(records: DataFrame, starts: DataFrame) -> DataFrame:
     joined = records.join(bounds, ["topic", "partition"], "left")
     keep = F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))
     return joined.where(keep).select(*records.columns)
+
+
+def stored_start_offsets(spark: SparkSession, folder: str, resolve: Callable[[], DataFrame]) -> DataFrame:
+    """Start offsets resolved on a stream's first start and kept in ``folder``.
+
+    ``resolve`` returns (topic, partition, start_offset) rows; a null start
+    means the reset policy ``none`` found no position, which fails the start.
+    Later starts read the stored rows back, so a restart resumes from the
+    stream's checkpoint with the same starts rather than resolving new ones.
+    """
+    path = f"{folder.rstrip('/')}/start-offsets"
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        starts = resolve()
+        missing = starts.where(F.col("start_offset").isNull()).limit(1).collect()
+        if missing:
+            m = missing[0]
+            raise ValueError(f"no start position for {m['topic']}/{m['partition']} under reset policy none")
+        starts.write.parquet(path)
+        return spark.read.parquet(path)
+
+
+def stream_from_offsets(
+    spark: SparkSession,
+    landing: str,
+    folder: str,
+    topics: str | list[str],
+    explicit: dict[str, int] | None = None,
+    policy: str = "latest",
+    glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """A landing-folder record stream starting at explicit per-topic offsets,
+    elsewhere by the reset policy (``earliest``, ``latest`` or ``none``).
+
+    Positions are resolved once, from the records present at the first
+    start, and stored in ``folder`` beside the stream's checkpoint.
+    """
+    from signalyard.operators.commits import resolve_start_offsets
+
+    names = parse_topic_list(topics)
+
+    def resolve() -> DataFrame:
+        present = read_landing(spark, landing, names, glob=glob)
+        given = None
+        if explicit:
+            by_topic = F.create_map(*[x for t, o in explicit.items() for x in (F.lit(t), F.lit(o))])
+            given = (
+                present.where(F.col("topic").isin(list(explicit)))
+                .select("topic", "partition").distinct()
+                .withColumn("start_offset", by_topic[F.col("topic")])
+            )
+        return resolve_start_offsets(present, given, policy)
+
+    starts = stored_start_offsets(spark, folder, resolve)
+    stream = read_landing(spark, landing, names, stream=True, glob=glob, max_files_per_trigger=max_files_per_trigger)
+    return from_start_offsets(stream, starts)

@@ -165,18 +165,18 @@ def test_text_archive_replay_overwrites_its_batch(spark, scratch):
 def test_start_offsets_resolved_once_and_policy_none(spark, scratch):
     import pytest
 
-    from signalyard.plans.streams import start_at_offsets
+    from signalyard.sources.topics import stream_from_offsets
 
     landing = scratch + "/landing"
     first = [record("A#B", "S", o, topic="x") for o in range(5)] + [record("A#B", "S", o, topic="y") for o in range(3)]
     _append(records_df(spark, first), landing)
     with pytest.raises(ValueError, match="reset policy none"):
-        start_at_offsets(spark, landing, scratch + "/none", "x,y", {"x": 2}, "none", glob=None)
+        stream_from_offsets(spark, landing, scratch + "/none", "x,y", {"x": 2}, "none", glob=None)
 
     folder = scratch + "/latest"
 
     def run():
-        stream = start_at_offsets(spark, landing, folder, "x,y", {"x": 2}, "latest", glob=None)
+        stream = stream_from_offsets(spark, landing, folder, "x,y", {"x": 2}, "latest", glob=None)
         q = (stream.writeStream.format("parquet").option("path", scratch + "/out")
              .option("checkpointLocation", folder + "/ck").trigger(**BOUNDED).start())
         out.drain([q])
