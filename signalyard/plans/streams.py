@@ -21,11 +21,12 @@ from signalyard.plans.commits import commits
 from signalyard.plans.sql_fragments import DECODED_CTE, storable_sql
 from signalyard.schema import ENVELOPE_COLUMNS, SAVED_SIGNAL_SCHEMA, SIGNAL_COLUMNS, SIGNAL_SCHEMA
 from signalyard.session import fresh_dir
-from signalyard.sources.files import read_saved
+from signalyard.operators.archive import parse_archive_path
+from signalyard.sources.files import read_saved, read_text_archive
 from signalyard.sources.topics import from_start_offsets, read_landing, stored_start_offsets, stream_from_offsets
 from signalyard.streaming import outputs as out
 from signalyard.streaming.ingest import IngestRun, start_ingest
-from signalyard.streaming.state import read_snapshot, start_device_last_seen
+from signalyard.streaming.state import DEVICE_STATE_SCHEMA, read_snapshot, start_device_last_seen
 
 RECORDS_FILE = "signal_records.parquet"
 ALL_TOPICS = "signals,signals-v2,signals-eu"
@@ -145,9 +146,6 @@ def ingest_signals_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_archive(spark: SparkSession, root_path: str, root: str) -> DataFrame:
-    from signalyard.operators.archive import parse_archive_path
-    from signalyard.sources.files import read_text_archive
-
     lines = read_text_archive(spark, root_path)
     p = parse_archive_path(F.col("file_path"))
     return lines.select(F.lit(root).alias("root"), p["year"].alias("year"), p["month"].alias("month"),
@@ -188,7 +186,8 @@ def device_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = decode_signals(record_stream(spark, data_dir), on_malformed="drop", with_position=True, header_time=True)
     q = start_device_last_seen(decoded, f"{folder}/table", f"{folder}/checkpoint", trigger=BOUNDED)
     out.drain([q])
-    return read_snapshot(spark, f"{folder}/table")
+    snapshot = read_snapshot(spark, f"{folder}/table")
+    return snapshot if snapshot is not None else spark.createDataFrame([], DEVICE_STATE_SCHEMA)
 
 
 

@@ -21,6 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 from signalyard.streaming.outputs import stream_writer
 
 DEVICE_KEY = ["devType", "devID"]
+DEVICE_STATE_SCHEMA = (
+    "devType string, devID string, n_rows bigint, first_ts bigint, last_ts bigint, last_signal string"
+)
 SNAPSHOT_COLUMN = "snapshot"
 
 

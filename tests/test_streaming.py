@@ -1,4 +1,6 @@
+import glob
 import os
+import shutil
 from collections import Counter
 
 
@@ -191,3 +193,16 @@ def test_start_offsets_resolved_once_and_policy_none(spark, scratch):
     run()
     got = sorted((r.topic, r.partition, r.offset) for r in spark.read.parquet(scratch + "/out").collect())
     assert got == [("x", 0, 2), ("x", 0, 3), ("x", 0, 4), ("x", 0, 5), ("x", 1, 0), ("y", 0, 3)]
+
+
+def test_device_last_seen_on_input_without_signals(spark, scratch):
+    from signalyard.plans.streams import device_last_seen
+
+    # Made-up records that are all malformed: no device is ever seen.
+    _append(records_df(spark, [record("DT1#", "S", 0, topic="signals"), record(None, "S", 1, topic="signals")]),
+            scratch + "/data")
+    written = glob.glob(scratch + "/data/part-*.parquet")[0]
+    shutil.copy(written, scratch + "/data/signal_records.parquet")
+    df = device_last_seen(spark, scratch + "/data")
+    assert df.count() == 0
+    assert df.columns == ["devType", "devID", "n_rows", "first_ts", "last_ts", "last_signal"]
