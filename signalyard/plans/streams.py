@@ -98,7 +98,7 @@ def _run_ingest(spark: SparkSession, data_dir: str, purpose: str, **kwargs) -> I
 
 
 def ingest_signals_to_tables(spark: SparkSession, data_dir: str, on_malformed: str = "drop") -> DataFrame:
-    """The shipped ingest job: every signal to one table, SIGNAL3 also to a second."""
+    """The table ingest: every decoded signal to one table, SIGNAL3 rows also to a second."""
     run = _run_ingest(spark, data_dir, "ingest-tables", signal=SIGNAL, kinds=("table",), on_malformed=on_malformed)
     return _tables(spark, run, {"all": "all", "filtered": "filtered"}, SIGNAL_COLUMNS)
 
