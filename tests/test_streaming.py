@@ -206,3 +206,17 @@ def test_device_last_seen_on_input_without_signals(spark, scratch):
     df = device_last_seen(spark, scratch + "/data")
     assert df.count() == 0
     assert df.columns == ["devType", "devID", "n_rows", "first_ts", "last_ts", "last_signal"]
+
+
+def test_partitioned_stream_writes_nothing_for_empty_batches(spark, scratch):
+    landing = scratch + "/landing"
+    for s in _slices(spark):
+        _append(s, landing)
+    stream = read_landing(spark, landing, "t", stream=True, max_files_per_trigger=1)
+    rows = filter_signal(decode_signals(stream, on_malformed="drop"), "SIGNAL1")
+    queries = out.to_partitioned_files(rows, scratch + "/json", "json", scratch + "/ck", trigger=BOUNDED)
+    out.drain(queries)
+    data_files = [f for _, _, files in os.walk(scratch + "/json") for f in files if f.startswith("part-")]
+    # Three batches ran; only the second held SIGNAL1 rows (one device, one directory).
+    assert len(data_files) == 1
+    assert sorted(os.listdir(scratch + "/json")) == ["_spark_metadata", "devType=DT1"]
