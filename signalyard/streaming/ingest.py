@@ -74,6 +74,7 @@ def start_ingest(
     zone: str = "UTC",
     database: str = "default",
     tag: str = "signals",
+    skip_empty_tables: bool = False,
 ) -> IngestRun:
     """Start the ingest outputs over a stream of records.
 
@@ -82,7 +83,9 @@ def start_ingest(
     ``quarantine`` the malformed records are kept in a third table instead,
     nothing ever fails, and the signal tables carry each record's topic,
     partition and offset. Calling it again with the same ``folder`` resumes
-    from the checkpoints.
+    from the checkpoints. ``skip_empty_tables`` trades the tables'
+    exactly-once sink for guarded appends that write nothing for empty
+    batches (see :func:`signalyard.streaming.outputs.to_table`).
     """
     for kind in kinds:
         if kind not in OUTPUT_KINDS:
@@ -109,7 +112,8 @@ def start_ingest(
                 run.paths[key] = paths[key]
                 run.queries.append(
                     out.to_table(df, table, f"{ck}/{kind}-{root}", path=paths[key], trigger=trigger,
-                                 name=f"{tag}-{kind}-{root}-{tables[key]}", conform=not quarantine)
+                                 name=f"{tag}-{kind}-{root}-{tables[key]}", conform=not quarantine,
+                                 skip_empty=skip_empty_tables)
                 )
             elif kind in ("json", "parquet"):
                 run.paths[key] = paths[key]

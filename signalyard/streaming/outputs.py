@@ -40,10 +40,28 @@ def stream_writer(df: DataFrame, name: str, checkpoint: str, trigger: dict | Non
 def to_table(
     signals: DataFrame, table: str, checkpoint: str, path: str | None = None,
     trigger: dict | None = None, name: str | None = None, conform: bool = True,
+    skip_empty: bool = False,
 ) -> StreamingQuery:
-    """Append a stream to an unpartitioned Parquet catalog table."""
+    """Append a stream to an unpartitioned Parquet catalog table.
+
+    By default this is Spark's exactly-once table sink: the table exists
+    from the query's start, and a batch emptied by a filter still leaves one
+    empty file. With ``skip_empty`` each batch goes through a guarded
+    ``foreachBatch`` append instead: the table is created by its first
+    non-empty batch and empty batches write nothing, but a crash between an
+    append and the batch's commit repeats that batch's rows (at least once).
+    """
     rows = conform_signals(signals) if conform else signals
-    w = stream_writer(rows, name or f"table-{table}", checkpoint, trigger).format("parquet")
+    w = stream_writer(rows, name or f"table-{table}", checkpoint, trigger)
+    if skip_empty:
+        def append(batch: DataFrame, batch_id: int) -> None:
+            writer = batch.write.mode("append").format("parquet")
+            if path and not batch.sparkSession.catalog.tableExists(table):
+                writer = writer.option("path", path)
+            writer.saveAsTable(table)
+
+        return w.foreachBatch(guarded(append)).start()
+    w = w.format("parquet")
     if path:
         w = w.option("path", path)
     return w.toTable(table)

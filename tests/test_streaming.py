@@ -220,3 +220,17 @@ def test_partitioned_stream_writes_nothing_for_empty_batches(spark, scratch):
     # Three batches ran; only the second held SIGNAL1 rows (one device, one directory).
     assert len(data_files) == 1
     assert sorted(os.listdir(scratch + "/json")) == ["_spark_metadata", "devType=DT1"]
+
+
+def test_table_output_skip_empty(spark, scratch):
+    landing = scratch + "/landing"
+    for s in _slices(spark):
+        _append(s, landing)
+    stream = read_landing(spark, landing, "t", stream=True, max_files_per_trigger=1)
+    rows = filter_signal(decode_signals(stream, on_malformed="drop"), "SIGNAL1")
+    q = out.to_table(rows, "default.skip_empty_t", scratch + "/ck", path=scratch + "/t", trigger=BOUNDED, skip_empty=True)
+    out.drain([q])
+    data_files = [f for f in os.listdir(scratch + "/t") if f.startswith("part-")]
+    assert spark.table("default.skip_empty_t").count() == 2
+    # Only the batch holding SIGNAL1 rows wrote anything.
+    assert len(data_files) == 1
