@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from signalyard.operators.reports import partition_end_offsets
 
 GROUP_KEY = ["consumer_group", "topic", "partition"]
+# Most consumer groups whose names are shipped to every task as one list.
+MAX_GROUPS = 100_000
 RESET_POLICIES = ("earliest", "latest", "none")
 
 
@@ -35,10 +37,13 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     """How far each group's committed position trails each partition's end.
 
     Every group in the commit log gets a row for every topic partition that
-    holds records. The group list is a scalar subquery (one small array,
-    bounded by the number of consumer groups), exploded beside the per-partition
+    holds records. The group list is a scalar subquery (one array, its size
+    checked against ``MAX_GROUPS`` first), exploded beside the per-partition
     ends, so no join ever pairs records with commits row by row.
     """
+    n_groups = commits.select("consumer_group").distinct().count()
+    if n_groups > MAX_GROUPS:
+        raise ValueError(f"{n_groups} consumer groups exceed the {MAX_GROUPS} the lag report ships to every task")
     ends = partition_end_offsets(records)
     groups = commits.agg(F.array_sort(F.collect_set("consumer_group"))).scalar()
     grid = ends.select("topic", "partition", "end_offset", F.explode(groups).alias("consumer_group"))
