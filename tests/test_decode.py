@@ -9,6 +9,7 @@ from signalyard.operators.decode import (
 )
 from tests.helpers import record, records_df
 
+# Made-up record keys and values, well formed and malformed.
 WELL_FORMED = [
     ("DT1#DID2", "SIGNAL3", ("DT1", "DID2", "SIGNAL3")),
     ("DT1#DID2#x", "SIGNAL3", ("DT1", "DID2", "SIGNAL3")),
