@@ -1,5 +1,11 @@
+from collections import Counter
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from signalyard.functions.text import render_signal_text
 from signalyard.operators.archive import archive_batch_inventory, archive_late_lines, parse_archive
 
 PATH = "archive/all/2026/3/1772323200000/part-00000"
@@ -44,3 +50,33 @@ def test_inventory_and_late_lines(spark):
     signals, _ = parse_archive(df)
     late = sorted((r.kind, r.lag_ms) for r in archive_late_lines(signals).collect())
     assert late == [("ahead", -1), ("late", 1772323199999)]
+
+
+_TEXT = st.text(alphabet=st.characters(blacklist_characters="'", blacklist_categories=("Cs",)), max_size=12).filter(
+    lambda v: v != "null"
+)
+
+
+@settings(max_examples=25, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.one_of(st.none(), _TEXT),
+            st.one_of(st.none(), _TEXT),
+            st.one_of(st.none(), st.integers(min_value=-(2**63), max_value=2**63 - 1)),
+            st.one_of(st.none(), _TEXT),
+        ),
+        min_size=1,
+        max_size=6,
+    )
+)
+def test_render_then_parse_round_trips(spark, rows):
+    df = spark.createDataFrame(rows, "devType string, devID string, timestamp bigint, signal string")
+    rendered = df.select(
+        F.lit(PATH).alias("file_path"),
+        render_signal_text(F.col("devType"), F.col("devID"), F.col("timestamp"), F.col("signal")).alias("line"),
+    )
+    signals, quarantine = parse_archive(rendered)
+    assert quarantine.count() == 0
+    got = Counter((r.devType, r.devID, r.timestamp, r.signal) for r in signals.collect())
+    assert got == Counter(rows)
