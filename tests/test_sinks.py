@@ -3,6 +3,8 @@ import os
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from signalyard.sinks import compact, files, merge
 from signalyard.sources.files import read_saved, read_text_archive, scan_json_signals, scan_parquet_signals
@@ -125,3 +127,27 @@ def test_json_read_back_counts_non_empty_lines(spark, scratch):
     assert rb.count.first()[0] == 7
     assert {r.name for r in rb.schema.collect()} >= {"devID", "devType", "signal"}
     assert rb.preview.count() <= 20
+
+
+_ESCAPED = "/=%#:?*'\"\\{[]^\t\n"
+_PART = st.one_of(
+    st.none(),
+    st.text(alphabet=st.sampled_from(list("DTab é" + _ESCAPED)), max_size=8),
+    st.text(alphabet=st.sampled_from(list("xé%/")), min_size=80, max_size=130),
+)
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.text(max_size=5)), _PART, _PART, st.one_of(st.none(), st.integers(-5, 10**13))),
+                min_size=1, max_size=8))
+def test_partitioned_sink_keeps_the_bag(spark, tmp_path_factory, rows):
+    from signalyard.operators.partitions import storable
+
+    df = spark.createDataFrame(rows, SCHEMA)
+    path = str(tmp_path_factory.mktemp("bag")) + "/ds"
+    rejects = files.write_partitioned(df, path, "parquet")
+    kept = df.where(storable(["devType", "signal"]))
+    want = Counter((d, t or None, s or None, ts) for d, t, s, ts in kept.collect())
+    got = _stored(scan_parquet_signals(spark, path)) if want else Counter()
+    assert got == want
+    assert rejects.count() + sum(want.values()) == len(rows)
