@@ -3,6 +3,9 @@ import os
 import shutil
 from collections import Counter
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 
 from signalyard.operators.decode import decode_signals
 from signalyard.operators.filter import filter_signal
@@ -234,3 +237,29 @@ def test_table_output_skip_empty(spark, scratch):
     assert spark.table("default.skip_empty_t").count() == 2
     # Only the batch holding SIGNAL1 rows wrote anything.
     assert len(data_files) == 1
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.integers(min_value=1, max_value=6), min_size=1, max_size=4))
+def test_stream_equals_batch_for_any_split(spark, tmp_path_factory, cuts):
+    # Made-up records: keys cycle through well-formed and malformed shapes.
+    keys = ["DT1#DID1", "DT2#DID2#fw", "DT1#", "#DID3", None, "DT3#DID7"]
+    rows = [record(keys[i % len(keys)], f"SIGNAL{i % 4}", i, 100 + i) for i in range(18)]
+    scratch = str(tmp_path_factory.mktemp("split"))
+    landing = scratch + "/landing"
+    start = 0
+    for size in cuts + [len(rows)]:
+        part = rows[start:start + size]
+        if part:
+            _append(records_df(spark, part), landing)
+        start += size
+        if start >= len(rows):
+            break
+    stream = read_landing(spark, landing, "t", stream=True, max_files_per_trigger=1)
+    streamed = filter_signal(decode_signals(stream, on_malformed="drop"), "SIGNAL3")
+    q = (streamed.writeStream.format("parquet").option("path", scratch + "/out")
+         .option("checkpointLocation", scratch + "/ck").trigger(**BOUNDED).start())
+    out.drain([q])
+    batch = filter_signal(decode_signals(records_df(spark, rows), on_malformed="drop"), "SIGNAL3")
+    got = Counter(tuple(r) for r in spark.read.schema(batch.schema).parquet(scratch + "/out").collect())
+    assert got == Counter(tuple(r) for r in batch.collect())
