@@ -56,12 +56,25 @@ def publish_to_landing(records: DataFrame, path: str, n_partitions: int = DEFAUL
     out.select(*ENVELOPE_COLUMNS).write.mode("append").parquet(path)
 
 
-def publish_to_kafka(records: DataFrame, bootstrap_servers: str, extra: dict[str, str] | None = None) -> None:
-    """Send encoded records with Spark's Kafka sink (needs the Kafka connector package)."""
-    opts = {"kafka.bootstrap.servers": bootstrap_servers}
-    opts.update({k if k.startswith("kafka.") else f"kafka.{k}": v for k, v in (extra or {}).items()})
+# Producer settings the publisher uses unless overridden: leader acknowledgement,
+# three retries, 16 KiB batches and a 5 ms linger.
+PRODUCER_DEFAULTS = {"acks": "1", "retries": "3", "batch.size": "16384", "linger.ms": "5"}
+
+
+def kafka_sink_options(bootstrap_servers: str, extra: dict[str, str] | None = None) -> dict[str, str]:
+    """Options for Spark's Kafka sink: the producer defaults plus ``extra``,
+    producer settings prefixed with ``kafka.`` as the sink expects."""
     if not bootstrap_servers:
         raise ValueError("bootstrap servers are required")
+    settings = {**PRODUCER_DEFAULTS, **(extra or {})}
+    opts = {k if k.startswith("kafka.") else f"kafka.{k}": v for k, v in settings.items()}
+    opts["kafka.bootstrap.servers"] = bootstrap_servers
+    return opts
+
+
+def publish_to_kafka(records: DataFrame, bootstrap_servers: str, extra: dict[str, str] | None = None) -> None:
+    """Send encoded records with Spark's Kafka sink (needs the Kafka connector package)."""
+    opts = kafka_sink_options(bootstrap_servers, extra)
     records.select("topic", "key", "value", "headers").write.format("kafka").options(**opts).save()
 
 
@@ -77,4 +90,6 @@ def delivery_report(stored: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["delivery_report", "kafka_options", "key_partition", "publish_to_kafka", "publish_to_landing"]
+__all__ = [
+    "delivery_report", "kafka_options", "kafka_sink_options", "key_partition", "publish_to_kafka", "publish_to_landing",
+]

@@ -47,3 +47,18 @@ def test_key_partition_is_stable(spark):
     df = spark.createDataFrame([(b"DT1#DID2",), (b"DT1#DID2",), (b"DT3#DID7",)], "key binary")
     parts = [r[0] for r in df.select(key_partition(df.key, 12)).collect()]
     assert parts[0] == parts[1] and all(0 <= p < 12 for p in parts)
+
+
+def test_kafka_sink_options():
+    from signalyard.sinks.topics import kafka_sink_options
+
+    assert kafka_sink_options("b:9092", {"acks": "all", "client.id": "publisher-1"}) == {
+        "kafka.acks": "all",
+        "kafka.retries": "3",
+        "kafka.batch.size": "16384",
+        "kafka.linger.ms": "5",
+        "kafka.client.id": "publisher-1",
+        "kafka.bootstrap.servers": "b:9092",
+    }
+    with pytest.raises(ValueError):
+        kafka_sink_options("")
