@@ -83,3 +83,15 @@ def test_partition_values_from_escaped_directories(spark, scratch):
     pruned = scan_json_signals(spark, scratch, {"devType": "DT#1"})
     assert [r.devType for r in pruned.collect()] == ["DT#1"]
     assert "PartitionFilters: [isnotnull(devType" in pruned._jdf.queryExecution().executedPlan().toString()
+
+
+def test_conform_signals(spark):
+    from signalyard.schema import conform_signals
+
+    df = spark.createDataFrame([(5, "S", "DT1", "DID2", "x")], "timestamp int, signal string, devType string, devID string, fw string")
+    out = conform_signals(df)
+    assert [(f.name, f.dataType.simpleString()) for f in out.schema.fields] == [
+        ("devID", "string"), ("devType", "string"), ("signal", "string"), ("timestamp", "bigint")]
+    assert tuple(out.first()) == ("DID2", "DT1", "S", 5)
+    with pytest.raises(ValueError, match="missing"):
+        conform_signals(df.drop("signal"))
