@@ -37,3 +37,4 @@ def test_latest_commit_rules(spark):
         ("h", "t", 0): (31, None, None),
         ("h", "t", 1): (6, None, None),
     }
+
