@@ -20,3 +20,21 @@ def test_top_devices_tie_order(spark):
         (7, "ＤＴ1", "A", 2),
     ]
     assert [r[0] for r in got] == list(range(1, 11))
+
+
+def test_preview_rows_order_and_short_input(spark):
+    from signalyard.operators.reports import preview_rows
+
+    # Made-up signal rows: nulls, accents and repeats.
+    rows = [("b", "DT1", "S", 2), (None, "DT1", "S", 1), ("B", None, "S", 1), ("é", "DT0", "S", 0), ("b", "DT1", "S", 1)]
+    df = spark.createDataFrame(rows, "devID string, devType string, signal string, timestamp bigint")
+    got = [tuple(r) for r in preview_rows(df).orderBy("rn").collect()]
+    assert got == [
+        (1, None, "DT1", "S", 1),
+        (2, "B", None, "S", 1),
+        (3, "b", "DT1", "S", 1),
+        (4, "b", "DT1", "S", 2),
+        (5, "é", "DT0", "S", 0),
+    ]
+    many = spark.range(50).selectExpr("cast(id as string) as devID", "'T' as devType", "'S' as signal", "id as timestamp")
+    assert preview_rows(many).count() == 20
