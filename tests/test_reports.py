@@ -38,3 +38,22 @@ def test_preview_rows_order_and_short_input(spark):
     ]
     many = spark.range(50).selectExpr("cast(id as string) as devID", "'T' as devType", "'S' as signal", "id as timestamp")
     assert preview_rows(many).count() == 20
+
+
+def test_key_validity_precedence(spark):
+    from signalyard.operators.reports import key_validity_report
+    from tests.helpers import record, records_df
+
+    # Made-up records covering each reason and the suspicious-text counters.
+    recs = records_df(spark, [
+        record(None, None, 0),
+        record(b"DT1\xff", None, 1),
+        record("DT1#DID2", None, 2),
+        record("DT1#DID2#fw", "S", 3),
+        record(" DT1#DID2", "S", 4),
+        record("DT1#DID2", b"S\xfe", 5),
+        record("DT1#DID2#", "S ", 6),
+    ])
+    r = key_validity_report(recs).first()
+    assert (r.n_records, r.n_well_formed, r.n_null_key, r.n_bad_key, r.n_null_value) == (7, 4, 1, 1, 1)
+    assert (r.n_replacement, r.n_extra_tokens, r.n_padded) == (2, 2, 2)
