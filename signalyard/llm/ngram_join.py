@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.llm.components import connected_components
+from signalyard.llm.prefilter import maybe_in
 from signalyard.llm.staging import staged
 from signalyard.llm.words import WordHasher, mix, shingle_sets, text_blocks
 from signalyard.session import load_table
@@ -179,18 +180,20 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], num: int, den: int) -> Iterat
         yield links(held)
 
 
-def _links(docs: DataFrame, sketch: DataFrame, k: int, num: int, den: int) -> DataFrame:
+def _links(docs: DataFrame, sketch: DataFrame, classes: DataFrame, k: int, num: int, den: int) -> DataFrame:
     """``(u, v)``: set ids linked directly or through others; enough links to connect every component."""
     keys = sketch.select(F.col("set_id").alias("node"), F.explode("keys").alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    members = staged(keys.join(hubs.select("key", "hub"), "key").select("hub", "node").distinct(), "groups")
-    nodes = members.select(F.col("node").alias("set_id")).distinct()
+    hubs = staged(
+        keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").drop("last"), "hubs"
+    )
+    members = staged(maybe_in(keys, "key", hubs).join(hubs, "key").select("hub", "node").distinct(), "groups")
     holders = staged(
-        sketch.select("set_id", "doc_id").join(nodes, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")),
+        classes.join(members.select(F.col("node").alias("set_id")).distinct(), "set_id").select("set_id", F.col("first_id").alias("doc_id")),
         "holders",
     )
-    texts = docs.select("doc_id", "text").join(holders.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = staged(texts.mapInArrow(partial(_shingles, k=k), SHINGLES).join(holders, ["doc_id", "set_id"], "left_semi"), "shingles")
+    texts = maybe_in(docs, "doc_id", holders).join(holders.select("doc_id").distinct(), "doc_id", "left_semi")
+    sets = texts.mapInArrow(partial(_shingles, k=k), SHINGLES).join(holders, ["doc_id", "set_id"], "left_semi")
+    sets = staged(sets, "shingles")
     counts = members.groupBy("hub").agg(F.ceil(F.count("*") / TILE_SETS).cast("int").alias("tiles"))
     tiles = (
         members.join(counts, "hub")
@@ -219,8 +222,8 @@ def near_duplicate_components(docs: DataFrame, k: int = 5, num: int = 80, den: i
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketch = staged(docs.mapInArrow(partial(_sketch, k=k, num=num, den=den), SKETCH), "sketch")
-    roots = connected_components(_links(docs, sketch, k, num, den))
-    classes = sketch.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
+    classes = staged(sketch.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id")), "classes")
+    roots = connected_components(_links(docs, sketch, classes, k, num, den))
     rooted = classes.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "set_id", "first_id", F.coalesce("root", "set_id").alias("root")
     )
