@@ -1,15 +1,18 @@
 """Near-duplicate documents: a Jaccard self-join on word n-gram sets, exact and without all pairs.
 
-1. Every text becomes a sorted set of 64-bit shingle hashes. Equal sets form one class.
+1. Every text becomes a sorted set of 64-bit shingle hashes, a hashed bitmap signature and some
+   keys. Equal sets form one class.
 2. Sizes are cut into bands. Within a band two linked sets differ in at most D shingles, so if
    the hash range is cut into more than D slices, some slice holds the same shingles in both.
    Each slice's hash is a key; sets that share a key meet in the group of the smallest of them.
-3. Groups are cut into tiles of bounded size. Within a pair of tiles, hashed bitmap signatures
-   bound each overlap from above, and only what the bound can't exclude, and isn't connected
-   yet, is intersected exactly.
-4. The links found, at most one for each set in a tile, are contracted to components.
-
-Nothing is capped: a large group becomes more tiles, each compared with each other one.
+3. Groups are cut into tiles of bounded size. In each pair of tiles the bit counts of signatures
+   bound every overlap from above. Sets that the bound can't part form narrower groups, of which
+   each set is in one only.
+4. These are tiled in the same way, now with the shingles. Pairs that aren't connected yet, and
+   that the bound can't exclude, are intersected exactly. The links are contracted to components.
+
+Nothing is capped: a large group becomes more tiles, each compared with each other one. Only
+small signatures travel to every group; shingles travel once.
 """
 
 from __future__ import annotations
@@ -33,8 +36,7 @@ BAND_GROWTH = 1.5
 #: before empty slices must serve as keys themselves.
 SPARE = 2
 TILE_SETS = 512
-SKETCH = "doc_id long, set_id long, n_shingles long, keys array<long>"
-SHINGLES = "doc_id long, set_id long, shingles binary"
+SKETCH = "doc_id long, set_id long, n_shingles long, signature binary, keys array<long>"
 
 
 def _most_differing(size: int, num: int, den: int) -> int:
@@ -54,7 +56,7 @@ def _bands(size: int, num: int, den: int) -> Iterator[int]:
 
 
 def _set_id(shingles: np.ndarray) -> int:
-    return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles)))[0])
+    return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
 def slice_keys(shingles: np.ndarray, num: int, den: int) -> np.ndarray:
@@ -74,67 +76,80 @@ def slice_keys(shingles: np.ndarray, num: int, den: int) -> np.ndarray:
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap of hashed shingles, in bytes; it has two bits per shingle at least."""
+    width = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    flags = np.zeros(width, bool)
+    flags[mix(shingles) & np.uint64(width - 1)] = True
+    return np.packbits(flags)
+
+
+def _same_width(signatures: list[np.ndarray]) -> np.ndarray:
+    """Signatures as rows of one matrix, the wider ones folded to the narrowest."""
+    width = min(map(len, signatures))
+    return np.stack([np.bitwise_or.reduce(s.reshape(-1, width), axis=0) for s in signatures]).view(np.uint64)
+
+
 def _sets(batch: pa.RecordBatch, k: int) -> Iterator[tuple[int, np.ndarray]]:
     hasher = WordHasher()
-    texts = batch.column("text")
-    for start, block in text_blocks(texts):
+    for start, block in text_blocks(batch.column("text")):
         yield from enumerate(shingle_sets(*hasher.words(block), k), start)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], k: int, num: int, den: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, sizes, keys = [], [], []
+        ids, sizes, signatures, keys = [], [], [], []
         for _, shingles in _sets(batch, k):
             ids.append(_set_id(shingles) if len(shingles) else None)
             sizes.append(len(shingles))
+            signatures.append(signature(shingles).tobytes() if len(shingles) else None)
             keys.append(slice_keys(shingles, num, den))
         ends = np.cumsum([0, *map(len, keys)])
         flat = np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
-        signed = [None if i is None else i - (1 << 64) * (i >> 63) for i in ids]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").cast(pa.int64()), pa.array(signed, pa.int64()), pa.array(sizes, pa.int64()),
-             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
-            ["doc_id", "set_id", "n_shingles", "keys"],
+            [
+                batch.column("doc_id"),
+                pa.array(ids, pa.int64()),
+                pa.array(sizes, pa.int64()),
+                pa.array(signatures, pa.binary()),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
+            ],
+            ["doc_id", "set_id", "n_shingles", "signature", "keys"],
         )
 
 
 def _shingles(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The shingles of texts whose set is the one asked for; rows may share an id but not a text."""
     for batch in batches:
-        rows = [(i, _set_id(s), s.tobytes()) for i, s in _sets(batch, k) if len(s)]
-        ids = [i - (1 << 64) * (i >> 63) for _, i, _ in rows]
+        wanted = batch.column("node").to_pylist()
+        rows = [(i, len(s), s.tobytes()) for i, s in _sets(batch, k) if len(s) and _set_id(s) == wanted[i]]
+        kept = batch.select(["hub", "node", "tiles"]).take(pa.array([i for i, _, _ in rows], pa.int64()))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").cast(pa.int64()).take(pa.array([i for i, _, _ in rows], pa.int64())),
-             pa.array(ids, pa.int64()), pa.array([s for _, _, s in rows], pa.binary())],
-            ["doc_id", "set_id", "shingles"],
+            [*kept.columns, pa.array([n for _, n, _ in rows], pa.int64()), pa.array([s for _, _, s in rows], pa.binary())],
+            ["hub", "node", "tiles", "n_shingles", "content"],
         )
 
 
-def _signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """One hashed bitmap per set, twice as wide as the largest set at least."""
-    width = max(256, 1 << (2 * max(map(len, sets)) - 1).bit_length())
-    bits = np.empty((len(sets), width // 8), np.uint8)
-    for row, shingles in zip(bits, sets, strict=True):
-        flags = np.zeros(width, bool)
-        flags[mix(shingles) & np.uint64(width - 1)] = True
-        row[:] = np.packbits(flags)
-    return bits.view(np.uint64)
-
+def tile_links(
+    sizes: np.ndarray,
+    signatures: list[np.ndarray],
+    tiles: np.ndarray,
+    num: int,
+    den: int,
+    sets: list[np.ndarray] | None = None,
+) -> np.ndarray:
+    """Component labels under links of similarity num/den or more.
 
-def tile_links(sets: list[np.ndarray], tiles: np.ndarray, num: int, den: int) -> np.ndarray:
-    """Component labels of ``sets`` under links of similarity num/den or more.
-
-    With two different ``tiles`` only pairs across them are compared.
+    Without ``sets``, pairs count as linked that the signatures can't part. With two different
+    ``tiles`` only pairs across them are compared.
     """
-    order = np.argsort([len(s) for s in sets], kind="stable")
-    sets, across = [sets[i] for i in order], tiles[order]
-    sizes, bits, labels = np.array([len(s) for s in sets]), _signatures(sets), np.arange(len(sets))
-    two = across.min() != across.max()
+    order = np.argsort(sizes, kind="stable")
+    sizes, tiles, labels = sizes[order], tiles[order], np.arange(len(sizes))
+    bits = _same_width([signatures[i] for i in order])
+    two = tiles.min() != tiles.max()
     for i, size in enumerate(sizes):
-        stop = np.searchsorted(sizes, size * den // num, side="right")
-        rest = np.arange(i + 1, stop)
-        rest = rest[labels[rest] != labels[i]]
-        if two:
-            rest = rest[across[rest] != across[i]]
+        rest = np.arange(i + 1, np.searchsorted(sizes, size * den // num, side="right"))
+        rest = rest[(labels[rest] != labels[i]) & ((tiles[rest] != tiles[i]) if two else True)]
         if not len(rest):
             continue
         only_i = np.bitwise_count(bits[i] & ~bits[rest]).sum(1, dtype=np.int64)
@@ -143,23 +158,27 @@ def tile_links(sets: list[np.ndarray], tiles: np.ndarray, num: int, den: int) ->
         rest = rest[den * most >= num * (size + sizes[rest] - most)]
         while len(rest):
             j, rest = rest[0], rest[1:]
-            shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if den * shared >= num * (size + sizes[j] - shared):
-                labels[labels == labels[j]] = labels[i]
-                rest = rest[labels[rest] != labels[i]]
-    out = np.empty(len(sets), np.int64)
+            if sets is not None:
+                shared = len(np.intersect1d(sets[order[i]], sets[order[j]], assume_unique=True))
+                if den * shared < num * (size + sizes[j] - shared):
+                    continue
+            labels[labels == labels[j]] = labels[i]
+            rest = rest[labels[rest] != labels[i]]
+    out = np.empty(len(sizes), np.int64)
     out[order] = labels
     return out
 
 
-def _link_tiles(batches: Iterator[pa.RecordBatch], num: int, den: int) -> Iterator[pa.RecordBatch]:
+def _link_tiles(batches: Iterator[pa.RecordBatch], num: int, den: int, exact: bool) -> Iterator[pa.RecordBatch]:
     """Links among the rows of each tile pair; the rows of one pair come one after the other."""
 
     def links(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.Table.from_batches(parts)
         nodes, first = np.unique(rows["node"].to_numpy(), return_index=True)
-        sets = [np.frombuffer(rows["shingles"][int(i)].as_py(), np.uint64) for i in first]
-        labels = tile_links(sets, rows["tile"].to_numpy()[first], num, den)
+        content = [np.frombuffer(rows["content"][int(i)].as_py(), np.uint64 if exact else np.uint8) for i in first]
+        signatures = [signature(s) for s in content] if exact else content
+        sizes, tiles = (rows[c].to_numpy()[first] for c in ("n_shingles", "tile"))
+        labels = tile_links(sizes, signatures, tiles, num, den, content if exact else None)
         _, least, member = np.unique(labels, return_index=True, return_inverse=True)
         linked = least[member] != np.arange(len(nodes))
         return pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(nodes[least[member]][linked])], ["u", "v"])
@@ -180,6 +199,24 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], num: int, den: int) -> Iterat
         yield links(held)
 
 
+def _tile_counts(members: DataFrame) -> DataFrame:
+    """``(hub, tiles)`` of the groups ``members(hub, node)``."""
+    return members.groupBy("hub").agg(F.ceil(F.count("*") / TILE_SETS).cast("int").alias("tiles"))
+
+
+def _compared(members: DataFrame, num: int, den: int, exact: bool) -> DataFrame:
+    """Links ``(u, v)`` within groups, from ``members(hub, node, tiles, n_shingles, content)``."""
+    return (
+        members.withColumn("tile", F.expr("cast(pmod(xxhash64(node), tiles) as int)"))
+        .withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)")))
+        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+        .select("hub", "low", "high", "tile", "node", "n_shingles", "content")
+        .repartition("hub", "low", "high")
+        .sortWithinPartitions("hub", "low", "high")
+        .mapInArrow(partial(_link_tiles, num=num, den=den, exact=exact), "u long, v long")
+    )
+
+
 def _links(docs: DataFrame, sketch: DataFrame, classes: DataFrame, k: int, num: int, den: int) -> DataFrame:
     """``(u, v)``: set ids linked directly or through others; enough links to connect every component."""
     keys = sketch.select(F.col("set_id").alias("node"), F.explode("keys").alias("key"))
@@ -187,26 +224,22 @@ def _links(docs: DataFrame, sketch: DataFrame, classes: DataFrame, k: int, num:
         keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").drop("last"), "hubs"
     )
     members = staged(maybe_in(keys, "key", hubs).join(hubs, "key").select("hub", "node").distinct(), "groups")
+    signatures = classes.select(F.col("set_id").alias("node"), "n_shingles", F.col("signature").alias("content"))
+    possible = _compared(members.join(_tile_counts(members), "hub").join(signatures, "node"), num, den, exact=False)
+    rooted = connected_components(possible)
+    groups = staged(
+        rooted.select(F.col("root").alias("hub"), "node")
+        .unionByName(rooted.select(F.col("root").alias("hub"), F.col("root").alias("node")).distinct()),
+        "narrow-groups",
+    )
     holders = staged(
-        classes.join(members.select(F.col("node").alias("set_id")).distinct(), "set_id").select("set_id", F.col("first_id").alias("doc_id")),
+        groups.join(_tile_counts(groups), "hub")
+        .join(classes.select(F.col("set_id").alias("node"), F.col("first_id").alias("doc_id")), "node"),
         "holders",
     )
-    texts = maybe_in(docs, "doc_id", holders).join(holders.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = texts.mapInArrow(partial(_shingles, k=k), SHINGLES).join(holders, ["doc_id", "set_id"], "left_semi")
-    sets = staged(sets, "shingles")
-    counts = members.groupBy("hub").agg(F.ceil(F.count("*") / TILE_SETS).cast("int").alias("tiles"))
-    tiles = (
-        members.join(counts, "hub")
-        .withColumn("tile", F.expr("cast(pmod(xxhash64(node), tiles) as int)"))
-        .withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)")))
-        .select("hub", "node", "tile", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
-    )
-    return (
-        tiles.join(sets.select(F.col("set_id").alias("node"), "shingles"), "node")
-        .repartition("hub", "low", "high")
-        .sortWithinPartitions("hub", "low", "high")
-        .mapInArrow(partial(_link_tiles, num=num, den=den), "u long, v long")
-    )
+    texts = maybe_in(docs, "doc_id", holders).join(holders, "doc_id").select("hub", "node", "tiles", "text")
+    sets = texts.mapInArrow(partial(_shingles, k=k), "hub long, node long, tiles int, n_shingles long, content binary")
+    return _compared(sets, num, den, exact=True)
 
 
 def near_duplicate_components(docs: DataFrame, k: int = 5, num: int = 80, den: int = 100) -> DataFrame:
@@ -222,7 +255,12 @@ def near_duplicate_components(docs: DataFrame, k: int = 5, num: int = 80, den: i
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketch = staged(docs.mapInArrow(partial(_sketch, k=k, num=num, den=den), SKETCH), "sketch")
-    classes = staged(sketch.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id")), "classes")
+    classes = staged(
+        sketch.where("set_id is not null").groupBy("set_id").agg(
+            F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")
+        ),
+        "classes",
+    )
     roots = connected_components(_links(docs, sketch, classes, k, num, den))
     rooted = classes.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "set_id", "first_id", F.coalesce("root", "set_id").alias("root")
