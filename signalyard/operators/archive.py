@@ -121,8 +121,8 @@ def archive_batch_inventory(lines: DataFrame) -> DataFrame:
 
 def archive_late_lines(signals: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
     """Archived signals over ``late_after_ms`` older than their batch ('late') or
-    later than it ('ahead'), with ``lag_ms = batch_ms - timestamp``."""
-    lag = F.col("batch_ms") - F.col("timestamp")
+    later than it ('ahead'), with ``lag_ms = batch_ms - timestamp`` (null beyond the bigint range)."""
+    lag = F.try_subtract("batch_ms", "timestamp")
     kind = F.when(F.col("timestamp") < F.col("batch_ms") - F.lit(late_after_ms), F.lit("late")).when(
         F.col("timestamp") > F.col("batch_ms"), F.lit("ahead")
     )

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from signalyard.operators.reports import partition_end_offsets
 
 GROUP_KEY = ["consumer_group", "topic", "partition"]
-# Most consumer groups whose names are shipped to every task as one list.
-MAX_GROUPS = 100_000
+# Parts that the consumer groups are split into when each meets every topic partition.
+GROUP_BUCKETS = 16
 RESET_POLICIES = ("earliest", "latest", "none")
 
 
@@ -37,16 +37,14 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     """How far each group's committed position trails each partition's end.
 
     Every group in the commit log gets a row for every topic partition that
-    holds records. The group list is a scalar subquery (one array, its size
-    checked against ``MAX_GROUPS`` first), exploded beside the per-partition
-    ends, so no join ever pairs records with commits row by row.
+    holds records. Groups fall into buckets by a hash of their names, and the
+    per-partition ends are repeated once per bucket, so an equi-join pairs
+    them, whatever the number of groups.
     """
-    n_groups = commits.select("consumer_group").distinct().count()
-    if n_groups > MAX_GROUPS:
-        raise ValueError(f"{n_groups} consumer groups exceed the {MAX_GROUPS} the lag report ships to every task")
-    ends = partition_end_offsets(records)
-    groups = commits.agg(F.array_sort(F.collect_set("consumer_group"))).scalar()
-    grid = ends.select("topic", "partition", "end_offset", F.explode(groups).alias("consumer_group"))
+    buckets = F.explode(F.sequence(F.lit(0), F.lit(GROUP_BUCKETS - 1)))
+    ends = partition_end_offsets(records).select("topic", "partition", "end_offset", buckets.alias("bucket"))
+    groups = commits.where(F.col("consumer_group").isNotNull()).select("consumer_group").distinct()
+    grid = ends.join(groups.withColumn("bucket", F.pmod(F.hash("consumer_group"), F.lit(GROUP_BUCKETS))), "bucket").drop("bucket")
     latest = latest_commit_positions(commits).select(*GROUP_KEY, "committed_offset")
     joined = grid.join(latest, GROUP_KEY, "left")
     lag = F.when(

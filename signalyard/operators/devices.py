@@ -51,9 +51,10 @@ def ingest_delay_quantiles(
     came from the header count. ``percentile_approx`` keeps a bounded sketch
     per task, so a large topic never gathers its delays into one place.
     """
-    rows = decoded.where(F.col("time_source") == "header").select(
-        "topic", (F.col("record_ms") - F.col("timestamp")).alias("delay_ms")
-    )
+    # A difference beyond the bigint range counts as its nearest bound, which keeps the ranks right.
+    bound = F.when(F.col("timestamp") < 0, F.lit((1 << 63) - 1)).otherwise(F.lit(-(1 << 63)))
+    delay = F.when(F.col("record_ms").isNotNull(), F.coalesce(F.try_subtract("record_ms", "timestamp"), bound))
+    rows = decoded.where(F.col("time_source") == "header").select("topic", delay.alias("delay_ms"))
     q = F.percentile_approx("delay_ms", [0.5, 0.95, 0.99], accuracy)
     out = rows.groupBy("topic").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return out.select(

@@ -94,16 +94,25 @@ def key_validity_report(records: DataFrame) -> DataFrame:
 def topic_partition_extents(records: DataFrame) -> DataFrame:
     """Per topic partition: offset range, distinct records, missing offsets, time range.
 
-    Exact copies (same topic, partition and offset) count once.
+    Exact copies (same topic, partition and offset) count once: a bitmap per
+    run of 32,768 offsets has each offset's bit, so what is shuffled follows
+    the offset ranges and not the records.
     """
     ts_ms = epoch_millis(F.col("timestamp"))
-    out = records.groupBy("topic", "partition").agg(
+    runs = records.groupBy("topic", "partition", F.bitmap_bucket_number("offset").alias("run")).agg(
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
-        F.count_distinct("offset").alias("n_records"),
+        F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("offsets"),
         F.min(ts_ms).alias("min_ts_ms"),
         F.max(ts_ms).alias("max_ts_ms"),
     )
+    out = runs.groupBy("topic", "partition").agg(
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+        F.sum(F.bitmap_count("offsets")).alias("n_records"),
+        F.min("min_ts_ms").alias("min_ts_ms"),
+        F.max("max_ts_ms").alias("max_ts_ms"),
+    )
     return out.select(
         "topic",
         "partition",

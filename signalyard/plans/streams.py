@@ -28,16 +28,19 @@ from signalyard.streaming import outputs as out
 from signalyard.streaming.ingest import IngestRun, start_ingest
 from signalyard.streaming.state import DEVICE_STATE_SCHEMA, read_snapshot, start_device_last_seen
 
-RECORDS_FILE = "signal_records.parquet"
-ALL_TOPICS = "signals,signals-v2,signals-eu"
+# A pattern, as a stream reads one file only through a pattern; the table may also be a folder.
+RECORDS_TABLE = "signal_records.parque[t]"
 SIGNAL = "SIGNAL3"
 BOUNDED = out.BOUNDED_TRIGGER
 
 
-def record_stream(spark: SparkSession, landing: str, topics: str = ALL_TOPICS, glob: str | None = RECORDS_FILE,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Records of ``topics`` streamed from a landing folder."""
-    return read_landing(spark, landing, topics, stream=True, glob=glob, max_files_per_trigger=max_files_per_trigger)
+def _landing(data_dir: str) -> str:
+    return f"{data_dir.rstrip('/')}/{RECORDS_TABLE}"
+
+
+def record_stream(spark: SparkSession, data_dir: str, topics: str | None = None) -> DataFrame:
+    """Records of ``topics``, or of all, streamed from the record table of a data folder."""
+    return read_landing(spark, _landing(data_dir), topics, stream=True)
 
 
 def _sink_and_read(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
@@ -59,7 +62,7 @@ def source_topics(spark: SparkSession, data_dir: str, topics: str = "signals-v2,
 def source_start_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of signals from offset 500 on; signals-eu starts at its end (policy latest)."""
     folder = fresh_dir(spark, "start-offsets")
-    stream = stream_from_offsets(spark, data_dir, folder, "signals,signals-eu", {"signals": 500}, "latest", glob=RECORDS_FILE)
+    stream = stream_from_offsets(spark, _landing(data_dir), folder, "signals,signals-eu", {"signals": 500}, "latest")
     return _sink_and_read(spark, stream, "source-start-offsets").select(*ENVELOPE_COLUMNS)
 
 
@@ -68,11 +71,11 @@ def replay_ingest_from_commits(spark: SparkSession, data_dir: str, group: str =
     folder = fresh_dir(spark, "replay")
 
     def resolve() -> DataFrame:
-        present = read_landing(spark, data_dir, glob=RECORDS_FILE)
+        present = read_landing(spark, _landing(data_dir))
         return com.resolve_start_offsets(present, com.commit_start_offsets(commits(spark, data_dir), group), policy)
 
     starts = stored_start_offsets(spark, folder, resolve)
-    stream = from_start_offsets(record_stream(spark, data_dir, ALL_TOPICS), starts)
+    stream = from_start_offsets(record_stream(spark, data_dir), starts)
     decoded = decode_signals(stream, on_malformed="drop", with_position=True)
     return _sink_and_read(spark, decoded, "replay-out")
 
@@ -172,8 +175,10 @@ def ingest_signals_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
             parts.append(rejected.select(F.lit(fmt).alias("output"), F.lit(root).alias("root"), F.lit(1).alias("rejected")))
         parts.append(_read_archive(spark, run.paths[f"text:{root}"], root).select(
             F.lit("text").alias("output"), F.lit(root).alias("root"), F.lit(0).alias("rejected")))
-    rows = parts[0]
-    for p in parts[1:]:
+    # One empty marker per output, so that those without rows are reported too.
+    pairs = [(output, root, -1) for output in ("table", "json", "parquet", "text") for root in ("all", "filtered")]
+    rows = spark.createDataFrame(pairs, "output string, root string, rejected int")
+    for p in parts:
         rows = rows.unionByName(p)
     return rows.groupBy("output", "root").agg(
         F.count_if(F.col("rejected") == 0).alias("n_rows"), F.count_if(F.col("rejected") == 1).alias("n_rejected")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -38,6 +40,16 @@ def fresh_name(purpose: str) -> str:
     return f"{purpose}_{uuid.uuid4().hex[:12]}"
 
 
+def or_empty(spark: SparkSession, read: Callable[[], DataFrame], schema: str) -> DataFrame:
+    """What ``read`` returns, or no rows of ``schema`` where nothing was ever written to its path."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of a data folder: ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

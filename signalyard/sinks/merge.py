@@ -3,8 +3,7 @@
 A new key is inserted; a known key is left as it is, so replayed or re-run
 batches add nothing. The target is a Parquet dataset partitioned by topic
 and partition: the anti-join against stored keys reads only the key columns
-of the partitions the batch touches (dynamic partition pruning), not the
-whole table.
+of the topics and partitions the batch touches, not the whole table.
 """
 
 from __future__ import annotations
@@ -32,16 +31,21 @@ def merge_new_records(batch: DataFrame, path: str) -> int:
     spark = batch.sparkSession
     incoming = batch.select(*ENVELOPE_COLUMNS).dropDuplicates(RECORD_KEY).persist()
     try:
-        lowest = incoming.agg(F.min("offset")).first()[0]
+        # As many names and numbers as the topic layout has, whatever the size of the batch.
+        lowest, topics, numbers = incoming.agg(F.min("offset"), F.collect_set("topic"), F.collect_set("partition")).first()
         if lowest is None:
             return 0
         try:
             stored = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
             # Stored records below the batch's smallest offset cannot collide;
             # the bound reaches the Parquet reader, whose statistics skip them.
-            stored_keys = stored.where(F.col("offset") >= F.lit(lowest)).select(*RECORD_KEY)
+            stored_keys = stored.where(
+                F.col("topic").isin(topics) & F.col("partition").isin(numbers) & (F.col("offset") >= F.lit(lowest))
+            ).select(*RECORD_KEY)
             new = incoming.join(stored_keys, RECORD_KEY, "left_anti")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             new = incoming
         new = new.persist()
         try:
@@ -53,8 +57,3 @@ def merge_new_records(batch: DataFrame, path: str) -> int:
         return n
     finally:
         incoming.unpersist()
-
-
-def merged_key_count(spark, path: str) -> DataFrame:
-    """Distinct keys stored, as a one-row check that merging kept keys unique."""
-    return read_merged(spark, path).agg(F.count_distinct(*RECORD_KEY).alias("n_keys"))

@@ -30,6 +30,16 @@ def key_partition(key: F.Column, n_partitions: int) -> F.Column:
     return F.pmod(F.xxhash64(key), F.lit(n_partitions)).cast("int")
 
 
+# Epoch milliseconds beyond which a timestamp's microseconds no longer fit a bigint.
+MAX_TIMESTAMP_MS = (1 << 63) // 1000 - 1
+
+
+def record_time(event_ms: F.Column) -> F.Column:
+    """The device time as record time where a timestamp can hold it, else the time of sending."""
+    fits = event_ms.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS)
+    return F.when(event_ms.isNull() | fits, F.timestamp_millis(F.when(fits, event_ms))).otherwise(F.current_timestamp())
+
+
 def publish_to_landing(records: DataFrame, path: str, n_partitions: int = DEFAULT_PARTITIONS) -> None:
     """Append encoded records (topic, key, value, headers, event_ts_ms) to a landing folder.
 
@@ -40,7 +50,9 @@ def publish_to_landing(records: DataFrame, path: str, n_partitions: int = DEFAUL
     spark = records.sparkSession
     try:
         stored = spark.read.parquet(path).agg(F.max("offset")).first()[0]
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         stored = None
     base = -1 if stored is None else stored
     out = records.select(
@@ -49,7 +61,7 @@ def publish_to_landing(records: DataFrame, path: str, n_partitions: int = DEFAUL
         "topic",
         key_partition(F.col("key"), n_partitions).alias("partition"),
         (F.lit(base + 1) + F.monotonically_increasing_id()).alias("offset"),
-        F.timestamp_millis(F.col("event_ts_ms")).alias("timestamp"),
+        record_time(F.col("event_ts_ms")).alias("timestamp"),
         F.lit(CREATE_TIME).alias("timestampType"),
         "headers",
     )

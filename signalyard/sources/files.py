@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from signalyard.operators.partitions import file_partition_value
 from signalyard.schema import PARTITION_COLUMNS, SAVED_SIGNAL_SCHEMA
+from signalyard.session import or_empty
 
 SAVED_FORMATS = ("json", "parquet")
 TEXT_WITH_PARTITIONS = T.StructType(
@@ -119,5 +120,9 @@ def read_text_archive(spark: SparkSession, root: str) -> DataFrame:
 
     Lines split on '\\n' only, so a carriage return stays part of its line.
     """
-    df = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
-    return df.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
+
+    def read() -> DataFrame:
+        df = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
+        return df.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
+
+    return or_empty(spark, read, "file_path string, line string")

@@ -6,8 +6,8 @@ Two interchangeable back ends give the same record schema
 * Kafka, through Spark's ``kafka`` source. This needs the
   ``spark-sql-kafka-0-10`` package on the classpath and a reachable broker.
 * A landing folder of Parquet files holding records, for replays, backfills
-  and tests. Its rows are read as they are; topic selection and start offsets
-  become filters that Catalyst pushes into the Parquet scan.
+  and tests. Its rows are read as they are; topic selection is pushed into the
+  Parquet scan, and start offsets are a join with one row per topic partition.
 """
 
 from __future__ import annotations
@@ -60,8 +60,10 @@ def kafka_options(
 
     Offsets are tracked in the query checkpoint, not committed to Kafka, so
     ``starting_offsets`` only applies to a query's first run. ``none`` has no
-    Kafka-source equivalent and must be resolved by the caller.
+    Kafka-source equivalent: it is refused, and explicit positions are needed.
     """
+    if starting_offsets == "none":
+        raise ValueError("reset policy none needs explicit starting offsets per topic partition")
     if not bootstrap_servers:
         raise ValueError("bootstrap servers are required")
     opts = {
@@ -119,13 +121,16 @@ def stored_start_offsets(spark: SparkSession, folder: str, resolve: Callable[[],
     path = f"{folder.rstrip('/')}/start-offsets"
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        # A first start that died while writing leaves a folder without data files.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         starts = resolve()
         missing = starts.where(F.col("start_offset").isNull()).limit(1).collect()
         if missing:
             m = missing[0]
             raise ValueError(f"no start position for {m['topic']}/{m['partition']} under reset policy none")
-        starts.write.parquet(path)
+        starts.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
 

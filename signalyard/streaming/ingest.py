@@ -39,7 +39,7 @@ class IngestRun:
     paths: dict[str, str] = field(default_factory=dict)
     queries: list[StreamingQuery] = field(default_factory=list)
 
-    def drain(self, timeout_s: float = 600.0) -> None:
+    def drain(self, timeout_s: float | None = None) -> None:
         out.drain(self.queries, timeout_s)
 
     def stop(self) -> None:

@@ -150,8 +150,11 @@ def to_text_archive(
     return stream_writer(timed, name or f"archive-{root}", checkpoint, trigger).foreachBatch(write).start()
 
 
-def drain(queries: list[StreamingQuery], timeout_s: float = 600.0) -> None:
-    """Wait for bounded (availableNow) queries to finish; re-raise the first failure."""
+def drain(queries: list[StreamingQuery], timeout_s: float | None = None) -> None:
+    """Wait for bounded (availableNow) queries to finish; re-raise the first failure.
+
+    With ``timeout_s``, a query that runs longer is stopped and raises ``TimeoutError``.
+    """
     for q in queries:
         q.awaitTermination(timeout_s)
         if q.isActive:

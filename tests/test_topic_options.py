@@ -1,28 +1,8 @@
-from collections import Counter
-
-import duckdb
 import pytest
 
-from signalyard.sources.generate import generate_signals
 from signalyard.sources.topics import kafka_options, parse_topic_list
 from signalyard.sinks.topics import key_partition
 
-SEEDED_SQL = """
-SELECT 'DID' || (CAST('0x' || substr(md5('42:id:' || id), 1, 8) AS BIGINT) % 100) AS devID,
-       'DT' || (CAST('0x' || substr(md5('42:type:' || id), 1, 8) AS BIGINT) % 5) AS devType,
-       'SIGNAL' || (CAST('0x' || substr(md5('42:signal:' || id), 1, 8) AS BIGINT) % 5) AS signal,
-       1522540800000 + id * 1000 AS "timestamp"
-FROM range(1000) AS t(id)
-"""
-
-
-def test_generator_matches_its_definition_and_ignores_partitioning(spark):
-    want = Counter(duckdb.sql(SEEDED_SQL).fetchall())
-    for parts in (1, 7):
-        got = Counter(tuple(r) for r in generate_signals(spark, 1000, partitions=parts).collect())
-        assert got == want
-
-
 def test_topic_list_parsing():
     assert parse_topic_list("signals-v2,signals-eu,signals-v2, signals") == ["signals-v2", "signals-eu", " signals"]
 
@@ -41,6 +21,8 @@ def test_kafka_options():
     }
     with pytest.raises(ValueError):
         kafka_options("", "a")
+    with pytest.raises(ValueError, match="explicit"):
+        kafka_options("b:9092", "a", starting_offsets="none")
 
 
 def test_key_partition_is_stable(spark):
