@@ -15,6 +15,7 @@ from signalyard.llm.decontamination import benchmark_matches, contamination
 from signalyard.llm.line_dedup import deduplicated_lines
 from signalyard.llm.mixing import mixed_documents
 from signalyard.llm.ngram_join import near_duplicate_components
+from signalyard.llm.prefilter import maybe_in
 from signalyard.llm.staging import staged
 from signalyard.session import load_table
 
@@ -40,8 +41,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without words are in no group. Rows without an id stay, and repeated rows become one.
     """
-    others = near_duplicate_components(docs, k=5, num=80, den=100).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    linked = near_duplicate_components(docs, k=5, num=80, den=100)
+    others = staged(linked.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    # Most rows have an id of neither kind and stay where they are.
+    suspects = staged(others.unionByName(repeated).where("doc_id is not null"), "suspects")
+    unclear = maybe_in(docs, "doc_id", suspects).unionByName(docs.where("doc_id is null"))
+    cleared = unclear.join(others, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return maybe_in(docs, "doc_id", suspects, maybe=False).unionByName(cleared)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

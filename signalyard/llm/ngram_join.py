@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from signalyard.llm.components import connected_components
 from signalyard.llm.prefilter import maybe_in
-from signalyard.llm.staging import staged
+from signalyard.llm.staging import staged, staged_until_dropped
 from signalyard.llm.words import WordHasher, mix, shingle_sets, text_blocks
 from signalyard.session import load_table
 
@@ -217,13 +217,17 @@ def _compared(members: DataFrame, num: int, den: int, exact: bool) -> DataFrame:
     )
 
 
-def _links(docs: DataFrame, sketch: DataFrame, classes: DataFrame, k: int, num: int, den: int) -> DataFrame:
-    """``(u, v)``: set ids linked directly or through others; enough links to connect every component."""
+def _groups(sketch: DataFrame) -> DataFrame:
+    """``(hub, node)``: sets by the smallest set that they share a key with."""
     keys = sketch.select(F.col("set_id").alias("node"), F.explode("keys").alias("key"))
     hubs = staged(
         keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").drop("last"), "hubs"
     )
-    members = staged(maybe_in(keys, "key", hubs).join(hubs, "key").select("hub", "node").distinct(), "groups")
+    return staged(maybe_in(keys, "key", hubs).join(hubs, "key").select("hub", "node").distinct(), "groups")
+
+
+def _links(docs: DataFrame, members: DataFrame, classes: DataFrame, k: int, num: int, den: int) -> DataFrame:
+    """``(u, v)``: set ids linked directly or through others; enough links to connect every component."""
     signatures = classes.select(F.col("set_id").alias("node"), "n_shingles", F.col("signature").alias("content"))
     possible = _compared(members.join(_tile_counts(members), "hub").join(signatures, "node"), num, den, exact=False)
     rooted = connected_components(possible)
@@ -254,14 +258,17 @@ def near_duplicate_components(docs: DataFrame, k: int = 5, num: int = 80, den: i
     the component of equal texts that have one, else null. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketch = staged(docs.mapInArrow(partial(_sketch, k=k, num=num, den=den), SKETCH), "sketch")
+    sketch, drop_sketch = staged_until_dropped(docs.mapInArrow(partial(_sketch, k=k, num=num, den=den), SKETCH), "sketch")
     classes = staged(
         sketch.where("set_id is not null").groupBy("set_id").agg(
             F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")
         ),
         "classes",
     )
-    roots = connected_components(_links(docs, sketch, classes, k, num, den))
+    members = _groups(sketch)
+    sketch = staged(sketch.select("doc_id", "set_id", "n_shingles"), "sets")
+    drop_sketch()
+    roots = connected_components(_links(docs, members, classes, k, num, den))
     rooted = classes.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "set_id", "first_id", F.coalesce("root", "set_id").alias("root")
     )

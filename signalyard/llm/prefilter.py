@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 BITS = 1 << 27
 
 
-def maybe_in(rows: DataFrame, key: str, others: DataFrame) -> DataFrame:
+def maybe_in(rows: DataFrame, key: str, others: DataFrame, maybe: bool = True) -> DataFrame:
     """``rows`` whose long column ``key`` may be in the column of that name in ``others``.
 
     No row with a match is lost. Others pass only where their key meets a match's in the filter,
-    so the join that follows is still needed. Null keys are dropped.
+    so the join that follows is still needed. With ``maybe`` false, the rows that surely have no
+    match. Rows with a null key are in neither.
     """
     place: Column = F.pmod(F.col(key), F.lit(BITS)) + 1
     bitmap = others.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(
@@ -21,5 +22,7 @@ def maybe_in(rows: DataFrame, key: str, others: DataFrame) -> DataFrame:
     )
     at = F.bitmap_bit_position(place)
     byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
-    found = rows.join(F.broadcast(bitmap), F.bitmap_bucket_number(place) == F.col("_bucket"))
-    return found.where(F.getbit(byte, at % 8) == 1).select(rows.columns)
+    found = rows.where(F.col(key).isNotNull()).join(
+        F.broadcast(bitmap), F.bitmap_bucket_number(place) == F.col("_bucket"), "inner" if maybe else "left"
+    )
+    return found.where(F.coalesce(F.getbit(byte, at % 8), F.lit(0)) == int(maybe)).select(rows.columns)
