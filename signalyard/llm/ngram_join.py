@@ -4,7 +4,9 @@
    keys. Equal sets form one class.
 2. Sizes are cut into bands. Within a band two linked sets differ in at most D shingles, so if
    the hash range is cut into more than D slices, some slice holds the same shingles in both.
-   Each slice's hash is a key; sets that share a key meet in the group of the smallest of them.
+   Each slice's hash is a key. There are more slices than needed, so that each set can do without
+   the keys that most sets hold, such as those made by a common phrase. Sets that still share a
+   key meet in the group of the smallest of them.
 3. Groups are cut into tiles of bounded size. In each pair of tiles the bit counts of signatures
    bound every overlap from above. Sets that the bound can't part form narrower groups, of which
    each set is in one only.
@@ -22,7 +24,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalyard.llm.components import connected_components
@@ -32,11 +34,12 @@ from signalyard.llm.words import WordHasher, mix, shingle_sets, text_blocks
 from signalyard.session import load_table
 
 BAND_GROWTH = 1.5
-#: Slices beyond the D + 1 that a shared key needs: so many slices may be empty in both sets
-#: before empty slices must serve as keys themselves.
-SPARE = 2
+#: Sets of a tile that holds shingles. Signatures are a sixteenth as large or less.
 TILE_SETS = 512
-SKETCH = "doc_id long, set_id long, n_shingles long, signature binary, keys array<long>"
+TILE_SIGNATURES = 4 * TILE_SETS
+SKETCH = (
+    "doc_id long, set_id long, n_shingles long, signature binary, bands array<struct<spare: int, keys: array<long>>>"
+)
 
 
 def _most_differing(size: int, num: int, den: int) -> int:
@@ -59,21 +62,28 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def slice_keys(shingles: np.ndarray, num: int, den: int) -> np.ndarray:
-    """Keys of which two sets with a Jaccard similarity of num/den, or more, share one at least."""
+def slice_keys(shingles: np.ndarray, num: int, den: int) -> list[tuple[int, np.ndarray]]:
+    """Per size band, the keys of a set and how many of them it can spare.
+
+    Two sets with a Jaccard similarity of num/den or more still share a key after each has dropped
+    that many, if both drop those that come first in one order of all keys: they share one key more
+    than a set drops, and the last of these goes only after all others.
+    Empty slices come first in that order, and those to spare are left out already.
+    """
     found = []
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles + np.uint64(7)))])
     for top in _bands(len(shingles), num, den):
         differing = _most_differing(top, num, den)
         if not differing:
             continue  # only equal sets link here
-        n = differing + 1 + SPARE
+        spare = 2 + differing // 4
+        n = differing + 1 + spare
         cuts = np.arange(1, n, dtype=np.uint64) * np.uint64((1 << 64) // n)
         edges = np.concatenate([[0], np.searchsorted(shingles, cuts), [len(shingles)]])
         keys = mix(sums[edges[1:]] - sums[edges[:-1]] + mix(np.arange(n, dtype=np.uint64) + np.uint64(top << 32)))
-        filled = edges[1:] > edges[:-1]
-        found.append(keys if n - filled.sum() > SPARE else keys[filled])
-    return np.concatenate(found) if found else np.empty(0, np.uint64)
+        empty = np.flatnonzero(edges[1:] == edges[:-1])[:spare]
+        found.append((spare - len(empty), np.delete(keys, empty)))
+    return found
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -98,23 +108,25 @@ def _sets(batch: pa.RecordBatch, k: int) -> Iterator[tuple[int, np.ndarray]]:
 
 def _sketch(batches: Iterator[pa.RecordBatch], k: int, num: int, den: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, sizes, signatures, keys = [], [], [], []
+        ids, sizes, signatures, bands = [], [], [], []
         for _, shingles in _sets(batch, k):
             ids.append(_set_id(shingles) if len(shingles) else None)
             sizes.append(len(shingles))
             signatures.append(signature(shingles).tobytes() if len(shingles) else None)
-            keys.append(slice_keys(shingles, num, den))
-        ends = np.cumsum([0, *map(len, keys)])
+            bands.append(slice_keys(shingles, num, den))
+        spares, keys = [s for b in bands for s, _ in b], [k for b in bands for _, k in b]
         flat = np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
+        slices = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()), pa.array(flat))
+        slices = pa.StructArray.from_arrays([pa.array(spares, pa.int32()), slices], ["spare", "keys"])
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
                 pa.array(ids, pa.int64()),
                 pa.array(sizes, pa.int64()),
                 pa.array(signatures, pa.binary()),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
+                pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, bands)]), pa.int32()), slices),
             ],
-            ["doc_id", "set_id", "n_shingles", "signature", "keys"],
+            ["doc_id", "set_id", "n_shingles", "signature", "bands"],
         )
 
 
@@ -199,9 +211,10 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], num: int, den: int, exact: bo
         yield links(held)
 
 
-def _tile_counts(members: DataFrame) -> DataFrame:
-    """``(hub, tiles)`` of the groups ``members(hub, node)``."""
-    return members.groupBy("hub").agg(F.ceil(F.count("*") / TILE_SETS).cast("int").alias("tiles"))
+def _tile_counts(members: DataFrame, tile: int) -> DataFrame:
+    """``(hub, tiles)`` of the groups ``members(hub, node)`` that have two members or more."""
+    counts = members.groupBy("hub").count().where("count > 1")
+    return counts.select("hub", F.ceil(F.col("count") / tile).cast("int").alias("tiles"))
 
 
 def _compared(members: DataFrame, num: int, den: int, exact: bool) -> DataFrame:
@@ -217,19 +230,36 @@ def _compared(members: DataFrame, num: int, den: int, exact: bool) -> DataFrame:
     )
 
 
-def _groups(sketch: DataFrame) -> DataFrame:
-    """``(hub, node)``: sets by the smallest set that they share a key with."""
-    keys = sketch.select(F.col("set_id").alias("node"), F.explode("keys").alias("key"))
-    hubs = staged(
-        keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").drop("last"), "hubs"
+def _one_row_per_set(sketch: DataFrame) -> DataFrame:
+    """The sketch without empty sets, and with one row, of the smallest ``doc_id``, for equal sets."""
+    repeated = staged(sketch.groupBy("set_id").count().where("set_id is not null and count > 1").select("set_id"), "repeated")
+    merged = maybe_in(sketch, "set_id", repeated).groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n_shingles", "signature", "bands"))
     )
-    return staged(maybe_in(keys, "key", hubs).join(hubs, "key").select("hub", "node").distinct(), "groups")
+    return maybe_in(sketch, "set_id", repeated, maybe=False).unionByName(staged(merged, "equal-sets"))
+
+
+def _groups(sets: DataFrame) -> DataFrame:
+    """``(hub, node)``: sets by the smallest set that holds a key which they can't spare."""
+    keys = sets.select(F.col("set_id").alias("node"), F.posexplode("bands").alias("band", "slices")).select(
+        "node", "band", "slices.spare", F.explode("slices.keys").alias("key")
+    )
+    hubs = staged(keys.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("holders")).where("holders > 1"), "hubs")
+    commonest_first = Window.partitionBy("node", "band").orderBy(F.desc("holders"), "key")
+    kept = (
+        maybe_in(keys, "key", hubs)
+        .join(hubs, "key")
+        .repartition("node")
+        .withColumn("place", F.row_number().over(commonest_first))
+        .where("place > spare")
+    )
+    return staged(kept.select("hub", "node").distinct(), "groups")
 
 
 def _links(docs: DataFrame, members: DataFrame, classes: DataFrame, k: int, num: int, den: int) -> DataFrame:
     """``(u, v)``: set ids linked directly or through others; enough links to connect every component."""
     signatures = classes.select(F.col("set_id").alias("node"), "n_shingles", F.col("signature").alias("content"))
-    possible = _compared(members.join(_tile_counts(members), "hub").join(signatures, "node"), num, den, exact=False)
+    possible = _compared(members.join(_tile_counts(members, TILE_SIGNATURES), "hub").join(signatures, "node"), num, den, exact=False)
     rooted = connected_components(possible)
     groups = staged(
         rooted.select(F.col("root").alias("hub"), "node")
@@ -237,7 +267,7 @@ def _links(docs: DataFrame, members: DataFrame, classes: DataFrame, k: int, num:
         "narrow-groups",
     )
     holders = staged(
-        groups.join(_tile_counts(groups), "hub")
+        groups.join(_tile_counts(groups, TILE_SETS), "hub")
         .join(classes.select(F.col("set_id").alias("node"), F.col("first_id").alias("doc_id")), "node"),
         "holders",
     )
@@ -259,13 +289,9 @@ def near_duplicate_components(docs: DataFrame, k: int = 5, num: int = 80, den: i
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketch, drop_sketch = staged_until_dropped(docs.mapInArrow(partial(_sketch, k=k, num=num, den=den), SKETCH), "sketch")
-    classes = staged(
-        sketch.where("set_id is not null").groupBy("set_id").agg(
-            F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")
-        ),
-        "classes",
-    )
-    members = _groups(sketch)
+    distinct = _one_row_per_set(sketch)
+    classes = staged(distinct.select("set_id", F.col("doc_id").alias("first_id"), "n_shingles", "signature"), "classes")
+    members = _groups(distinct)
     sketch = staged(sketch.select("doc_id", "set_id", "n_shingles"), "sets")
     drop_sketch()
     roots = connected_components(_links(docs, members, classes, k, num, den))

@@ -61,11 +61,18 @@ def test_matches_brute_force(spark):
 
 def test_large_groups_are_compared_tile_by_tile(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "TILE_SETS", 4)
+    monkeypatch.setattr(ngram_join, "TILE_SIGNATURES", 8)
     rows = made_up_rows(2, 3, 40)
     assert run(spark, rows, 3, 90, 100) == expected(rows, 3, 90, 100)
 
 
-def test_linked_sets_always_share_a_key():
+def kept_keys(shingles, num, salt):
+    """The keys left when a set spares those that come first in an order drawn by ``salt``."""
+    kept = [sorted(keys, key=lambda key: hash((salt, int(key))))[spare:] for spare, keys in slice_keys(shingles, num, 100)]
+    return {int(key) for band in kept for key in band}
+
+
+def test_linked_sets_share_a_key_that_neither_spares():
     rng = np.random.default_rng(3)
     for num in (80, 90):
         for size in [*range(9, 60), 300, 1000]:
@@ -73,7 +80,7 @@ def test_linked_sets_always_share_a_key():
             cut = size * (100 - num) // 100
             b = a[np.sort(rng.permutation(size)[cut:])]
             assert len(b) * 100 >= num * len(a)
-            assert len(a) == len(b) or np.intersect1d(slice_keys(a, num, 100), slice_keys(b, num, 100)).size
+            assert len(a) == len(b) or all(kept_keys(a, num, salt) & kept_keys(b, num, salt) for salt in range(5))
 
 
 def test_empty_table_and_missing_ids(spark):
