@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.time import batch_calendar_path as calendar_path
 from signalyard.operators import archive as arc
-from signalyard.session import load_table
+from signalyard.session import fresh_dir, load_table
+from signalyard.sinks.files import write_rejects
 
 LINES = "archive_lines"
 PATH_ZONES = ("UTC", "Asia/Shanghai")
@@ -22,9 +23,13 @@ def archive_batch_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return arc.archive_batch_inventory(lines(spark, data_dir))
 
 
-def reingest_text_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive lines back as typed signals with their batch directory's time."""
-    signals, _quarantine = arc.parse_archive(lines(spark, data_dir))
+def reingest_text_archive(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Archive lines back as typed signals with their batch directory's time.
+
+    Lines that don't parse are written to ``quarantine_path`` with the path of their file.
+    """
+    signals, quarantine = arc.parse_archive(lines(spark, data_dir))
+    write_rejects(quarantine, quarantine_path or fresh_dir(spark, "archive-quarantine"))
     return signals
 
 

@@ -10,7 +10,8 @@ from signalyard.functions.text import render_signal_text as signal_text
 from signalyard.operators import encode as enc
 from signalyard.operators import reports as rep
 from signalyard.operators.filter import filter_signal as keep_signal
-from signalyard.session import load_table
+from signalyard.session import fresh_dir, load_table
+from signalyard.sinks.files import write_rejects
 
 SIGNALS = "device_signals"
 OUT_TOPIC = "signals-out"
@@ -43,9 +44,12 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.preview_rows(signals(spark, data_dir))
 
 
-def encode_signals(spark: SparkSession, data_dir: str, topic: str = OUT_TOPIC) -> DataFrame:
-    """Outgoing records of every row that can round-trip."""
-    records, _rejects = enc.encode_signals(signals(spark, data_dir), topic)
+def encode_signals(
+    spark: SparkSession, data_dir: str, topic: str = OUT_TOPIC, rejects_path: str | None = None
+) -> DataFrame:
+    """Outgoing records of every row that can round-trip; the others are written to ``rejects_path``."""
+    records, rejects = enc.encode_signals(signals(spark, data_dir), topic)
+    write_rejects(rejects, rejects_path or fresh_dir(spark, f"encode-{topic}-rejects"))
     return enc.encoded_record_report(records)
 
 

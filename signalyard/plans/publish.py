@@ -10,15 +10,17 @@ from signalyard.operators.encode import encode_signals
 from signalyard.plans.devices import OUT_TOPIC, signals
 from signalyard.session import fresh_dir
 from signalyard.sinks import topics as pub
+from signalyard.sinks.files import write_rejects
 from signalyard.sources.topics import read_landing
 
 
-def _published(spark: SparkSession, data_dir: str, topic: str = OUT_TOPIC) -> tuple[DataFrame, DataFrame]:
-    """Publish every encodable device_signals row; returns (stored records, rejects)."""
+def _published(spark: SparkSession, data_dir: str, topic: str = OUT_TOPIC) -> DataFrame:
+    """The stored records of every encodable row; the other rows are in ``<topic folder>-rejects``."""
     records, rejects = encode_signals(signals(spark, data_dir), topic)
     path = fresh_dir(spark, f"topic-{topic}")
     pub.publish_to_landing(records, path, pub.DEFAULT_PARTITIONS)
-    return read_landing(spark, path, topics=[topic]), rejects
+    write_rejects(rejects, f"{path}-rejects")
+    return read_landing(spark, path, topics=[topic])
 
 
 def _as_text(stored: DataFrame, with_offset: bool) -> DataFrame:
@@ -33,17 +35,17 @@ def _as_text(stored: DataFrame, with_offset: bool) -> DataFrame:
 
 def sink_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoded signals published to a 12-partition topic, read back."""
-    stored, _rejects = _published(spark, data_dir)
+    stored = _published(spark, data_dir)
     return _as_text(stored, with_offset=False)
 
 
 def publish_device_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The publishing job: encode, publish, and report each record's place."""
-    stored, _rejects = _published(spark, data_dir)
+    stored = _published(spark, data_dir)
     return _as_text(stored, with_offset=True)
 
 
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic, partition, offset and record time of every published record."""
-    stored, _rejects = _published(spark, data_dir)
+    stored = _published(spark, data_dir)
     return pub.delivery_report(stored)

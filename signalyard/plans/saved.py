@@ -27,8 +27,9 @@ def count_rows_per_partition_dir(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _saved_device_signals(spark: SparkSession, data_dir: str, fmt: str) -> str:
+    """The folder of the saved signals; those it can't hold are in ``<folder>-rejects``."""
     path = fresh_dir(spark, f"saved-{fmt}")
-    sink.write_partitioned(signals(spark, data_dir), path, fmt)
+    sink.write_rejects(sink.write_partitioned(signals(spark, data_dir), path, fmt), f"{path}-rejects")
     return path
 
 

@@ -48,6 +48,12 @@ def write_partitioned(
     return rejects
 
 
+def write_rejects(rejects: DataFrame, path: str) -> None:
+    """Append the rows that an output could not take to a Parquet dataset; none write nothing."""
+    if not rejects.isEmpty():
+        rejects.write.mode("append").parquet(path)
+
+
 def append_table(signals: DataFrame, table: str, path: str | None = None) -> None:
     """Append to an unpartitioned catalog table, created on first write.
 
