@@ -10,6 +10,7 @@ them; removing them is left to the owner's retention.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from signalyard.schema import PARTITION_COLUMNS
 
@@ -23,26 +24,19 @@ def compact_table(spark: SparkSession, table: str, new_location: str, fmt: str =
     ``table`` must be one made by :func:`create_partitioned_table` (partitions
     found under its location).
 
-    Rows are rebalanced by the partition columns with adaptive execution
-    sized to the target file size: small directories are merged into one
-    task (one file each) and a directory larger than the target is split
-    across several tasks, so no task has to write a hot directory alone.
+    The bytes of each directory decide its number of files. Its rows are dealt to that many
+    tasks by a hash of their values, so a hot directory isn't written by one task alone, and a
+    task that is run again gets the same rows.
     """
     df = spark.table(table)
-    conf = spark.conf
-    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    before = conf.get(key, None)
-    conf.set(key, str(TARGET_FILE_BYTES))
-    try:
-        (
-            df.hint("rebalance", *partition_by)
-            .write.mode("errorifexists").format(fmt).partitionBy(*partition_by).save(new_location)
-        )
-    finally:
-        if before is None:
-            conf.unset(key)
-        else:
-            conf.set(key, before)
+    files = df.select(*partition_by, "_metadata.file_path", "_metadata.file_size").distinct()
+    shares = files.groupBy(*[F.col(c).alias(f"_dir_{c}") for c in partition_by]).agg(
+        F.ceil(F.sum("file_size") / TARGET_FILE_BYTES).alias("_files")
+    )
+    same_dir = [df[c].eqNullSafe(shares[f"_dir_{c}"]) for c in partition_by]
+    share = F.pmod(F.xxhash64(*[df[c] for c in df.columns]), F.col("_files"))
+    dealt = df.join(shares, same_dir).withColumn("_share", share).repartition(*partition_by, "_share").select(df.columns)
+    dealt.write.mode("errorifexists").format(fmt).partitionBy(*partition_by).save(new_location)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_location}'")
     spark.catalog.refreshTable(table)
 
