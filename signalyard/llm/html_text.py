@@ -5,8 +5,8 @@ whose contents and child elements vary over the host's pages is important; one t
 everywhere is boilerplate. Importance is entropy, relative to the most that so many pages can
 have. On each page, branches of low importance are removed.
 
-Two things need no statistics: elements that declare themselves as menus, adverts, forms and the
-like go even if they vary, and what stands in an article or main element stays even if many pages
+Two things need no statistics: elements that declare themselves as menus, adverts and the like go
+even if they vary (but not an article that they hold, if it is the page's only one), and what stands in an article or main element stays even if many pages
 share it. Branches are only scored outside both.
 """
 
@@ -55,37 +55,61 @@ ENDED_BY = {
 CONTAINERS = {"ul", "ol", "dl", "menu", "table", "article", "main", "section", "div", "body", "td", "th"}
 CONTENT = {"article", "main"}
 BOILERPLATE = {
-    "aside", "button", "dialog", "fieldset", "footer", "form", "head", "input", "menu", "nav", "noscript", "search", "select",
+    "aside", "button", "dialog", "footer", "head", "input", "menu", "nav", "noscript", "search", "select",
     "svg", "template", "canvas", "audio", "video", "object", "label", "option", "datalist",
 }
+#: Elements that may stand around a whole page; within content, text right inside them is a caption.
+FORMS = {"fieldset", "form"}
 BOILERPLATE_ROLES = {
-    "alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "form", "menu", "menubar", "navigation", "search",
+    "alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "menu", "menubar", "navigation", "search",
 }
-#: Words of class and id attributes that mark an element as boilerplate.
+#: Class and id names that mark an element as boilerplate, alone or joined with each other and with QUALIFIERS.
 BOILERPLATE_NAMES = {
-    "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
-    "cookie", "cookies", "disqus", "footer", "gdpr", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation",
-    "newsletter", "notice", "pagination", "popup", "promo", "related", "replies", "share", "sharing", "sidebar", "signup",
-    "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "consent", "cookie", "cookies",
+    "footer", "gdpr", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "pagination", "popup",
+    "promo", "related", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar",
 }
+COMMENT_NAMES = {"comment", "comments", "disqus", "replies"}
+#: Words that leave the meaning of a name as it is. Alone they say nothing.
+QUALIFIERS = {
+    "area", "articles", "bar", "block", "bottom", "box", "buttons", "container", "form", "global", "icons", "inner", "item", "items",
+    "left", "links", "list", "main", "mobile", "notice", "post", "posts", "primary", "right", "secondary", "section", "site", "slot",
+    "stories", "thread", "top", "unit", "widget", "wrapper",
+}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+
+#: How firmly an element is left out: articles inside may still count, or nothing does.
+DROPPED, GONE = 1, 2
+
 
+def _named(value: str, names: set[str]) -> bool:
+    """Whether a whole name of a class or id attribute is made of ``names``, and not just a part of it."""
+    told = (set(_WORDS.findall(name)) for name in value.split())
+    return any(words & names and words <= names | QUALIFIERS for words in told)
 
-def _declared(name: str, attributes: list[tuple[str, str]], in_content: bool) -> bool:
-    """Whether an element declares itself as something other than the page's text."""
-    if name in BOILERPLATE or name == "header" and not in_content:
-        return True
+
+def _declared(name: str, attributes: list[tuple[str, str]], in_content: bool) -> int:
+    """DROPPED or GONE if an element declares itself as something other than the page's text, else 0."""
+    if name == "template":
+        return GONE
+    found = DROPPED if name in BOILERPLATE or name == "header" and not in_content else 0
     for attribute, value in attributes:
-        if attribute == "hidden" or attribute == "aria-hidden" and value == "true":
-            return True
-        if attribute == "role" and value in BOILERPLATE_ROLES:
-            return True
-        if attribute in ("class", "id"):
-            if name in CONTENT and {"comment", "reply"} & set(value.split()):
-                return True
-            words = set(_WORDS.findall(value))
-            if name not in ("html", "body", *CONTENT) and (words & BOILERPLATE_NAMES or "header" in words and not in_content):
-                return True
-    return False
+        if attribute == "hidden":
+            return GONE
+        if attribute == "aria-hidden" and value == "true" or attribute == "role" and value in BOILERPLATE_ROLES:
+            found = DROPPED
+        if attribute not in ("class", "id") or name in ("html", "body"):
+            continue
+        if name in CONTENT:
+            if {"comment", "reply"} & set(value.split()):
+                return GONE
+        elif attribute == "id" and (name in HEADINGS or name == "section" and in_content):
+            continue  # a link target, named after the words of a heading
+        elif _named(value, COMMENT_NAMES):
+            return GONE
+        elif _named(value, BOILERPLATE_NAMES if in_content else BOILERPLATE_NAMES | {"header"}):
+            found = DROPPED
+    return found
 
 
 @dataclass
@@ -93,22 +117,31 @@ class _Element:
     name: str
     branch: str
     in_content: bool
-    dropped: bool
+    dropped: int = 0
+    caption: bool = False
+    #: Within an article or main element that stands in a dropped one.
+    held: bool = False
+
+    @property
+    def silent(self) -> bool:
+        return bool(self.dropped) or self.caption
 
 
 class _Page:
     """Elements open at one point of a page, and the text gathered since the last block ended."""
 
     def __init__(self) -> None:
-        self.open = [_Element("", "", False, False)]
+        self.open = [_Element("", "", False)]
         self.parts: list[str] = []
         self.found: list[tuple[str, bool, str]] = []
+        self.held: list[bool] = []
 
     def end_block(self) -> None:
         said = _SPACE.sub(" ", unescape("".join(self.parts))).strip()
         self.parts.clear()
         if said:
             self.found.append((self.open[-1].branch, self.open[-1].in_content, said))
+            self.held.append(self.open[-1].held)
 
     def start(self, name: str, attributes: str) -> None:
         if name in BLOCK:
@@ -128,8 +161,12 @@ class _Page:
         branch = above.branch
         if name in BLOCK:
             branch += "/" + ".".join([name, *(v for k, v in pairs if k in ("class", "id"))])
-        dropped = above.dropped or _declared(name, pairs, above.in_content)
-        self.open.append(_Element(name, branch, above.in_content or name in CONTENT, dropped))
+        declared = _declared(name, pairs, above.in_content)
+        dropped, held = max(above.dropped, declared), above.held
+        if name in CONTENT and dropped == DROPPED and not declared:
+            dropped, held = 0, True
+        caption = above.in_content if name in FORMS else above.caption and name not in BLOCK
+        self.open.append(_Element(name, branch, above.in_content or name in CONTENT, dropped, caption, held))
 
     def end(self, name: str) -> None:
         at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i].name == name), 0)
@@ -140,12 +177,20 @@ class _Page:
         if at:
             del self.open[at:]
 
+    def told(self) -> list[tuple[str, bool, str]]:
+        """The blocks found. Articles in dropped elements count if there are no others and the rest says less."""
+        rest = [b for b, held in zip(self.found, self.held, strict=True) if not held]
+        size = sum(len(text) for _, _, text in rest)
+        if any(b[1] for b in rest) or sum(len(text) for _, _, text in self.found) <= 2 * size:
+            return rest
+        return self.found
+
 
 def blocks(html: str) -> list[tuple[str, bool, str]]:
     """``(branch, in content, text)`` of each non-empty block that no element declares as boilerplate."""
     page, at = _Page(), 0
     while tag := _TAG.search(html, at):
-        if not page.open[-1].dropped:
+        if not page.open[-1].silent:
             page.parts.append(html[at : tag.start()])
         at = tag.end()
         name = (tag["name"] or "").lower()
@@ -158,10 +203,10 @@ def blocks(html: str) -> list[tuple[str, bool, str]]:
             if name == "br":
                 page.parts.append(" ")
             page.start(name, tag["attributes"])
-    if not page.open[-1].dropped:
+    if not page.open[-1].silent:
         page.parts.append(html[at:])
     page.end_block()
-    return page.found
+    return page.told()
 
 
 def main_blocks(html: str) -> list[tuple[str, bool, str]]:

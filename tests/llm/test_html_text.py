@@ -10,6 +10,11 @@ CASES = [  # invented pages
     ("<article>x<article class=comment>no</article><span class=share>no</span> y</article>", ["x", "y"]),
     ("a < b &lt;p&gt; &#233;&nbsp;z", ["a < b <p> é z"]),
     ("<p>open <a href='x", ["open <a href='x"]), ("", []), ("<style>p{}", []), ("<div class=cookie-notice><p>ok?</div><p>t</p></div></p>", ["t"]),
+    ("<div class='layout has-sidebar'><article>a</article></div>", ["a"]), ("<div class=sidebar>b<article>long</article></div><p>c", ["long"]),
+    ("<form><div><p>whole page</p><label>l</label></div></form>", ["whole page"]), ("<main><form>f<p>a</p></form></main>", ["a"]),
+    ("<article><section id=social-effects>a</section><h2 id='related-work'>b</h2><h2 id=related>c</h2></article>", ["a", "b", "c"]),
+    ("<div><p>the story</p></div><aside><article>card</article></aside><div id=comments><article>a long answer</article></div>", ["the story"]),
+    ("<article>a</article><div class=related-posts><article>another story</article></div>", ["a"]),
 ]
 
 
