@@ -7,13 +7,13 @@ have. On each page, branches of low importance are removed.
 
 Two things need no statistics: elements that declare themselves as menus, adverts and the like go
 even if they vary (but not an article that they hold, if it is the page's only one), and what stands in an article or main element stays even if many pages
-share it. Branches are only scored outside both.
+share it. The branches outside are scored on every page, with or without such an element.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
 from html import unescape
@@ -27,6 +27,8 @@ from signalyard.session import load_table
 
 #: Least importance, from 0 to 1, of a branch that stays, and the distinct pages needed to tell.
 LEAST_IMPORTANCE, LEAST_PAGES = 0.3, 5
+#: Least characters outside article and main elements that say something of their own.
+LEAST_OUTSIDE = 20
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*"|'[^']*')*+[^>]*)>|<[!?/][^>]*(?:>|\Z)""",
@@ -35,6 +37,7 @@ _TAG = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 _HOST = r"^\w[\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
 _WORDS = re.compile(r"[a-z]+")
+_HEADING = re.compile(r"/h[1-6](?![^./])")
 _SPACE = re.compile(r"\s+")
 
 #: Elements whose content is never text of the page; they end at their own end tag only.
@@ -209,10 +212,16 @@ def blocks(html: str) -> list[tuple[str, bool, str]]:
     return page.told()
 
 
-def main_blocks(html: str) -> list[tuple[str, bool, str]]:
-    """The blocks of article and main elements if there are any, else all."""
-    found = blocks(html)
-    return [b for b in found if b[1]] or found
+def main_blocks(html: str, removed: Collection[str] = ()) -> list[tuple[str, bool, str]]:
+    """The blocks of article and main elements, and those outside whose branch isn't ``removed``.
+
+    If all that is left outside is a few words without a heading, it goes too.
+    """
+    found = [b for b in blocks(html) if b[1] or b[0] not in removed]
+    content = [b for b in found if b[1]]
+    outside = [b for b in found if not b[1]]
+    told = sum(len(text) for _, _, text in outside) >= LEAST_OUTSIDE or any(_HEADING.search(branch) for branch, _, _ in outside)
+    return found if told or not content else content
 
 
 def _hash(*parts: str) -> int:
@@ -220,17 +229,18 @@ def _hash(*parts: str) -> int:
 
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each undeclared branch of each page, hashes of its contents, of the blocks next to it, and of the page."""
+    """For each undeclared branch outside article and main elements, hashes of its contents, of the blocks next to it, and of the page."""
     names = ["host", "branch", "content", "presentation", "page"]
     for batch in batches:
         rows = []
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-            found = main_blocks(html or "")
-            if not found or found[0][1]:
-                continue
+            found = blocks(html or "")
             texts: dict[str, list[str]] = {}
-            for branch, _, text in found:
-                texts.setdefault(branch, []).append(text)
+            for branch, in_content, text in found:
+                if not in_content:
+                    texts.setdefault(branch, []).append(text)
+            if not texts:
+                continue
             above = lambda branch: branch.rpartition("/")[0]
             shapes = {above(b): _hash(*(x for x, _, _ in found if above(x) == above(b))) for b in texts}
             page = _hash(*(text for _, _, text in found))
@@ -261,7 +271,7 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
         for html, removed in zip(batch.column("html").to_pylist(), batch.column("removed").to_pylist(), strict=True):
-            texts.append("\n\n".join(text for branch, _, text in main_blocks(html or "") if branch not in (removed or ())))
+            texts.append("\n\n".join(text for _, _, text in main_blocks(html or "", removed or ())))
         yield pa.RecordBatch.from_arrays([batch.column("page"), pa.array(texts, pa.string())], ["page", "text"])
 
 

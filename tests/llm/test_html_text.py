@@ -42,3 +42,12 @@ def test_article_text_stays_though_pages_share_it(spark):
     rows = [(i, "http://a.example/", f"<article><p>shared</p></article><p>own {i}</p>") for i in range(20)]
     df = spark.createDataFrame(rows, "page_id long, url string, html string")
     assert {r.text for r in page_texts(df).collect()} == {"shared"}
+
+
+def test_a_story_outside_the_articles_of_a_page_stays(spark):
+    page = lambda i: f"<div class=tagline>News for all of the town, every day</div><div class=story><h1>Day {i}</h1><p>Report number {i} of the town</p></div>"
+    rows = [(i, "http://a.example/", page(i) + f"<article>Card {i}</article>") for i in range(20)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page.page_id: r.text for r in page_texts(df).collect()} == {
+        i: f"Day {i}\n\nReport number {i} of the town\n\nCard {i}" for i in range(20)
+    }
