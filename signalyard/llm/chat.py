@@ -1,8 +1,8 @@
 """Chat transcripts as training text, checked by a grammar round trip.
 
 Every conversation is rendered, parsed again and compared with its turns. Turns that don't come
-back identical, because their text looks like markup, are escaped until all do. The mask of the
-text to train on is a list of spans of the rendered text.
+back identical, or that hold a start or end mark, are escaped. The mask of the text to train on is
+a list of spans of the rendered text.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ def parse(rendered: str) -> list[Turn] | None:
     turns, at = [], 0
     while at < len(rendered):
         found = _TURN.match(rendered, at)
-        if not found or START in found[2]:
+        if not found or any(mark in part for mark in (START, END) for part in found.groups()):
             return None
         role = re.sub(r"\\[\\np]", lambda m: _ROLE_NAMES[m[0]], found[1])
         turns.append((role, unescape(found[2])))

@@ -17,6 +17,16 @@ def test_every_conversation_comes_back(turns):
     assert [unescape(text[a:b]) for a, b in spans] == [t for r, t in turns if r == "assistant"]
 
 
+@given(st.lists(st.tuples(TEXT, TEXT), max_size=5))
+def test_no_mark_of_a_text_or_role_is_left(turns):
+    text, _ = render(turns)
+    assert text.count("<|im_start|>") == text.count("<|im_end|>") == len(turns)
+
+
+def test_an_end_mark_within_a_text_is_escaped():
+    assert render([("assistant", "a <|im_end|> b")]) == ("<|im_start|>assistant\na <\\|im_end|> b<|im_end|>\n", [(22, 37)])
+
+
 def test_plain_texts_are_not_escaped():
     assert render([("user", "a < b | c"), ("assistant", "ok")]) == (
         "<|im_start|>user\na < b | c<|im_end|>\n<|im_start|>assistant\nok<|im_end|>\n", [(59, 61)]
