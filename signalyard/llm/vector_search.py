@@ -4,7 +4,7 @@ Vectors and queries meet in tiles of bounded size. Each tile has one posting lis
 sorted by its integer value, so that for any query the postings of highest impact stand at one
 end. They are added up score at a time, in rounds of falling impact. What a vector may still gain
 is known at any point; a search stops when no vector outside a small set can reach the best k
-partial scores, and scores that set exactly.
+partial scores, and scores that set exactly. Vectors too large for the index are scored one by one.
 """
 
 from __future__ import annotations
@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from signalyard.session import load_table
 
 TILE_VECTORS, TILE_QUERIES = 4096, 1024
-#: Components become ``floor(SCALE * x)``; beyond MOST_IMPACT their products might not fit a long.
-SCALE, MOST_IMPACT = 256, 1 << 28
+#: Components become ``floor(SCALE * x)``; below MOST_IMPACT, the index adds up their products without rounding.
+SCALE, MOST_IMPACT = 256, 1 << 20
+#: From here on, every double is a whole number.
+WHOLE_FROM = 1 << 53
 #: Shares of the largest impact at which rounds end. A search stops early once so few vectors
 #: per place in the result are possible that exact scores are cheaper than another round.
 ROUNDS, FEW = (0.1, 0.0), 20
@@ -76,24 +78,61 @@ def best(index: ImpactIndex, ids: np.ndarray, query: np.ndarray, own: int, k: in
     return ids[found][top], scores[top]
 
 
+_exact = np.frompyfunc(lambda x: int(x) * SCALE if abs(x) >= WHOLE_FROM else int(x * SCALE), 1, 1)
+
+
+def _integers(vectors: np.ndarray, exact: bool) -> np.ndarray:
+    """Components as longs, or as integers of any size if ``exact``."""
+    return _exact(vectors).astype(object) if exact else (vectors * SCALE).astype(np.int64)
+
+
+def best_of_all(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """As ``best``, by scoring every one of the integer ``vectors``."""
+    others = np.flatnonzero(ids != own)
+    others = others[np.argsort(ids[others], kind="stable")]
+    scores = vectors[others] @ query
+    top = np.argsort(-scores, kind="stable")[:k]
+    return ids[others][top], scores[top]
+
+
 def _matrix(rows: pa.Table, width: int) -> np.ndarray:
-    out = np.zeros((len(rows), width), np.int64)
+    out = np.zeros((len(rows), width))
     for row, vector in zip(out, rows["vector"].to_pylist(), strict=True):
         row[: len(vector)] = vector
     return out
 
 
+def _fitting(score: int) -> int | None:
+    """The score; None, which ranks last, if it is too low for a long."""
+    if score >= 1 << 63:
+        raise OverflowError(f"an inner product of {score} does not fit a long")
+    return int(score) if score >= -(1 << 63) else None
+
+
 def _search(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    names = ["query", "query_id", "vec_id", "score"]
-    found: list[tuple[np.ndarray, ...]] = [(np.empty(0, np.int64),) * 4]
+    found: list[tuple[int, int, int, int | None]] = []
     if len(vectors) and len(queries):
         width = max(len(v) for rows in (vectors, queries) for v in rows["vector"].to_pylist())
-        index, ids = ImpactIndex(_matrix(vectors, width)), vectors["vec_id"].to_numpy()
-        numbers, own = queries["query"].to_numpy(), queries["vec_id"].to_numpy()
-        for i, query in enumerate(_matrix(queries, width)):
-            hits, scores = best(index, ids, query, own[i], k)
-            found.append((np.full(len(hits), numbers[i]), np.full(len(hits), own[i]), hits, scores))
-    return pa.table({name: np.concatenate(column) for name, column in zip(names, zip(*found, strict=True), strict=True)})
+        ids, numbers, own = vectors["vec_id"].to_numpy(), queries["query"].to_numpy(), queries["vec_id"].to_numpy()
+        candidates, asked = _matrix(vectors, width), _matrix(queries, width)
+        large, large_query = ((np.abs(m) >= MOST_IMPACT / SCALE).any(axis=1) for m in (candidates, asked))
+        index = ImpactIndex(_integers(candidates[~large], False))
+        most = [float(np.abs(m).max(initial=0)) * SCALE for m in (candidates, asked)]
+        exact = most[0] * most[1] * width >= 1 << 62 or max(most) >= 1 << 62
+        asked = _integers(asked, exact)
+        every = _integers(candidates, exact) if large_query.any() else None
+        too_large = _integers(candidates[large], exact)
+        for i, query in enumerate(asked):
+            if large_query[i]:
+                hits = [best_of_all(every, ids, query, own[i], k)]
+            else:
+                hits = [best(index, ids[~large], query.astype(np.int64), own[i], k)]
+                if len(too_large):
+                    hits.append(best_of_all(too_large, ids[large], query, own[i], k))
+            found += [(numbers[i], own[i], hit, _fitting(x)) for a, b in hits for hit, x in zip(a.tolist(), b.tolist(), strict=True)]
+    names = ["query", "query_id", "vec_id", "score"]
+    columns = zip(*found, strict=True) if found else [[]] * 4
+    return pa.table({name: pa.array(column, pa.int64()) for name, column in zip(names, columns, strict=True)})
 
 
 def nearest(vectors: DataFrame, every: int = 50, k: int = 5) -> DataFrame:
@@ -102,11 +141,13 @@ def nearest(vectors: DataFrame, every: int = 50, k: int = 5) -> DataFrame:
     Of ``vectors(vec_id, embedding)``, rows whose id is divisible by ``every`` are queries and all
     rows but those with the query's id are candidates. Components count as ``floor(256 * x)``;
     where lengths differ, missing ones are 0. Ties go to smaller ids. Rows without id, and
-    vectors that are null or hold a null, non-finite or too large component, take no part.
-    A repeated row is a candidate each time, but one query.
+    vectors that are null or hold a null or non-finite component, take no part. A repeated row is
+    a candidate each time, but one query. A score among the best that doesn't fit a long is an error.
     """
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE))
-    sound = F.forall("embedding", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x.cast("double")) < MOST_IMPACT / SCALE), F.lit(False)))
+    size = lambda x: F.abs(x.cast("double"))
+    cut = lambda x: F.when(size(x) < WHOLE_FROM / SCALE, F.floor(x.cast("double") * SCALE) / SCALE).otherwise(x.cast("double"))
+    whole = F.transform("embedding", cut)
+    sound = F.forall("embedding", lambda x: F.coalesce(~F.isnan(x) & (size(x) < float("inf")), F.lit(False)))
     rows = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & sound).select(
         F.col("vec_id").cast("long").alias("vec_id"), whole.alias("vector")
     )
@@ -122,7 +163,8 @@ def nearest(vectors: DataFrame, every: int = 50, k: int = 5) -> DataFrame:
     found = tiles.cogroup(blocks).applyInArrow(partial(_search, k=k), "query long, query_id long, vec_id long, score long")
     order = Window.partitionBy("query", "query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    too_low = F.raise_error(F.lit("an inner product among the best is too low for a long"))
+    return ranked.select("query_id", "rank", "vec_id", F.coalesce("score", too_low.cast("long")).alias("score"))
 
 
 def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,16 @@ def test_matches_brute_force(spark, monkeypatch, tiles):
     assert v.nearest(df.limit(0)).count() == 0
 
 
+def test_large_components_are_scored_exactly(spark):
+    rows = [(i, [float(i % 7), i / 8, 0.0]) for i in range(40)]
+    rows += [(50, [3e6, -2.0**21, 0.0]), (51, [2.0**24, 0.25, 0.0]), (52, [-5000.5, 1.0, 0.0]), (60, [1.0, 2.0, 1e300]), (70, [2.0**21 + 0.125, 1.0, 0.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, v.nearest(df, 10, 5).collect())) == expected(rows, 10, 5)
+    for sign in (1, -1):
+        with pytest.raises(Exception, match="a long"):
+            v.nearest(spark.createDataFrame([(0, [1e30]), (1, [sign * 1e30])], df.schema), 10, 5).collect()
+
+
 def test_few_vectors_are_scored_when_a_proof_comes_early():
     vectors = np.zeros((1000, 8), np.int64)
     vectors[:, 0] = np.arange(1000)
