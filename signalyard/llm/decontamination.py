@@ -121,11 +121,21 @@ def find_windows(ids: np.ndarray, bounds: np.ndarray, test: TestWindows) -> tupl
     return origin[suffixes[low[window] + within]], window
 
 
-def _mark(batches: Iterator[pa.RecordBatch], test: TestWindows, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+MARKED = T.StructType(
+    [
+        T.StructField("n_words", T.LongType()),
+        T.StructField("hits", T.BinaryType()),
+        T.StructField("items", T.ArrayType(T.StringType())),
+    ]
+)
+
+
+def _mark(columns: Iterator[tuple[pa.Array, pa.Array]], test: TestWindows) -> Iterator[pa.Array]:
+    """Adds the matches of a block of the benchmark to those found before."""
     hasher = WordHasher(NOT_IN_WORDS)
-    for batch in batches:
+    for texts, before in columns:
         ids, sizes = [np.empty(0, np.int64)], [np.zeros(1, np.int64)]
-        for _, block in text_blocks(batch.column("text")):
+        for _, block in text_blocks(texts):
             words, bounds = hasher.words(block)
             ids.append(test.word_ids(words))
             sizes.append(np.diff(bounds))
@@ -135,19 +145,15 @@ def _mark(batches: Iterator[pa.RecordBatch], test: TestWindows, schema: pa.Schem
         np.add.at(steps, places, 1)
         np.subtract.at(steps, places + test.sizes[windows], 1)
         hit = np.cumsum(steps[:-1]) > 0
-        items, marks = batch.column("items").to_pylist(), batch.column("hits").to_pylist()
+        marks, items = (before.field(name).to_pylist() for name in ("hits", "items"))
         docs = np.searchsorted(bounds, places, side="right") - 1
         for doc, window in np.unique(np.stack([docs, windows], 1), axis=0).tolist():
             items[doc] = test.items[window].union(items[doc] or ())
         for doc in np.unique(docs).tolist():
             bits = np.packbits(hit[bounds[doc] : bounds[doc + 1]])
             marks[doc] = (bits | np.frombuffer(marks[doc], np.uint8) if marks[doc] else bits).tobytes()
-        made = {
-            "n_words": pa.array(np.diff(bounds), pa.int64()),
-            "hits": pa.array(marks, pa.binary()),
-            "items": pa.array([None if i is None else sorted(i) for i in items], pa.list_(pa.string())),
-        }
-        yield pa.RecordBatch.from_arrays([made.get(n, batch[n] if n in batch.schema.names else None) for n in schema], list(schema))
+        found = pa.array([None if i is None else sorted(i) for i in items], pa.list_(pa.string()))
+        yield pa.StructArray.from_arrays([pa.array(np.diff(bounds), pa.int64()), pa.array(marks, pa.binary()), found], MARKED.names)
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13, keep: Sequence[str] | None = None) -> DataFrame:
@@ -165,19 +171,21 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13, k
     benchmark = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
     chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = chars // BLOCK_CHARS + 1
-    marked = docs.select(
-        F.struct(*[docs[f"`{c}`"] for c in keep or docs.columns]).alias("doc"),
-        F.col("text").cast("string").alias("text"),
+    nothing = F.struct(
         F.lit(0).cast("long").alias("n_words"),
         F.lit(None).cast("binary").alias("hits"),
         F.lit(None).cast("array<string>").alias("items"),
     )
+    marked = docs.select(
+        F.struct(*[docs[f"`{c}`"] for c in keep or docs.columns]).alias("doc"),
+        F.col("text").cast("string").alias("text"),
+        nothing.alias("marked"),
+    )
     for block in range(blocks):
         items = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        fields = [f for f in marked.schema.fields if f.name != "text" or block < blocks - 1]
-        names = [f.name for f in fields]
-        marked = marked.mapInArrow(partial(_mark, test=TestWindows(items, window), schema=names), T.StructType(fields))
-    return marked
+        mark = F.arrow_udf(partial(_mark, test=TestWindows(items, window)), MARKED, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
+        marked = marked.select("doc", "text", mark("text", "marked").alias("marked"))
+    return marked.select("doc", "marked.*")
 
 
 def contamination(matches: DataFrame, share: int = 20) -> DataFrame:

@@ -43,7 +43,8 @@ def dropped_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Da
     lines are left out, so its size follows what is dropped and not the text.
     """
     keyed = (
-        docs.select(*_identity(), F.posexplode(_lines(F.col("text"))).alias("pos", "line"))
+        docs.select(*_identity(), _lines(F.col("text")).alias("lines"))  # the text is hashed once, not for every line
+        .select("id", "text_id", F.posexplode("lines").alias("pos", "line"))
         .select("id", "text_id", "pos", _line_key(F.col("line")).alias("key"))
         .where(F.char_length("key") >= min_chars)
         .select(F.xxhash64("key").alias("line"), "id", "text_id", "pos")

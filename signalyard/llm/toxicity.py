@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 
 from signalyard.llm.decontamination import NOT_IN_WORDS
 from signalyard.llm.staging import staged
-from signalyard.llm.words import HashTable, LocatedWords, WordHasher, mix, text_blocks
+from signalyard.llm.words import HashTable, LocatedWords, WordHasher, mix, text_pieces
 from signalyard.session import load_table
 
 #: A word's features: its first bytes, and the whole word.
 PREFIXES = (4, 5, 6, 7, 8, 9, None)
 SENTENCE_ENDS = np.isin(np.arange(256), list(b".!?\n"))
-#: Labelled rows that a model is fitted on at most, and features that it may weigh.
-MOST_LABELLED, MOST_FEATURES = 20_000, 20_000
+#: Labelled rows that a model is fitted on at most. Their number bounds the features too.
+MOST_LABELLED = 20_000
 #: Uses in clean documents that every feature is charged with from the start.
 PRIOR_USES = 0.1
 TOXIC_FROM = 0.7
@@ -59,21 +59,30 @@ def _uses(batches: Iterator[pa.RecordBatch], chosen: np.ndarray | None = None) -
     """Distinct features of each labelled text with the number of uses, or of the ``chosen`` ones."""
     hasher = WordHasher(NOT_IN_WORDS)
     table = None if chosen is None else HashTable(chosen)
+
+    def rows(doc: int, toxic: int, parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        kinds, which = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+        uses = np.bincount(which, np.concatenate([n for _, n in parts]), len(kinds)).astype(np.int64)
+        columns = [np.full(len(kinds), doc), np.full(len(kinds), toxic), kinds.view(np.int64), uses]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc", "toxic", "feature", "uses"])
+
     for batch in batches:
         ids, labels = batch.column("doc").to_numpy(), batch.column("toxic").to_numpy()
-        for start, block in text_blocks(batch.column("text")):
+        held, last = [], 0
+        for start, block in text_pieces(batch.column("text")):
             words = hasher.located(block)
             features = _features(words)
             for i, (a, b) in enumerate(zip(words.bounds[:-1], words.bounds[1:], strict=True), start):
                 found = features[:, a:b].ravel()
                 if table is not None:
                     found = table.find(found)[1].astype(np.uint64)
-                kinds, uses = np.unique(found, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(kinds), ids[i])), pa.array(np.full(len(kinds), labels[i])),
-                     pa.array(kinds.view(np.int64)), pa.array(uses, pa.int64())],
-                    ["doc", "toxic", "feature", "uses"],
-                )
+                if held and i != last:
+                    yield rows(ids[last], labels[last], held)
+                    held = []
+                held.append(np.unique(found, return_counts=True))
+                last = i
+        if held:
+            yield rows(ids[last], labels[last], held)
 
 
 def fit_noisy_or(doc: np.ndarray, feature: np.ndarray, uses: np.ndarray, toxic: np.ndarray, n: int, rounds: int = 300) -> np.ndarray:
@@ -108,8 +117,6 @@ def train(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
         .where("toxic > 1 and toxic > clean")
-        .orderBy(F.desc(F.col("toxic") - F.col("clean")), "feature")
-        .limit(MOST_FEATURES)
     )
     features = np.sort(told.select("feature").toArrow()["feature"].to_numpy().view(np.uint64))
     if not len(features):
@@ -123,16 +130,19 @@ def train(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED
     return ToxicityModel(features[used], weights[used])
 
 
-def _score(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
+SCORED = "struct<score: double, sentences: array<struct<sentence: string, score: double>>>"
+
+
+def _score(columns: Iterator[pa.Array], model: ToxicityModel) -> Iterator[pa.Array]:
     hasher = WordHasher(NOT_IN_WORDS)
-    for batch in batches:
-        scores = np.zeros(len(batch))
-        found: list[list[dict] | None] = [None] * len(batch)
-        for start, block in text_blocks(batch.column("text")):
+    for texts in columns:
+        totals = np.zeros(len(texts))
+        found: list[list[dict]] = [[] for _ in range(len(texts))]
+        for start, block in text_pieces(texts):
             words = hasher.located(block)
             weights = model.word_weights(words)
             sums = np.concatenate([[0.0], np.cumsum(weights)])
-            scores[start : start + len(block)] = -np.expm1(sums[words.bounds[:-1]] - sums[words.bounds[1:]])
+            totals[start : start + len(block)] += sums[words.bounds[1:]] - sums[words.bounds[:-1]]
             heavy = np.flatnonzero(weights)
             if not len(heavy):
                 continue
@@ -141,30 +151,35 @@ def _score(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[
             for doc, sentence in np.unique(np.stack([docs, ended[heavy]], 1), axis=0).tolist():
                 a, b = words.bounds[doc], words.bounds[doc + 1]
                 first, last = a + np.searchsorted(ended[a:b], [sentence, sentence + 1])
-                score = -float(np.expm1(sums[first] - sums[last]))
-                if score >= 0.5:
-                    text = words.data[words.starts[first] : words.ends[last - 1]].tobytes().decode()
-                    found[start + doc] = [*(found[start + doc] or []), {"sentence": text, "score": score}]
+                text = words.data[words.starts[first] : words.ends[last - 1]].tobytes().decode()
+                found[start + doc].append({"sentence": text, "score": -float(np.expm1(sums[first] - sums[last]))})
+        scores = np.maximum(-np.expm1(-totals), 0.0)
         kind = pa.list_(pa.struct([("sentence", pa.string()), ("score", pa.float64())]))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc"), pa.array(np.maximum(scores, 0.0)), pa.array(found, kind)], ["doc", "score", "sentences"]
-        )
+        named = pa.array([_to_blame(s, score) for s, score in zip(found, scores.tolist(), strict=True)], kind)
+        yield pa.StructArray.from_arrays([pa.array(scores), named], ["score", "sentences"])
+
+
+def _to_blame(sentences: list[dict], score: float) -> list[dict] | None:
+    """The sentences that are toxic by themselves; of a text that is so only as a whole, the worst."""
+    toxic = [s for s in sentences if s["score"] >= 0.5]
+    if not toxic and sentences and score >= TOXIC_FROM:
+        toxic = [max(sentences, key=lambda s: s["score"])]
+    return toxic or None
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, keep: list[str] | None = None) -> DataFrame:
     """``score`` (0 to 1) of every row of ``docs(text, ...)``, from its whole text.
 
     ``doc`` is a struct of the columns ``keep`` (default: all). ``sentences`` has the sentences
-    that are toxic more likely than not, with their own scores, in order (null: none). Null and
-    empty texts score 0. Repeated rows each return a row.
+    that are toxic more likely than not, with their own scores, in order; where only all sentences
+    together reach ``TOXIC_FROM``, the one with the highest score (null: none). Null and empty
+    texts score 0. Repeated rows each return a row. Only texts are sent to Python.
     """
+    score = F.arrow_udf(partial(_score, model=model), SCORED, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
     rows = docs.select(
-        F.struct(*[docs[f"`{c}`"] for c in keep or docs.columns]).alias("doc"), F.col("text").cast("string").alias("text")
-    )
-    kind = rows.schema["doc"].dataType.simpleString()
-    return rows.mapInArrow(
-        partial(_score, model=model), f"doc {kind}, score double, sentences array<struct<sentence: string, score: double>>"
+        F.struct(*[docs[f"`{c}`"] for c in keep or docs.columns]).alias("doc"), score(F.col("text").cast("string")).alias("scored")
     )
+    return rows.select("doc", "scored.score", "scored.sentences")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
