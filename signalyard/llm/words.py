@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
+_NOT_WHITE_SPACE = bytes(set(range(256)) - set(WHITE_SPACE))
 #: Bytes hashed at once. Hashing takes about 40 times this in memory.
 BLOCK_BYTES = 1 << 19
 #: How far back from the end of a piece a long text is searched for white space to cut it at.
@@ -41,6 +42,21 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         start = stop
 
 
+def _cuts(data: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of about ``BLOCK_BYTES`` of a text, cut after white space; a word of over 64 KB may be cut too."""
+    at = 0
+    while at < len(data):
+        stop = min(at + BLOCK_BYTES, len(data))
+        if stop < len(data):
+            spaces = np.flatnonzero(np.isin(data[stop - _LONGEST_WORD : stop], (0x20, 0x0A)))
+            if len(spaces):
+                stop += int(spaces[-1]) + 1 - _LONGEST_WORD
+            while data[stop] & 0xC0 == 0x80:
+                stop -= 1
+        yield at, stop
+        at = stop
+
+
 def text_pieces(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     """As :func:`text_blocks`, but with long texts in several pieces, all with the index of their text.
 
@@ -50,18 +66,28 @@ def text_pieces(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         data, _ = text_bytes(block)
         if len(block) > 1 or len(data) <= 2 * BLOCK_BYTES:
             yield start, block
-            continue
-        at = 0
-        while at < len(data):
-            stop = min(at + BLOCK_BYTES, len(data))
-            if stop < len(data):
-                spaces = np.flatnonzero(np.isin(data[stop - _LONGEST_WORD : stop], (0x20, 0x0A)))
-                if len(spaces):
-                    stop += int(spaces[-1]) + 1 - _LONGEST_WORD
-                while data[stop] & 0xC0 == 0x80:
-                    stop -= 1
-            yield start, pa.array([data[at:stop].tobytes().decode()])
-            at = stop
+        else:
+            for a, b in _cuts(data):
+                yield start, pa.array([data[a:b].tobytes().decode()])
+
+
+def word_lists(text: pa.Scalar) -> Iterator[list[bytes]]:
+    """The words of a text between white space, unchanged, in lists of bounded size."""
+    data = memoryview(text.as_buffer()) if text.is_valid else b""
+    at = 0
+    while at < len(data):
+        piece = bytes(data[at : at + BLOCK_BYTES])
+        at += len(piece)
+        if at < len(data):
+            whole = piece.rstrip(_NOT_WHITE_SPACE)  # the word that the piece cuts
+            if not whole:
+                rest = bytes(data[at:])
+                cut = len(rest) - len(rest.lstrip(_NOT_WHITE_SPACE))
+                whole, at = piece + rest[:cut], at + cut
+            else:
+                at -= len(piece) - len(whole)
+            piece = whole
+        yield piece.split()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
