@@ -23,7 +23,8 @@ def _published(spark: SparkSession, data_dir: str, topic: str = OUT_TOPIC) -> Da
     return read_landing(spark, path, topics=[topic])
 
 
-def _as_text(stored: DataFrame, with_offset: bool) -> DataFrame:
+def records_as_text(stored: DataFrame, with_offset: bool = True) -> DataFrame:
+    """Stored records with key and value as text, and the device time of their header."""
     cols = ["topic", "partition"] + (["offset"] if with_offset else [])
     return stored.select(
         *cols,
@@ -36,13 +37,13 @@ def _as_text(stored: DataFrame, with_offset: bool) -> DataFrame:
 def sink_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoded signals published to a 12-partition topic, read back."""
     stored = _published(spark, data_dir)
-    return _as_text(stored, with_offset=False)
+    return records_as_text(stored, with_offset=False)
 
 
 def publish_device_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The publishing job: encode, publish, and report each record's place."""
     stored = _published(spark, data_dir)
-    return _as_text(stored, with_offset=True)
+    return records_as_text(stored, with_offset=True)
 
 
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,11 +26,16 @@ from signalyard.sources.files import read_saved, read_text_archive
 from signalyard.sources.topics import from_start_offsets, read_landing, stored_start_offsets, stream_from_offsets
 from signalyard.streaming import outputs as out
 from signalyard.streaming.ingest import IngestRun, start_ingest
-from signalyard.streaming.state import DEVICE_STATE_SCHEMA, read_snapshot, start_device_last_seen
+from signalyard.streaming.alerts import alert_table, start_signal_alerts
+from signalyard.streaming.batches import BatchFolders
+from signalyard.streaming.state import device_table, start_device_last_seen
 
 # A pattern, as a stream reads one file only through a pattern; the table may also be a folder.
 RECORDS_TABLE = "signal_records.parque[t]"
 SIGNAL = "SIGNAL3"
+TOPICS = "signals,signals-v2,signals-eu"
+ALERT_THRESHOLD = 3
+POSITIONED = "topic string, partition int, offset bigint, devID string, devType string, signal string, timestamp bigint"
 BOUNDED = out.BOUNDED_TRIGGER
 
 
@@ -87,28 +92,33 @@ def stream_micro_batch(spark: SparkSession, data_dir: str, signal: str = SIGNAL)
 
 
 def _tables(spark: SparkSession, run: IngestRun, names: dict[str, str], columns: list[str]) -> DataFrame:
-    parts = [spark.table(run.tables[root]).select(F.lit(label).alias("table_name"), *columns) for root, label in names.items()]
+    parts = [
+        out.read_table(spark, run.tables[root], POSITIONED).select(F.lit(label).alias("table_name"), *columns)
+        for root, label in names.items()
+    ]
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
 
 
-def _run_ingest(spark: SparkSession, data_dir: str, purpose: str, **kwargs) -> IngestRun:
-    run = start_ingest(record_stream(spark, data_dir), fresh_dir(spark, purpose), trigger=BOUNDED, **kwargs)
+def _run_ingest(spark: SparkSession, data_dir: str, purpose: str, topics: str | None = None, **kwargs) -> IngestRun:
+    run = start_ingest(record_stream(spark, data_dir, topics), fresh_dir(spark, purpose), trigger=BOUNDED, **kwargs)
     run.drain()
     return run
 
 
-def ingest_signals_to_tables(spark: SparkSession, data_dir: str, on_malformed: str = "drop") -> DataFrame:
-    """The table ingest: every decoded signal to one table, SIGNAL3 rows also to a second."""
-    run = _run_ingest(spark, data_dir, "ingest-tables", signal=SIGNAL, kinds=("table",), on_malformed=on_malformed)
+def ingest_signals_to_tables(
+    spark: SparkSession, data_dir: str, on_malformed: str = "drop", topics: str | None = TOPICS
+) -> DataFrame:
+    """The table ingest: every decoded signal of ``topics`` to one table, SIGNAL3 rows also to a second."""
+    run = _run_ingest(spark, data_dir, "ingest-tables", topics, signal=SIGNAL, kinds=("table",), on_malformed=on_malformed)
     return _tables(spark, run, {"all": "all", "filtered": "filtered"}, SIGNAL_COLUMNS)
 
 
 def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One decoded stream to two tables, each output with its own checkpoint."""
-    return ingest_signals_to_tables(spark, data_dir)
+    """One decoded stream of all topics to two tables, each output with its own checkpoint."""
+    return ingest_signals_to_tables(spark, data_dir, topics=None)
 
 
 def ingest_signals_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +128,7 @@ def ingest_signals_with_quarantine(spark: SparkSession, data_dir: str) -> DataFr
     signals = _tables(spark, run, {"all": "all", "filtered": "filtered"}, cols + SIGNAL_COLUMNS).withColumn(
         "reason", F.lit(None).cast("string")
     )
-    bad = spark.table(run.tables["quarantine"]).select(
+    bad = out.read_table(spark, run.tables["quarantine"], "topic string, partition int, offset bigint, reason string").select(
         F.lit("quarantine").alias("table_name"), *cols,
         *[F.lit(None).cast(t).alias(c) for c, t in zip(SIGNAL_COLUMNS, ["string", "string", "string", "bigint"])],
         "reason",
@@ -167,11 +177,11 @@ def ingest_signals_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run_ingest(spark, data_dir, "ingest-all", signal=SIGNAL, kinds=("table", "json", "parquet", "text"), on_malformed="drop")
     parts = []
     for root in ("all", "filtered"):
-        parts.append(spark.table(run.tables[root]).select(F.lit("table").alias("output"), F.lit(root).alias("root"), F.lit(0).alias("rejected")))
+        parts.append(out.read_table(spark, run.tables[root]).select(F.lit("table").alias("output"), F.lit(root).alias("root"), F.lit(0).alias("rejected")))
         for fmt in ("json", "parquet"):
             stored = read_saved(spark, run.paths[f"{fmt}:{root}"], fmt, SAVED_SIGNAL_SCHEMA)
             parts.append(stored.select(F.lit(fmt).alias("output"), F.lit(root).alias("root"), F.lit(0).alias("rejected")))
-            rejected = spark.read.schema(SIGNAL_SCHEMA).parquet(run.paths[f"{fmt}-rejects:{root}"])
+            rejected = BatchFolders(spark, run.paths[f"{fmt}-rejects:{root}"]).read(SIGNAL_SCHEMA)
             parts.append(rejected.select(F.lit(fmt).alias("output"), F.lit(root).alias("root"), F.lit(1).alias("rejected")))
         parts.append(_read_archive(spark, run.paths[f"text:{root}"], root).select(
             F.lit("text").alias("output"), F.lit(root).alias("root"), F.lit(0).alias("rejected")))
@@ -191,8 +201,18 @@ def device_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = decode_signals(record_stream(spark, data_dir), on_malformed="drop", with_position=True, header_time=True)
     q = start_device_last_seen(decoded, f"{folder}/table", f"{folder}/checkpoint", trigger=BOUNDED)
     out.drain([q])
-    snapshot = read_snapshot(spark, f"{folder}/table")
-    return snapshot if snapshot is not None else spark.createDataFrame([], DEVICE_STATE_SCHEMA)
+    return device_table(spark, f"{folder}/table").read()
+
+
+def alert_on_signal_threshold(
+    spark: SparkSession, data_dir: str, signal: str = SIGNAL, threshold: int = ALERT_THRESHOLD
+) -> DataFrame:
+    """Devices that sent ``signal`` at least ``threshold`` times in a UTC day, and when they reached that number."""
+    folder = fresh_dir(spark, "alerts")
+    decoded = decode_signals(record_stream(spark, data_dir), on_malformed="drop", header_time=True)
+    q = start_signal_alerts(decoded, f"{folder}/table", f"{folder}/checkpoint", signal, threshold, trigger=BOUNDED)
+    out.drain([q])
+    return alert_table(spark, f"{folder}/table").read()
 
 
 
@@ -270,3 +290,11 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY devType, devID
            FROM t)
 SELECT devType, devID, n_rows, first_ts, ts AS last_ts, signal AS last_signal FROM ranked WHERE rn = 1
 """
+
+ALERT_ON_SIGNAL_THRESHOLD_SQL = DECODED_CTE + """,
+t AS (SELECT devType, devID, coalesce(header_ms, "timestamp") AS ts FROM decoded WHERE signal = 'SIGNAL3'),
+d AS (SELECT *, ts // 86400000 * 86400000 AS day_start_ms,
+             row_number() OVER (PARTITION BY devType, devID, ts // 86400000 ORDER BY ts) AS rn FROM t WHERE ts >= 0)
+SELECT devType, devID, day_start_ms, count(*) AS n_rows, max(ts) FILTER (WHERE rn = 3) AS reached_ts
+FROM d GROUP BY devType, devID, day_start_ms HAVING count(*) >= 3
+"""

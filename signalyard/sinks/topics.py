@@ -40,6 +40,20 @@ def record_time(event_ms: F.Column) -> F.Column:
     return F.when(event_ms.isNull() | fits, F.timestamp_millis(F.when(fits, event_ms))).otherwise(F.current_timestamp())
 
 
+def stored_records(records: DataFrame, offset: F.Column, n_partitions: int) -> DataFrame:
+    """Encoded records as a landing folder holds them, each on its key's partition."""
+    return records.select(
+        "key",
+        "value",
+        "topic",
+        key_partition(F.col("key"), n_partitions).alias("partition"),
+        offset.alias("offset"),
+        record_time(F.col("event_ts_ms")).alias("timestamp"),
+        F.lit(CREATE_TIME).alias("timestampType"),
+        "headers",
+    ).select(*ENVELOPE_COLUMNS)
+
+
 def publish_to_landing(records: DataFrame, path: str, n_partitions: int = DEFAULT_PARTITIONS) -> None:
     """Append encoded records (topic, key, value, headers, event_ts_ms) to a landing folder.
 
@@ -55,17 +69,8 @@ def publish_to_landing(records: DataFrame, path: str, n_partitions: int = DEFAUL
             raise
         stored = None
     base = -1 if stored is None else stored
-    out = records.select(
-        "key",
-        "value",
-        "topic",
-        key_partition(F.col("key"), n_partitions).alias("partition"),
-        (F.lit(base + 1) + F.monotonically_increasing_id()).alias("offset"),
-        record_time(F.col("event_ts_ms")).alias("timestamp"),
-        F.lit(CREATE_TIME).alias("timestampType"),
-        "headers",
-    )
-    out.select(*ENVELOPE_COLUMNS).write.mode("append").parquet(path)
+    offset = F.lit(base + 1) + F.monotonically_increasing_id()
+    stored_records(records, offset, n_partitions).write.mode("append").parquet(path)
 
 
 # Producer settings the publisher uses unless overridden: leader acknowledgement,

@@ -1,27 +1,29 @@
 """Streaming outputs of decoded signals.
 
 Each output is its own streaming query with its own checkpoint, so one
-failing or restarting output never repeats or rolls back another. Native
-file and table sinks are exactly-once: a batch replayed after a crash is
-recognised by the sink's log and not written twice. Outputs that must skip
-empty batches (the text archive, the guarded file output) go through
-``foreachBatch`` and write each batch to a directory named by the batch, with
-overwrite, so a replay rewrites the same files.
+failing or restarting output never repeats or rolls back another. The native
+file sinks are exactly-once: a batch replayed after a crash is recognised by
+the sink's log and not written twice. Tables and rejects hold a folder per
+batch (:mod:`signalyard.streaming.batches`), which a replay finds and leaves.
+The text archive and the guarded file output write each batch to a directory
+named by the batch, with overwrite, so a replay rewrites the same files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from signalyard.functions.text import render_signal_text
 from signalyard.functions.time import local_wall_time
-from signalyard.schema import PARTITION_COLUMNS, SIGNAL_COLUMNS, conform_signals
+from signalyard.schema import PARTITION_COLUMNS, SIGNAL_COLUMNS, SIGNAL_SCHEMA, conform_signals
 from signalyard.sinks.files import split_storable
 from signalyard.sources.files import saved_format
+from signalyard.streaming.batches import BatchFolders
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 BOUNDED_TRIGGER = {"availableNow": True}
@@ -38,33 +40,32 @@ def stream_writer(df: DataFrame, name: str, checkpoint: str, trigger: dict | Non
 
 
 def to_table(
-    signals: DataFrame, table: str, checkpoint: str, path: str | None = None,
+    signals: DataFrame, table: str, checkpoint: str, path: str,
     trigger: dict | None = None, name: str | None = None, conform: bool = True,
-    skip_empty: bool = False,
 ) -> StreamingQuery:
-    """Append a stream to an unpartitioned Parquet catalog table.
-
-    By default this is Spark's exactly-once table sink: the table exists
-    from the query's start, and a batch emptied by a filter still leaves one
-    empty file. With ``skip_empty`` each batch goes through a guarded
-    ``foreachBatch`` append instead: the table is created by its first
-    non-empty batch and empty batches write nothing, but a crash between an
-    append and the batch's commit repeats that batch's rows (at least once).
+    """Append a stream to an unpartitioned Parquet catalog table, each batch exactly once.
+
+    The table is created by the first batch with rows; empty batches write
+    nothing. Its data stands in ``path``, one folder per batch.
     """
     rows = conform_signals(signals) if conform else signals
-    w = stream_writer(rows, name or f"table-{table}", checkpoint, trigger)
-    if skip_empty:
-        def append(batch: DataFrame, batch_id: int) -> None:
-            writer = batch.write.mode("append").format("parquet")
-            if path and not batch.sparkSession.catalog.tableExists(table):
-                writer = writer.option("path", path)
-            writer.saveAsTable(table)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        BatchFolders(batch.sparkSession, path).add(batch_id, batch)
+        batch.sparkSession.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'"
+        )
+
+    return stream_writer(rows, name or f"table-{table}", checkpoint, trigger).foreachBatch(guarded(append)).start()
+
 
-        return w.foreachBatch(guarded(append)).start()
-    w = w.format("parquet")
-    if path:
-        w = w.option("path", path)
-    return w.toTable(table)
+def read_table(spark: SparkSession, table: str, schema: T.StructType | str = SIGNAL_SCHEMA) -> DataFrame:
+    """What :func:`to_table` wrote so far; no rows of ``schema`` before its first write."""
+    if not spark.catalog.tableExists(table):
+        return spark.createDataFrame([], schema)
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
 
 
 def to_partitioned_files(
@@ -73,9 +74,9 @@ def to_partitioned_files(
 ) -> list[StreamingQuery]:
     """Append a stream as JSON or Parquet under devType/signal directories.
 
-    Rows whose directory name would be too long go to ``reject_path`` (a
-    Parquet dataset with its own checkpoint) when given, and are never
-    written to the dataset.
+    Rows whose directory name would be too long go to ``reject_path`` (one
+    folder per batch that has any, with its own checkpoint) when given, and
+    are never written to the dataset.
     """
     fmt = saved_format(fmt)
     good, rejects = split_storable(conform_signals(signals))
@@ -87,7 +88,7 @@ def to_partitioned_files(
     if reject_path:
         queries.append(
             stream_writer(rejects, f"{name}-rejects", reject_checkpoint or checkpoint.rstrip("/") + "-rejects", trigger)
-            .format("parquet").option("path", reject_path).start()
+            .foreachBatch(guarded(lambda batch, batch_id: BatchFolders(batch.sparkSession, reject_path).add(batch_id, batch))).start()
         )
     return queries
 

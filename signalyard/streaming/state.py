@@ -2,29 +2,29 @@
 
 The aggregation state (count, first and last time, last signal) lives in
 Spark's checkpointed state store, so it survives restarts. Each micro-batch
-emits only the devices it changed (update mode); ``foreachBatch`` upserts
-them into a table snapshot: the previous snapshot minus the changed keys,
-plus the changed rows. Snapshots alternate between two slots, each with a
-commit marker, so storage stays bounded by two copies of the device table;
-readers only use committed snapshots and a replayed batch is exact.
+emits only the devices it changed (update mode), and only these are written:
+the device table is a log of changes, folded together now and then
+(:class:`signalyard.streaming.batches.ChangeLog`). A replayed batch is exact.
 Partial aggregation runs before the shuffle, so a hot device costs one row
 per task, not all its records.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from signalyard.streaming.batches import ChangeLog
 from signalyard.streaming.outputs import stream_writer
 
 DEVICE_KEY = ["devType", "devID"]
 DEVICE_STATE_SCHEMA = (
     "devType string, devID string, n_rows bigint, first_ts bigint, last_ts bigint, last_signal string"
 )
-SNAPSHOT_COLUMN = "snapshot"
 
 
 def device_summary(decoded: DataFrame) -> DataFrame:
@@ -43,61 +43,9 @@ def device_summary(decoded: DataFrame) -> DataFrame:
     return agg.select(*DEVICE_KEY, "n_rows", "first_ts", "last_ts", F.col("last.signal").alias("last_signal"))
 
 
-SLOTS = (0, 1)
-
-
-def _markers(spark: SparkSession, root: str) -> list[tuple[int, int]]:
-    """Committed (snapshot id, slot) pairs: at most one per slot, so at most two rows."""
-    try:
-        rows = spark.read.parquet(f"{root.rstrip('/')}/committed").select(SNAPSHOT_COLUMN, "slot").collect()
-    except AnalysisException:
-        return []
-    return [(r[0], r[1]) for r in rows]
-
-
-def _slot_data(spark: SparkSession, root: str, slot: int) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/data/slot={slot}")
-
-
-def read_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest committed snapshot under ``root``, or None before the first one.
-
-    A snapshot counts only once its commit marker exists, so a reader never
-    sees one that a failed writer left half written.
-    """
-    markers = _markers(spark, root)
-    if not markers:
-        return None
-    _, slot = max(markers)
-    return _slot_data(spark, root, slot)
-
-
-def upsert_snapshot(changed: DataFrame, batch_id: int, root: str) -> None:
-    """New snapshot = previous committed snapshot without the changed keys, plus the changed rows.
-
-    Two slots alternate: the new snapshot goes to the slot that does not
-    hold the previous one, then that slot's commit marker is overwritten
-    with the batch id. Storage therefore stays at two snapshots, however
-    many batches run. A batch whose marker already exists was fully applied
-    before a restart and is skipped; one that stopped before its marker is
-    simply written again.
-    """
-    spark = changed.sparkSession
-    markers = _markers(spark, root)
-    if any(snapshot == batch_id for snapshot, _ in markers):
-        return
-    earlier = [m for m in markers if m[0] < batch_id]
-    merged = changed
-    target = SLOTS[0]
-    if earlier:
-        _, previous_slot = max(earlier)
-        target = SLOTS[1] if previous_slot == SLOTS[0] else SLOTS[0]
-        previous = _slot_data(spark, root, previous_slot)
-        kept = previous.join(changed.select(*DEVICE_KEY), DEVICE_KEY, "left_anti")
-        merged = kept.unionByName(changed)
-    merged.write.mode("overwrite").parquet(f"{root.rstrip('/')}/data/slot={target}")
-    marker = spark.range(1).select(F.lit(batch_id).cast("bigint").alias(SNAPSHOT_COLUMN), F.lit(target).alias("slot"))
-    marker.write.mode("overwrite").parquet(f"{root.rstrip('/')}/committed/marker={target}")
+def device_table(spark: SparkSession, root: str) -> ChangeLog:
+    """The stored device table under ``root``."""
+    return ChangeLog(spark, root, DEVICE_KEY, DEVICE_STATE_SCHEMA)
 
 
 def start_device_last_seen(
@@ -105,16 +53,22 @@ def start_device_last_seen(
 ) -> StreamingQuery:
     """Start the per-device upsert job over a stream decoded with header time and position."""
     summary = device_summary(decoded)
+    return store_changes(summary, partial(device_table, root=root), checkpoint, trigger, name or f"device-last-seen-{root}")
+
+
+def store_changes(
+    changes: DataFrame, table: Callable[[SparkSession], ChangeLog], checkpoint: str, trigger: dict | None, name: str
+) -> StreamingQuery:
+    """Write what each batch of a stream in update mode changed to ``table``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The changed devices are used twice (emptiness, upsert); keep them
-        # rather than recompute the aggregation.
+        # The changed rows are used twice (emptiness, writing); keep them
+        # rather than update the state again.
         changed = batch.persist()
         try:
             if not changed.isEmpty():
-                upsert_snapshot(changed, batch_id, root)
+                table(batch.sparkSession).add(batch_id, changed)
         finally:
             changed.unpersist()
 
-    writer = stream_writer(summary, name or f"device-last-seen-{root}", checkpoint, trigger).outputMode("update")
-    return writer.foreachBatch(write).start()
+    return stream_writer(changes, name, checkpoint, trigger).outputMode("update").foreachBatch(write).start()

@@ -12,7 +12,7 @@ from signalyard.operators.filter import filter_signal
 from signalyard.sources.topics import read_landing
 from signalyard.streaming import outputs as out
 from signalyard.streaming.ingest import start_ingest
-from signalyard.streaming.state import read_snapshot, start_device_last_seen
+from signalyard.streaming.state import device_table, start_device_last_seen
 from tests.helpers import record, records_df
 
 BOUNDED = out.BOUNDED_TRIGGER
@@ -81,14 +81,15 @@ def test_device_last_seen_matches_batch(spark, scratch):
     decoded = decode_signals(stream, on_malformed="drop", with_position=True, header_time=True)
     q = start_device_last_seen(decoded, scratch + "/table", scratch + "/ck", trigger=BOUNDED)
     out.drain([q])
-    got = {(r.devType, r.devID): (r.n_rows, r.first_ts, r.last_ts, r.last_signal) for r in read_snapshot(spark, scratch + "/table").collect()}
+    got = {(r.devType, r.devID): (r.n_rows, r.first_ts, r.last_ts, r.last_signal) for r in device_table(spark, scratch + "/table").read().collect()}
     assert got == {
         ("DT1", "DID1"): (4, 100, 104, "SIGNAL3"),
         ("DT2", "DID2"): (3, 102, 102, "SIGNAL4"),
         ("DT3", "DID7"): (1, 90, 90, "SIGNAL3"),
     }
-    # Four batches ran, yet only two snapshot slots are stored.
-    assert sorted(n for n in os.listdir(scratch + "/table/data") if n.startswith("slot=")) == ["slot=0", "slot=1"]
+    # Each batch stores only the devices that it changed.
+    stored = [spark.read.parquet(f"{scratch}/table/changes/batch-{i}").count() for i in range(4)]
+    assert stored == [2, 1, 2, 1]
 
 
 def test_guarded_output_skips_empty_batches(spark, scratch):
@@ -119,7 +120,7 @@ def test_device_state_survives_restart(spark, scratch):
         _append(s, landing)
     run()
     run()
-    got = {(r.devType, r.devID): (r.n_rows, r.first_ts, r.last_ts, r.last_signal) for r in read_snapshot(spark, scratch + "/table").collect()}
+    got = {(r.devType, r.devID): (r.n_rows, r.first_ts, r.last_ts, r.last_signal) for r in device_table(spark, scratch + "/table").read().collect()}
     assert got == {
         ("DT1", "DID1"): (4, 100, 104, "SIGNAL3"),
         ("DT2", "DID2"): (1, 102, 102, "SIGNAL0"),
@@ -225,18 +226,61 @@ def test_partitioned_stream_writes_nothing_for_empty_batches(spark, scratch):
     assert sorted(os.listdir(scratch + "/json")) == ["_spark_metadata", "devType=DT1"]
 
 
-def test_table_output_skip_empty(spark, scratch):
-    landing = scratch + "/landing"
-    for s in _slices(spark):
-        _append(s, landing)
-    stream = read_landing(spark, landing, "t", stream=True, max_files_per_trigger=1)
-    rows = filter_signal(decode_signals(stream, on_malformed="drop"), "SIGNAL1")
-    q = out.to_table(rows, "default.skip_empty_t", scratch + "/ck", path=scratch + "/t", trigger=BOUNDED, skip_empty=True)
-    out.drain([q])
-    data_files = [f for f in os.listdir(scratch + "/t") if f.startswith("part-")]
-    assert spark.table("default.skip_empty_t").count() == 2
-    # Only the batch holding SIGNAL1 rows wrote anything.
-    assert len(data_files) == 1
+def test_table_output_holds_each_batch_once(spark, scratch):
+    landing, table = scratch + "/landing", "default.batches_t"
+    slices = _slices(spark)
+
+    def run():
+        stream = read_landing(spark, landing, "t", stream=True, max_files_per_trigger=1)
+        rows = filter_signal(decode_signals(stream, on_malformed="drop"), "SIGNAL1")
+        out.drain([out.to_table(rows, table, scratch + "/ck", path=scratch + "/t", trigger=BOUNDED)])
+
+    _append(slices[0], landing)
+    run()
+    # The first batch held no SIGNAL1 row.
+    assert not spark.catalog.tableExists(table) and not os.path.exists(scratch + "/t")
+    assert out.read_table(spark, table).count() == 0
+    _append(slices[1], landing)
+    run()
+    assert out.read_table(spark, table).count() == 2
+    _drop_newest_commit(scratch + "/ck")  # the batch was written, but never recorded
+    run()
+    _append(slices[2], landing)
+    run()
+    assert os.listdir(scratch + "/t") == ["batch-1"]
+    assert out.read_table(spark, table).count() == 2
+
+
+def test_half_written_batch_is_never_read(spark, scratch):
+    import pytest
+    from pyspark.errors import PySparkException
+    from pyspark.sql import functions as F
+
+    from signalyard.streaming.batches import BatchFolders
+
+    folders = BatchFolders(spark, scratch + "/out")
+    rows = spark.range(100, numPartitions=4)
+    with pytest.raises(PySparkException):
+        folders.add(0, rows.select(F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error(F.lit("lost"))).alias("id")))
+    assert folders.read(rows.schema).count() == 0
+    assert folders.add(0, rows) and not folders.add(0, rows)
+    assert folders.read(rows.schema).count() == 100
+    folders.add(5, rows)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        folders.add(3, rows)
+
+
+def test_change_log_folds_and_keeps_the_newest_row(spark, scratch):
+    from signalyard.streaming.batches import ChangeLog
+
+    log = ChangeLog(spark, scratch, ["k"], "k string, v int")
+    want = {}
+    for batch in range(12):
+        changed = {f"k{i}": batch for i in range(batch % 3, 30, batch + 1)}
+        want |= changed
+        log.add(batch, spark.createDataFrame(list(changed.items()), "k string, v int"))
+        assert {r.k: r.v for r in log.read().collect()} == want
+    assert 1 < len(log.folded.committed()) < 12
 
 
 @settings(max_examples=4, deadline=None)
