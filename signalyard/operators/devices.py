@@ -69,3 +69,71 @@ def ingest_delay_quantiles(
 def with_record_millis(records: DataFrame) -> DataFrame:
     """Adds ``record_ms``, the record time in epoch ms, ahead of decoding."""
     return records.withColumn("record_ms", epoch_millis(F.col("timestamp")))
+
+
+def device_silences(signals: DataFrame, limit_ms: int, as_of_ms: int) -> DataFrame:
+    """Stretches of more than ``limit_ms`` in which a device sent nothing.
+
+    Each lies between ``last_ts`` and ``next_ts``; a device that is still silent at ``as_of_ms`` has
+    a null ``next_ts``. Rows with a null device or time, or a negative time, are left out.
+
+    Time is cut into slots of the limit's length. Within a slot no silence fits, so of each device and
+    slot only the first and last time are compared. These are found before any row is shuffled,
+    which leaves a hot device one row per slot.
+    """
+    sent = signals.where("devType is not null and devID is not null and timestamp >= 0")
+    slots = sent.groupBy("devType", "devID", F.expr(f"timestamp div {limit_ms}").alias("slot")).agg(
+        F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts")
+    )
+    following = F.lead("first_ts").over(Window.partitionBy("devType", "devID").orderBy("slot"))
+    silent = F.coalesce("next_ts", F.lit(as_of_ms)) - F.col("last_ts")
+    return (
+        slots.withColumn("next_ts", following)
+        .select("devType", "devID", "last_ts", "next_ts", silent.alias("silent_ms"))
+        .where(F.col("silent_ms") > limit_ms)
+    )
+
+
+def signal_periods(signals: DataFrame, slot_ms: int = 86_400_000) -> DataFrame:
+    """The periods during which a device kept sending the same signal.
+
+    A device's distinct rows stand in order of time, those of one time in code point order of their
+    signals. A period is a longest run of neighbours with one signal: ``from_ts`` and ``last_ts`` are
+    the times of its first and last row, ``n_signals`` counts its rows and ``until_ts`` is the start of the
+    next period (null for the last). Rows with a null or a negative time are left out.
+
+    Runs are found within slots of time, so a hot device spreads over tasks. Only the first and last run
+    of a slot can go on in another one; these alone are then put in order per device.
+    """
+    device = ["devType", "devID"]
+    rows = signals.select(*device, "signal", "timestamp").dropna().where("timestamp >= 0").distinct()
+    slotted = rows.withColumn("slot", F.expr(f"timestamp div {slot_ms}"))
+    in_slot = Window.partitionBy(*device, "slot").orderBy("timestamp", "signal")
+    starts = F.coalesce(F.col("signal") != F.lag("signal").over(in_slot), F.lit(True))
+    numbered = slotted.withColumn("starts", starts.cast("int")).withColumn("run", F.sum("starts").over(in_slot))
+    runs = numbered.groupBy(*device, "slot", "run", "signal").agg(
+        F.min("timestamp").alias("from_ts"), F.max("timestamp").alias("last_ts"), F.count("*").alias("n_signals")
+    )
+    by_run = Window.partitionBy(*device, "slot").orderBy("run")
+    placed = runs.withColumn("until_ts", F.lead("from_ts").over(by_run))
+    edge = (F.col("run") == 1) | F.col("until_ts").isNull()
+    columns = [*device, "signal", "from_ts", "last_ts", "until_ts", "n_signals"]
+
+    in_order = Window.partitionBy(*device).orderBy("slot", "run")
+    edges = placed.where(edge)
+    before = F.lag(F.struct("slot", "signal", "until_ts")).over(in_order)
+    # A run goes on in the next slot if the last run there has the same signal.
+    goes_on = before["until_ts"].isNull() & (before["signal"] == F.col("signal")) & (before["slot"] != F.col("slot"))
+    chained = (
+        edges.withColumn("new", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
+        .withColumn("following", F.lead("from_ts").over(in_order))
+        .withColumn("period", F.sum("new").over(in_order))
+    )
+    last = lambda c: F.max_by(c, F.struct("slot", "run"))
+    joined = chained.groupBy(*device, "period", "signal").agg(
+        F.min("from_ts").alias("from_ts"),
+        F.max("last_ts").alias("last_ts"),
+        last(F.coalesce("until_ts", "following")).alias("until_ts"),
+        F.sum("n_signals").alias("n_signals"),
+    )
+    return placed.where(~edge).select(columns).unionByName(joined.select(columns))

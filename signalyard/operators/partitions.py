@@ -8,6 +8,8 @@ be longer cannot be stored and is sent to a reject output instead.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,21 @@ def storable(columns: list[str]) -> Column:
     return ok
 
 
+def partition_dir_names(column: str, value: str | None) -> list[str]:
+    """Names that the directory of ``column=value`` may have.
+
+    Spark escapes some ASCII characters and leaves all others; other writers also escape the UTF-8
+    bytes of characters beyond ASCII.
+    """
+    if not value:
+        return [f"{column}={DEFAULT_PARTITION}"]
+    escape = lambda chars: "".join(f"%{b:02X}" for b in chars.encode())
+    pattern = re.compile(ESCAPED_CHARS_CLASS.replace("x{01}", "x01").replace("x{1F}", "x1F").replace("x{7F}", "x7F"))
+    spark_name = pattern.sub(lambda m: escape(m[0]), value)
+    plain_ascii = re.sub(r"[^\x00-\x7F]+", lambda m: escape(m[0]), spark_name)
+    return [f"{column}={name}" for name in dict.fromkeys([spark_name, plain_ascii])]
+
+
 def percent_decode(text: Column) -> Column:
     """%XX escapes decoded as UTF-8 bytes; '+' kept literally; text with a
     malformed escape is kept as it is."""

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.time import batch_calendar_path as calendar_path
 from signalyard.operators import archive as arc
+from signalyard.operators.reconcile import archive_vs_table
 from signalyard.session import fresh_dir, load_table
 from signalyard.sinks.files import write_rejects
 
 LINES = "archive_lines"
+STORED = "ingested_signals"
 PATH_ZONES = ("UTC", "Asia/Shanghai")
 
 
@@ -47,6 +49,13 @@ def batch_calendar_path(spark: SparkSession, data_dir: str, zones: tuple[str, ..
     return per_zone.select("batch_ms", "zone", calendar_path(F.col("batch_ms"), F.col("zone")).alias("path"))
 
 
+def archive_vs_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch directories that the all-signals table lost, holds in part or holds twice."""
+    return archive_vs_table(lines(spark, data_dir), load_table(spark, data_dir, STORED)).select(
+        "year", "month", "batch_ms", "n_lines", "n_shared", "n_missing", "n_surplus", "state"
+    )
+
+
 ARCHIVE_BATCH_INVENTORY_SQL = """
 WITH p AS (SELECT string_split(file_path, '/') AS s, file_path, line FROM archive_lines),
 k AS (SELECT s[-5] AS root, CAST(s[-4] AS INTEGER) AS year, CAST(s[-3] AS INTEGER) AS month,
@@ -100,3 +109,41 @@ SELECT root, batch_ms, devType, devID, signal, "timestamp",
 FROM parsed
 WHERE "timestamp" IS NOT NULL AND ("timestamp" < batch_ms - 3600000 OR "timestamp" > batch_ms)
 """
+
+_BOTH_CTE = _ARCHIVE_PARSED_CTE + """,
+archived AS (SELECT devID, devType, signal, "timestamp", year, month, batch_ms FROM parsed WHERE root = 'all'),
+stored AS (SELECT nullif(devID, 'null') AS devID, nullif(devType, 'null') AS devType, nullif(signal, 'null') AS signal,
+                  "timestamp" FROM ingested_signals)
+"""
+
+REPAIR_TABLE_FROM_ARCHIVE_SQL = _BOTH_CTE + """
+SELECT devID, devType, signal, "timestamp" FROM archived
+UNION ALL
+SELECT * FROM stored s WHERE NOT EXISTS (
+  SELECT 1 FROM archived a WHERE a.devID IS NOT DISTINCT FROM s.devID AND a.devType IS NOT DISTINCT FROM s.devType
+    AND a.signal IS NOT DISTINCT FROM s.signal AND a."timestamp" IS NOT DISTINCT FROM s."timestamp")
+"""
+
+ARCHIVE_VS_TABLE_RECONCILIATION_SQL = _BOTH_CTE + """,
+folders AS (SELECT DISTINCT TRY_CAST(s[-4] AS INTEGER) AS year, TRY_CAST(s[-3] AS INTEGER) AS month, TRY_CAST(s[-2] AS BIGINT) AS batch_ms
+            FROM (SELECT string_split(file_path, '/') AS s FROM archive_lines) WHERE s[-5] = 'all'),
+in_folder AS (SELECT *, count(*) AS n FROM archived GROUP BY ALL),
+in_table AS (SELECT *, count(*) AS m FROM stored GROUP BY ALL),
+spread AS (SELECT *, count(*) OVER (PARTITION BY devID, devType, signal, "timestamp") AS dirs FROM in_folder),
+joined AS (SELECT spread.*, coalesce(m, 0) AS m FROM spread LEFT JOIN in_table b ON spread.devID IS NOT DISTINCT FROM b.devID
+        AND spread.devType IS NOT DISTINCT FROM b.devType AND spread.signal IS NOT DISTINCT FROM b.signal
+        AND spread."timestamp" IS NOT DISTINCT FROM b."timestamp"),
+report AS (SELECT f.year, f.month, f.batch_ms, coalesce(sum(n), 0) AS n_lines,
+             coalesce(sum(n) FILTER (WHERE dirs > 1), 0) AS n_shared,
+             coalesce(sum(greatest(n - m, 0)) FILTER (WHERE dirs = 1), 0) AS n_missing,
+             coalesce(sum(greatest(m - n, 0)) FILTER (WHERE dirs = 1), 0) AS n_surplus
+      FROM folders f LEFT JOIN joined USING (year, month, batch_ms) GROUP BY ALL)
+SELECT year, month, batch_ms, CAST(n_lines AS BIGINT) AS n_lines, CAST(n_shared AS BIGINT) AS n_shared,
+       CAST(n_missing AS BIGINT) AS n_missing, CAST(n_surplus AS BIGINT) AS n_surplus,
+       CASE WHEN n_lines = n_shared THEN NULL WHEN n_missing = n_lines - n_shared THEN 'lost'
+            WHEN n_missing > 0 THEN 'partial' WHEN n_surplus > 0 THEN 'duplicated' ELSE 'complete' END AS state FROM report
+UNION ALL
+SELECT NULL, NULL, NULL, 0, 0, 0, count(*), 'unarchived' FROM stored s WHERE NOT EXISTS (
+  SELECT 1 FROM archived a WHERE a.devID IS NOT DISTINCT FROM s.devID AND a.devType IS NOT DISTINCT FROM s.devType
+    AND a.signal IS NOT DISTINCT FROM s.signal AND a."timestamp" IS NOT DISTINCT FROM s."timestamp")
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.keys import build_device_key as device_key
 from signalyard.functions.text import render_signal_text as signal_text
+from signalyard.operators import devices as dev
 from signalyard.operators import encode as enc
 from signalyard.operators import reports as rep
 from signalyard.operators.filter import filter_signal as keep_signal
@@ -15,6 +16,8 @@ from signalyard.sinks.files import write_rejects
 
 SIGNALS = "device_signals"
 OUT_TOPIC = "signals-out"
+SILENT_AFTER_MS = 3 * 86_400_000
+AS_OF_MS = 1_774_483_200_000
 
 
 def signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +61,38 @@ def encode_decode_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return enc.round_trip_flags(signals(spark, data_dir))
 
 
+def device_silences(spark: SparkSession, data_dir: str, limit_ms: int = SILENT_AFTER_MS, as_of_ms: int = AS_OF_MS) -> DataFrame:
+    """Devices that sent nothing for over three days, whether they came back or not."""
+    return dev.device_silences(signals(spark, data_dir), limit_ms, as_of_ms)
+
+
+def device_signal_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each device, the periods during which it kept sending the same signal."""
+    return dev.signal_periods(signals(spark, data_dir)).select(
+        "devType", "devID", "signal", "from_ts", "last_ts", "until_ts", "n_signals"
+    )
+
+
+DEVICE_SILENCES_SQL = """
+WITH t AS (SELECT DISTINCT devType, devID, "timestamp" AS last_ts FROM device_signals
+           WHERE devType IS NOT NULL AND devID IS NOT NULL AND "timestamp" >= 0),
+n AS (SELECT *, lead(last_ts) OVER (PARTITION BY devType, devID ORDER BY last_ts) AS next_ts FROM t)
+SELECT *, coalesce(next_ts, 1774483200000) - last_ts AS silent_ms FROM n
+WHERE coalesce(next_ts, 1774483200000) - last_ts > 259200000
+"""
+
+DEVICE_SIGNAL_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT devType, devID, signal, "timestamp" AS ts FROM device_signals
+           WHERE devType IS NOT NULL AND devID IS NOT NULL AND signal IS NOT NULL AND "timestamp" >= 0),
+f AS (SELECT *, signal IS DISTINCT FROM lag(signal) OVER w AS starts FROM r
+      WINDOW w AS (PARTITION BY devType, devID ORDER BY ts, signal)),
+p AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY devType, devID ORDER BY ts, signal
+                                                     ROWS UNBOUNDED PRECEDING) AS period FROM f),
+g AS (SELECT devType, devID, signal, period, min(ts) AS from_ts, max(ts) AS last_ts, count(*) AS n_signals FROM p GROUP BY ALL)
+SELECT devType, devID, signal, from_ts, last_ts,
+       lead(from_ts) OVER (PARTITION BY devType, devID ORDER BY period) AS until_ts, n_signals FROM g
+"""
+
 FILTER_SIGNAL_SQL = "SELECT * FROM device_signals WHERE signal = 'SIGNAL3'"
 
 BUILD_DEVICE_KEY_SQL = """

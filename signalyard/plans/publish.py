@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from signalyard.functions.time import header_device_millis
 from signalyard.operators.encode import encode_signals
 from signalyard.plans.devices import OUT_TOPIC, signals
-from signalyard.session import fresh_dir
+from signalyard.schema import ENVELOPE_SCHEMA
+from signalyard.session import fresh_dir, load_table, or_empty
 from signalyard.sinks import topics as pub
 from signalyard.sinks.files import write_rejects
 from signalyard.sources.topics import read_landing
@@ -50,3 +51,12 @@ def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic, partition, offset and record time of every published record."""
     stored = _published(spark, data_dir)
     return pub.delivery_report(stored)
+
+
+def migrate_legacy_topic(spark: SparkSession, data_dir: str, source: str = "signals", target: str = "signals-v3") -> DataFrame:
+    """The legacy topic copied to one whose records carry device time in a header, read back."""
+    path = fresh_dir(spark, f"topic-{target}")
+    records = load_table(spark, data_dir, "signal_records").where(F.col("topic") == source)
+    pub.copy_topic(records, path, target)
+    stored = or_empty(spark, lambda: read_landing(spark, path, topics=[target]), ENVELOPE_SCHEMA)
+    return stored.select("topic", "partition", "offset", "key", "value", "headers")

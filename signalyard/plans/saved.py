@@ -12,9 +12,10 @@ from signalyard.plans.devices import signals
 from signalyard.plans.sql_fragments import storable_sql
 from signalyard.schema import PARTITION_COLUMNS
 from signalyard.schema import conform_signals as conform
-from signalyard.session import fresh_dir, fresh_name, load_table
+from signalyard.session import fresh_dir, fresh_name, load_table, or_empty
 from signalyard.sinks import files as sink
 from signalyard.sources import files as src
+from signalyard.streaming.outputs import read_table
 
 JSON_LINES = "json_signal_lines"
 ARCHIVE_BATCH_MS = 1772323199999
@@ -37,17 +38,21 @@ def sink_json_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signals appended as partitioned JSON Lines, read back line by line with the
     names of the fields each line holds."""
     path = _saved_device_signals(spark, data_dir, "json")
-    text = spark.read.schema(src.TEXT_WITH_PARTITIONS).option("lineSep", "\n").text(path)
     fields = src.json_signal_fields(F.col("value"))
     names = F.array_sort(F.json_object_keys(F.col("value")))
     uri = F.col("_metadata.file_path")
-    return text.where(F.col("value") != F.lit("")).select(
-        part.file_partition_value(uri, "devType").alias("devType"),
-        part.file_partition_value(uri, "signal").alias("signal"),
-        fields["devID"].alias("devID"),
-        fields["timestamp"].alias("timestamp"),
-        names.alias("fields"),
-    )
+
+    def read() -> DataFrame:
+        text = spark.read.schema(src.TEXT_WITH_PARTITIONS).option("lineSep", "\n").text(path)
+        return text.where(F.col("value") != F.lit("")).select(
+            part.file_partition_value(uri, "devType").alias("devType"),
+            part.file_partition_value(uri, "signal").alias("signal"),
+            fields["devID"].alias("devID"),
+            fields["timestamp"].alias("timestamp"),
+            names.alias("fields"),
+        )
+
+    return or_empty(spark, read, "devType string, signal string, devID string, timestamp bigint, fields array<string>")
 
 
 def sink_parquet_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +86,8 @@ class ReadBack:
         self.data = src.read_saved(spark, path, fmt)
         self.schema = rep.schema_rows(spark, self.data.schema)
         if fmt == "json":
-            lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+            text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+            lines = or_empty(spark, lambda: text.text(path), "value string")
             self.count = rep.count_rows(lines.where(F.col("value") != F.lit("")))
         else:
             self.count = rep.count_rows(self.data)
@@ -106,7 +112,7 @@ def sink_table_append(spark: SparkSession, data_dir: str, database: str = "defau
     df = signals(spark, data_dir)
     sink.append_table(df, table, path=location)
     sink.append_table(df, table, path=location)
-    return spark.table(table).select("devID", "devType", "signal", "timestamp")
+    return read_table(spark, table).select("devID", "devType", "signal", "timestamp")
 
 
 def sink_text_dated(spark: SparkSession, data_dir: str, batch_ms: int = ARCHIVE_BATCH_MS) -> DataFrame:

@@ -20,12 +20,13 @@ from signalyard.operators.filter import decoded_signal_rows
 from signalyard.plans.commits import commits
 from signalyard.plans.sql_fragments import DECODED_CTE, storable_sql
 from signalyard.schema import ENVELOPE_COLUMNS, SAVED_SIGNAL_SCHEMA, SIGNAL_COLUMNS, SIGNAL_SCHEMA
-from signalyard.session import fresh_dir
+from signalyard.session import fresh_dir, fresh_name
 from signalyard.operators.archive import parse_archive_path
 from signalyard.sources.files import read_saved, read_text_archive
 from signalyard.sources.topics import from_start_offsets, read_landing, stored_start_offsets, stream_from_offsets
 from signalyard.streaming import outputs as out
-from signalyard.streaming.ingest import IngestRun, start_ingest
+from signalyard.streaming.ingest import IngestRun, start_deduplicated_ingest, start_ingest
+from signalyard.streaming.rollup import hourly_summary, start_hourly_rollup
 from signalyard.streaming.alerts import alert_table, start_signal_alerts
 from signalyard.streaming.batches import BatchFolders
 from signalyard.streaming.state import device_table, start_device_last_seen
@@ -216,6 +217,22 @@ def alert_on_signal_threshold(
 
 
 
+def ingest_signals_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingest into a table that holds each signal once, although producers resend records."""
+    folder, table = fresh_dir(spark, "ingest-once"), f"default.{fresh_name('signals_once')}"
+    q = start_deduplicated_ingest(record_stream(spark, data_dir), table, f"{folder}/table", f"{folder}/checkpoint", trigger=BOUNDED)
+    out.drain([q])
+    return out.read_table(spark, table)
+
+
+def hourly_signal_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and active devices per hour, device type and signal, kept by a stateful stream."""
+    folder = fresh_dir(spark, "hourly")
+    decoded = decode_signals(record_stream(spark, data_dir), on_malformed="drop", header_time=True)
+    out.drain([start_hourly_rollup(decoded, f"{folder}/table", f"{folder}/checkpoint", trigger=BOUNDED)])
+    return hourly_summary(spark, f"{folder}/table")
+
+
 _INGESTED = DECODED_CTE + """,
 ingested AS (SELECT * FROM decoded WHERE topic IN ('signals', 'signals-v2', 'signals-eu'))
 """
@@ -298,3 +315,15 @@ d AS (SELECT *, ts // 86400000 * 86400000 AS day_start_ms,
 SELECT devType, devID, day_start_ms, count(*) AS n_rows, max(ts) FILTER (WHERE rn = 3) AS reached_ts
 FROM d GROUP BY devType, devID, day_start_ms HAVING count(*) >= 3
 """
+
+INGEST_SIGNALS_DEDUPLICATED_SQL = DECODED_CTE + """,
+t AS (SELECT *, coalesce(header_ms, "timestamp") AS ts FROM decoded)
+SELECT devID, devType, signal, ts AS "timestamp" FROM t
+GROUP BY devID, devType, signal, ts, CASE WHEN ts < 0 THEN (topic, "partition", "offset") END
+"""
+
+HOURLY_SIGNAL_ROLLUP_SQL = DECODED_CTE + """,
+t AS (SELECT devType, devID, signal, coalesce(header_ms, "timestamp") AS ts FROM decoded)
+SELECT ts // 3600000 * 3600000 AS hour_start_ms, devType, signal, count(*) AS n_records, count(DISTINCT devID) AS n_devices
+FROM t WHERE ts >= 0 GROUP BY ALL
+"""

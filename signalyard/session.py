@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -40,7 +41,7 @@ def fresh_name(purpose: str) -> str:
     return f"{purpose}_{uuid.uuid4().hex[:12]}"
 
 
-def or_empty(spark: SparkSession, read: Callable[[], DataFrame], schema: str) -> DataFrame:
+def or_empty(spark: SparkSession, read: Callable[[], DataFrame], schema: T.StructType | str) -> DataFrame:
     """What ``read`` returns, or no rows of ``schema`` where nothing was ever written to its path."""
     try:
         return read()

@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.schema import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
+from signalyard.session import or_empty
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
 
 def read_merged(spark, path: str) -> DataFrame:
     """The merged table with every record column, in record-schema order."""
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(path).select(*ENVELOPE_COLUMNS)
+    stored = or_empty(spark, lambda: spark.read.schema(ENVELOPE_SCHEMA).parquet(path), ENVELOPE_SCHEMA)
+    return stored.select(*ENVELOPE_COLUMNS)
 
 
 def merge_new_records(batch: DataFrame, path: str) -> int:
@@ -31,17 +33,23 @@ def merge_new_records(batch: DataFrame, path: str) -> int:
     spark = batch.sparkSession
     incoming = batch.select(*ENVELOPE_COLUMNS).dropDuplicates(RECORD_KEY).persist()
     try:
-        # As many names and numbers as the topic layout has, whatever the size of the batch.
-        lowest, topics, numbers = incoming.agg(F.min("offset"), F.collect_set("topic"), F.collect_set("partition")).first()
-        if lowest is None:
+        # One row per topic partition, whatever the size of the batch.
+        lowest = incoming.groupBy("topic", "partition").agg(F.min("offset").alias("lowest")).collect()
+        if not lowest:
             return 0
         try:
             stored = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
-            # Stored records below the batch's smallest offset cannot collide;
-            # the bound reaches the Parquet reader, whose statistics skip them.
-            stored_keys = stored.where(
-                F.col("topic").isin(topics) & F.col("partition").isin(numbers) & (F.col("offset") >= F.lit(lowest))
-            ).select(*RECORD_KEY)
+            # Stored records below the batch's smallest offset in their partition cannot
+            # collide. The join prunes the stored partitions; the overall bound reaches the
+            # Parquet reader, whose statistics skip older files.
+            bounds = spark.createDataFrame(lowest, "topic string, partition int, lowest bigint")
+            stored_keys = (
+                stored.select(*RECORD_KEY)
+                .where(F.col("offset") >= min(r.lowest for r in lowest))
+                .join(F.broadcast(bounds), ["topic", "partition"])
+                .where("offset >= lowest")
+                .select(*RECORD_KEY)
+            )
             new = incoming.join(stored_keys, RECORD_KEY, "left_anti")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":

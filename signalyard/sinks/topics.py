@@ -18,11 +18,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalyard.functions.time import EVENT_TIME_HEADER
 from signalyard.schema import ENVELOPE_COLUMNS
 from signalyard.sources.topics import kafka_options
 
 DEFAULT_PARTITIONS = 12
 CREATE_TIME = 0
+HEADER_LIST = "array<struct<key:string,value:binary>>"
 
 
 def key_partition(key: F.Column, n_partitions: int) -> F.Column:
@@ -73,6 +75,37 @@ def publish_to_landing(records: DataFrame, path: str, n_partitions: int = DEFAUL
     stored_records(records, offset, n_partitions).write.mode("append").parquet(path)
 
 
+def copy_topic(records: DataFrame, path: str, target: str, n_partitions: int = DEFAULT_PARTITIONS) -> None:
+    """Copy a topic whose record time is the device time to a new topic in the empty landing folder ``path``.
+
+    Records with equal partition and offset are one. Key and value stay as they
+    are; a record without an ``event_ts_ms`` header gets one with its record
+    time, unless that is negative. Keys keep to one partition; records without
+    a key are dealt to all. A new offset is the old one times the number of old
+    partitions, plus the old partition: unique, and in the old order, so
+    records are never sorted.
+    """
+    once = records.dropDuplicates(["partition", "offset"])
+    width = (records.agg(F.max("partition")).first()[0] or 0) + 1
+    time = F.unix_millis("timestamp")
+    entries = F.coalesce("headers", F.array().cast(HEADER_LIST))
+    added = F.array(F.struct(F.lit(EVENT_TIME_HEADER).alias("key"), time.cast("string").cast("binary").alias("value")))
+    named = F.exists(entries, lambda h: F.coalesce(h["key"] == EVENT_TIME_HEADER, F.lit(False)))
+    headers = F.when(named | (time < 0), entries).otherwise(F.concat(entries, added.cast(HEADER_LIST)))
+    any_partition = F.pmod(F.xxhash64("partition", "offset"), F.lit(n_partitions)).cast("int")
+    copied = once.select(
+        "key",
+        "value",
+        F.lit(target).alias("topic"),
+        F.when(F.col("key").isNull(), any_partition).otherwise(key_partition(F.col("key"), n_partitions)).alias("partition"),
+        (F.col("offset") * width + F.col("partition")).alias("offset"),
+        "timestamp",
+        F.lit(CREATE_TIME).alias("timestampType"),
+        F.when(F.size(headers) > 0, headers).alias("headers"),
+    )
+    copied.select(*ENVELOPE_COLUMNS).write.parquet(path)
+
+
 # Producer settings the publisher uses unless overridden: leader acknowledgement,
 # three retries, 16 KiB batches and a 5 ms linger.
 PRODUCER_DEFAULTS = {"acks": "1", "retries": "3", "batch.size": "16384", "linger.ms": "5"}

@@ -1,7 +1,7 @@
 """Saved signal datasets and the text archive, read back with Spark's file sources.
 
 Reads use partition discovery, so a filter on ``devType`` or ``signal``
-becomes a partition filter and only matching directories are listed and read.
+becomes a partition filter and only matching directories are read.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from signalyard.operators.partitions import file_partition_value
+from signalyard.operators.partitions import file_partition_value, partition_dir_names
 from signalyard.schema import PARTITION_COLUMNS, SAVED_SIGNAL_SCHEMA
 from signalyard.session import or_empty
 
@@ -45,12 +45,13 @@ def read_saved(
     Directory values are text: if inference typed one of ``string_partitions``
     otherwise (every value of the column looked like a number, e.g. ``003``),
     the dataset is read again with the inferred file columns and those
-    partition columns as strings, so no value changes on the way back.
+    partition columns as strings, so no value changes on the way back. A
+    dataset that was never written has no rows, and the signal columns.
     """
     reader = spark.read.format(saved_format(fmt))
     if schema is not None:
-        return reader.schema(schema).load(path)
-    df = reader.load(path)
+        return or_empty(spark, lambda: reader.schema(schema).load(path), schema)
+    df = or_empty(spark, lambda: reader.load(path), SAVED_SIGNAL_SCHEMA)
     retype = [f.name for f in df.schema.fields if f.name in string_partitions and not isinstance(f.dataType, T.StringType)]
     if not retype:
         return df
@@ -75,20 +76,39 @@ def json_signal_fields(line: Column) -> dict[str, Column]:
     }
 
 
-def scan_json_signals(spark: SparkSession, path: str, partitions: dict[str, str] | None = None) -> DataFrame:
+def partition_dirs(spark: SparkSession, path: str, partitions: dict[str, str | None]) -> list[str]:
+    """Directories of a dataset partitioned by devType and signal whose value is that of ``partitions``.
+
+    Directory names are built from the values, escaped as Spark does it; only
+    the directories above a column without a value are listed.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path
+    files = hadoop(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [path.rstrip("/")] if files.exists(hadoop(path)) else []
+    for column in PARTITION_COLUMNS:
+        if column in partitions:
+            found = [f"{parent}/{name}" for parent in found for name in partition_dir_names(column, partitions[column])]
+            found = [p for p in found if files.exists(hadoop(p))]
+        else:
+            found = [f"{p}/{s.getPath().getName()}" for p in found for s in files.listStatus(hadoop(p)) if s.isDirectory()]
+    return found
+
+
+def scan_json_signals(spark: SparkSession, path: str, partitions: dict[str, str | None] | None = None) -> DataFrame:
     """A JSON Lines signal dataset partitioned by devType and signal.
 
     Partition values come from directory names as strings (no type
     inference), %XX escapes decoded as UTF-8, the default partition as null.
-    ``partitions`` (column to value) keeps only matching directories; it is
-    applied to the discovered partition columns, so only those directories
-    are listed and read. Each non-empty line is one row; see
-    :func:`json_signal_fields` for the field rules.
+    With ``partitions`` (column to value) only the matching directories are
+    listed and read; see :func:`partition_dirs`. Each non-empty line is one
+    row; see :func:`json_signal_fields` for the field rules. A dataset that
+    was never written has no rows.
     """
-    lines = spark.read.schema(TEXT_WITH_PARTITIONS).option("lineSep", "\n").text(path)
-    for column, value in (partitions or {}).items():
-        lines = lines.where(F.col(column) == F.lit(value))
-    return parse_json_signal_lines(lines)
+    paths = partition_dirs(spark, path, partitions) if partitions else [path]
+    if not paths:
+        return spark.createDataFrame([], SAVED_SIGNAL_SCHEMA)
+    text = spark.read.schema(TEXT_WITH_PARTITIONS).option("lineSep", "\n").option("basePath", path)
+    return or_empty(spark, lambda: parse_json_signal_lines(text.text(paths)), SAVED_SIGNAL_SCHEMA)
 
 
 def parse_json_signal_lines(lines: DataFrame) -> DataFrame:
@@ -112,7 +132,7 @@ def stream_json_signals(spark: SparkSession, path: str, max_files_per_trigger: i
 
 def scan_parquet_signals(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet signal dataset partitioned by devType and signal, typed by the signal schema."""
-    return spark.read.schema(SAVED_SIGNAL_SCHEMA).parquet(path)
+    return read_saved(spark, path, "parquet", SAVED_SIGNAL_SCHEMA)
 
 
 def read_text_archive(spark: SparkSession, root: str) -> DataFrame:

@@ -20,10 +20,12 @@ import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from signalyard.operators.decode import decode_signals, quarantine_records
 from signalyard.operators.filter import decoded_signal_rows, filter_signal
+from signalyard.schema import SIGNAL_COLUMNS
 from signalyard.streaming import outputs as out
 
 OUTPUT_KINDS = ("table", "json", "parquet", "text")
@@ -136,3 +138,19 @@ def start_ingest(
                          trigger=trigger, name=f"{tag}-quarantine-{tables['quarantine']}", conform=False)
         )
     return run
+
+
+def start_deduplicated_ingest(
+    records: DataFrame, table: str, path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append each signal of a record stream to ``table`` once, however often it is sent or replayed.
+
+    Records carry the same signal if device, signal and time are equal. A
+    negative time is no valid one; such records are the same only at the same
+    topic, partition and offset. The state keeps every signal's columns, so a
+    copy is recognised however late it comes: give it a RocksDB state store.
+    """
+    decoded = decode_signals(records, on_malformed="drop", with_position=True, header_time=True)
+    untimed = F.when(F.col("timestamp") < 0, F.struct("topic", "partition", "offset"))
+    once = decoded.withColumn("place", untimed).dropDuplicates([*SIGNAL_COLUMNS, "place"])
+    return out.to_table(once, table, checkpoint, path=path, trigger=trigger)

@@ -12,6 +12,7 @@ named by the batch, with overwrite, so a replay rewrites the same files.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,15 +50,17 @@ def to_table(
     nothing. Its data stands in ``path``, one folder per batch.
     """
     rows = conform_signals(signals) if conform else signals
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+    append = partial(append_batch, table=table, path=path)
+    return stream_writer(rows, name or f"table-{table}", checkpoint, trigger).foreachBatch(guarded(append)).start()
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        BatchFolders(batch.sparkSession, path).add(batch_id, batch)
-        batch.sparkSession.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'"
-        )
 
-    return stream_writer(rows, name or f"table-{table}", checkpoint, trigger).foreachBatch(guarded(append)).start()
+def append_batch(batch: DataFrame, batch_id: int, table: str, path: str) -> None:
+    """Add one batch to a table whose data stand in ``path``; a batch that it holds already changes nothing."""
+    BatchFolders(batch.sparkSession, path).add(batch_id, batch)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batch.schema.fields)
+    batch.sparkSession.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'"
+    )
 
 
 def read_table(spark: SparkSession, table: str, schema: T.StructType | str = SIGNAL_SCHEMA) -> DataFrame:

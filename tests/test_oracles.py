@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from signalyard.plans import archive, commits, devices, records, saved, streams
 
-TABLES = ["signal_records", "device_signals", "archive_lines", "json_signal_lines", "offset_commits"]
+TABLES = ["signal_records", "device_signals", "archive_lines", "json_signal_lines", "offset_commits", "ingested_signals"]
 
 CASES = [
     ("count_rows", records.count_rows, records.COUNT_ROWS_SQL),
@@ -58,6 +58,12 @@ CASES = [
     ("ingest_signals_all_outputs", streams.ingest_signals_all_outputs, streams.INGEST_SIGNALS_ALL_OUTPUTS_SQL),
     ("replay_ingest_from_commits", streams.replay_ingest_from_commits, streams.REPLAY_INGEST_FROM_COMMITS_SQL),
     ("device_last_seen", streams.device_last_seen, streams.DEVICE_LAST_SEEN_SQL),
+    ("alert_on_signal_threshold", streams.alert_on_signal_threshold, streams.ALERT_ON_SIGNAL_THRESHOLD_SQL),
+    ("ingest_signals_deduplicated", streams.ingest_signals_deduplicated, streams.INGEST_SIGNALS_DEDUPLICATED_SQL),
+    ("hourly_signal_rollup", streams.hourly_signal_rollup, streams.HOURLY_SIGNAL_ROLLUP_SQL),
+    ("device_silences", devices.device_silences, devices.DEVICE_SILENCES_SQL),
+    ("device_signal_history", devices.device_signal_history, devices.DEVICE_SIGNAL_HISTORY_SQL),
+    ("archive_vs_table_reconciliation", archive.archive_vs_table_reconciliation, archive.ARCHIVE_VS_TABLE_RECONCILIATION_SQL),
 ]
 
 
