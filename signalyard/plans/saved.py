@@ -94,6 +94,43 @@ class ReadBack:
         self.preview = self.data.limit(rep.PREVIEW_ROWS)
 
 
+def dataset_report(spark: SparkSession, path: str) -> DataFrame:
+    """What a look at a saved JSON dataset shows, as one row per column.
+
+    The columns are the fields of all lines that are JSON objects, and those
+    of the directories. ``type`` is ``bigint`` if all values are integers,
+    ``string`` if any is text or all are null, else the first other type found.
+    ``n_rows`` counts the dataset's non-empty lines; ``preview`` has the
+    column's values in 20 of them, the same ones for every column.
+    """
+    schema = "line string, devType string, signal string"
+
+    def read() -> DataFrame:
+        text = spark.read.schema(src.TEXT_WITH_PARTITIONS).option("lineSep", "\n").text(path)
+        values = [part.file_partition_value(F.col("_metadata.file_path"), c).alias(c) for c in PARTITION_COLUMNS]
+        return text.where("value != ''").select(F.col("value").alias("line"), *values)
+
+    lines = or_empty(spark, read, schema)
+    fields = lines.select(F.explode(F.from_json("line", "map<string,variant>")).alias("name", "value")).where(~F.col("name").isin(PARTITION_COLUMNS))
+    kind = F.schema_of_variant("value")
+    whole = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
+    inferred = fields.groupBy("name").agg(
+        F.max(kind == "STRING").alias("text"),
+        F.max(whole).alias("whole"),
+        F.min(F.when(~whole & ~kind.isin("VOID", "STRING"), F.lower(kind))).alias("other"),
+    )
+    named = F.when(F.col("text"), "string").when(F.col("other").isNotNull(), F.col("other")).when(F.col("whole"), "bigint").otherwise("string")
+    directories = spark.createDataFrame([(c, "string") for c in PARTITION_COLUMNS], "name string, type string")
+    columns = inferred.select("name", named.alias("type")).unionByName(directories)
+
+    as_text = F.transform_values(F.from_json("line", "map<string,variant>"), lambda _, value: F.try_variant_get(value, "$", "string"))
+    shown = lines.limit(rep.PREVIEW_ROWS).select(as_text.alias("fields"), *PARTITION_COLUMNS)
+    sample = shown.agg(F.collect_list(F.struct("fields", *PARTITION_COLUMNS)).alias("sample"))
+    value = lambda row: F.when(F.col("name") == "devType", row["devType"]).when(F.col("name") == "signal", row["signal"]).otherwise(row["fields"][F.col("name")])
+    looked = columns.select("*", rep.count_rows(lines).scalar().alias("n_rows"), sample.scalar().alias("sample"))
+    return looked.select("name", "type", "n_rows", F.transform("sample", value).alias("preview"))
+
+
 def read_back_parquet_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of a saved Parquet dataset read with inference."""
     return ReadBack(spark, _saved_device_signals(spark, data_dir, "parquet"), "parquet").count

@@ -139,14 +139,16 @@ def stream_from_offsets(
     landing: str,
     folder: str,
     topics: str | list[str],
-    explicit: dict[str, int] | None = None,
+    explicit: dict[str, int | dict[int, int]] | None = None,
     policy: str = "latest",
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A landing-folder record stream starting at explicit per-topic offsets,
-    elsewhere by the reset policy (``earliest``, ``latest`` or ``none``).
+    """A landing-folder record stream starting at explicit offsets, elsewhere
+    by the reset policy (``earliest``, ``latest`` or ``none``).
 
+    ``explicit`` has, by topic, one offset for all its partitions or a dict of
+    offsets by partition, which may name partitions that have no records yet.
     Positions are resolved once, from the records present at the first
     start, and stored in ``folder`` beside the stream's checkpoint.
     """
@@ -156,15 +158,18 @@ def stream_from_offsets(
 
     def resolve() -> DataFrame:
         present = read_landing(spark, landing, names, glob=glob)
-        given = None
-        if explicit:
-            by_topic = F.create_map(*[x for t, o in explicit.items() for x in (F.lit(t), F.lit(o))])
-            given = (
-                present.where(F.col("topic").isin(list(explicit)))
-                .select("topic", "partition").distinct()
-                .withColumn("start_offset", by_topic[F.col("topic")])
-            )
-        return resolve_start_offsets(present, given, policy)
+        if not explicit:
+            return resolve_start_offsets(present, None, policy)
+        rows = [
+            (topic, partition, offset)
+            for topic, offsets in explicit.items()
+            for partition, offset in (offsets.items() if isinstance(offsets, dict) else [(None, offsets)])
+        ]
+        asked = spark.createDataFrame(rows, "topic string, asked int, start_offset bigint")
+        here = present.select("topic", "partition").distinct()
+        given = here.join(asked, "topic").where("asked is null or asked = partition").select("topic", "partition", "start_offset")
+        later = asked.where("asked is not null").select("topic", F.col("asked").alias("partition"), "start_offset")
+        return resolve_start_offsets(present, given, policy).unionByName(later.join(here, ["topic", "partition"], "left_anti"))
 
     starts = stored_start_offsets(spark, folder, resolve)
     stream = read_landing(spark, landing, names, stream=True, glob=glob, max_files_per_trigger=max_files_per_trigger)

@@ -80,9 +80,13 @@ def test_partition_values_from_escaped_directories(spark, scratch):
             fh.write('{"devID":"x","timestamp":1}\n\n')
     got = sorted((r.devType or "", r.signal) for r in scan_json_signals(spark, scratch).collect())
     assert got == sorted((v or "", "S") for v in values.values())
-    pruned = scan_json_signals(spark, scratch, {"devType": "DT#1"})
-    assert [r.devType for r in pruned.collect()] == ["DT#1"]
-    assert "PartitionFilters: [isnotnull(devType" in pruned._jdf.queryExecution().executedPlan().toString()
+    # Only the matching directory is listed, whichever way its name is escaped.
+    for value in values.values():
+        pruned = scan_json_signals(spark, scratch, {"devType": value})
+        assert [r.devType for r in pruned.collect()] == [value]
+        assert len(pruned.inputFiles()) == 1
+    assert scan_json_signals(spark, scratch, {"signal": "S"}).count() == len(values)
+    assert scan_json_signals(spark, scratch, {"devType": "nowhere"}).count() == 0
 
 
 def test_conform_signals(spark):

@@ -199,6 +199,25 @@ def test_start_offsets_resolved_once_and_policy_none(spark, scratch):
     assert got == [("x", 0, 2), ("x", 0, 3), ("x", 0, 4), ("x", 0, 5), ("x", 1, 0), ("y", 0, 3)]
 
 
+def test_start_offsets_by_partition(spark, scratch):
+    from signalyard.sources.topics import stream_from_offsets
+
+    def run(given):
+        stream = stream_from_offsets(spark, scratch + "/landing", scratch + "/run", "x,y", given, "earliest")
+        q = (stream.writeStream.format("parquet").option("path", scratch + "/out")
+             .option("checkpointLocation", scratch + "/run/ck").trigger(**BOUNDED).start())
+        out.drain([q])
+        return sorted((r.topic, r.partition, r.offset) for r in spark.read.parquet(scratch + "/out").collect())
+
+    rows = [record("A#B", "S", o, topic="x", partition=p) for o in range(3) for p in (0, 1)] + [record("A#B", "S", 1, topic="y")]
+    _append(records_df(spark, rows), scratch + "/landing")
+    first = [("x", 0, 0), ("x", 0, 1), ("x", 0, 2), ("x", 1, 2)]
+    assert run({"x": {1: 2, 2: 5}, "y": 2}) == first
+    # Partition 2 had no records at the start, but has a start offset; a later start can't change any.
+    _append(records_df(spark, [record("A#B", "S", o, topic="x", partition=2) for o in (4, 5)]), scratch + "/landing")
+    assert run({"x": 0, "y": 0}) == [*first, ("x", 2, 5)]
+
+
 def test_device_last_seen_on_input_without_signals(spark, scratch):
     from signalyard.plans.streams import device_last_seen
 
