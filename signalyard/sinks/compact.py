@@ -9,10 +9,11 @@ them; removing them is left to the owner's retention.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.schema import PARTITION_COLUMNS
+from signalyard.session import table_location
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -27,8 +28,13 @@ def compact_table(spark: SparkSession, table: str, new_location: str, fmt: str =
     The bytes of each directory decide its number of files. Its rows are dealt to that many
     tasks by a hash of their values, so a hot directory isn't written by one task alone, and a
     task that is run again gets the same rows.
+
+    Rows appended to the old location meanwhile are carried over, before the
+    swap and once more after it, for appends that were under way.
     """
+    spark.catalog.refreshTable(table)
     df = spark.table(table)
+    old_location, done = table_location(spark, table), set(df.inputFiles())
     files = df.select(*partition_by, "_metadata.file_path", "_metadata.file_size").distinct()
     shares = files.groupBy(*[F.col(c).alias(f"_dir_{c}") for c in partition_by]).agg(
         F.ceil(F.sum("file_size") / TARGET_FILE_BYTES).alias("_files")
@@ -37,10 +43,24 @@ def compact_table(spark: SparkSession, table: str, new_location: str, fmt: str =
     share = F.pmod(F.xxhash64(*[df[c] for c in df.columns]), F.col("_files"))
     dealt = df.join(shares, same_dir).withColumn("_share", share).repartition(*partition_by, "_share").select(df.columns)
     dealt.write.mode("errorifexists").format(fmt).partitionBy(*partition_by).save(new_location)
+    _carry_over(df, old_location, done, new_location, fmt, partition_by)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_location}'")
+    _carry_over(df, old_location, done, new_location, fmt, partition_by)
     spark.catalog.refreshTable(table)
 
 
+def _carry_over(df: DataFrame, old: str, done: set[str], new: str, fmt: str, partition_by: list[str]) -> None:
+    """Append the rows of files under ``old`` that aren't in ``done`` to ``new``, and add these files to ``done``."""
+    spark = df.sparkSession
+    reader = spark.read.schema(df.schema).format(fmt)
+    late = sorted(set(reader.load(old).inputFiles()) - done)
+    if late:
+        # The listed names are URIs, in which the escapes of directory names are escaped again.
+        paths = [spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri)).toString() for uri in late]
+        reader.option("basePath", old).load(paths).select(df.columns).write.mode("append").format(fmt).partitionBy(*partition_by).save(new)
+        done.update(late)
+
+
 PARTITION_TRACKING = "spark.sql.hive.manageFilesourcePartitions"
 
 

@@ -6,15 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.operators.archive import parse_archive
 from signalyard.operators.reconcile import repaired_signals
+from signalyard.session import table_location
 from signalyard.sinks.files import write_rejects
 from signalyard.streaming.batches import BatchFolders
 
 
-def table_location(spark: SparkSession, table: str) -> str:
-    """Where the data of a catalog table stands."""
-    return next(r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect() if r.col_name == "Location")
-
-
 def repair_table(spark: SparkSession, table: str, lines: DataFrame, location: str, unparsed_path: str, root: str = "all") -> None:
     """Give ``table`` each signal as often as the archive ``lines(file_path, line)`` under ``root`` hold it.
 

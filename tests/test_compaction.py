@@ -29,3 +29,24 @@ def test_files_follow_the_size_of_each_directory(spark, sf001, scratch, monkeypa
         assert 1 <= files <= -(-size // target)
         counts[files > 1] += 1
     assert counts[True] and counts[False]
+
+
+def test_rows_appended_during_a_compaction_stay(spark, scratch, monkeypatch):
+    from signalyard.schema import SIGNAL_SCHEMA
+    from signalyard.sinks import compact
+    from signalyard.sinks.files import write_partitioned
+
+    rows = lambda day: spark.createDataFrame([("a", "T/1", "S", day), ("b", "Dé", "S", day)], SIGNAL_SCHEMA)
+    for day in range(3):
+        write_partitioned(rows(day), scratch + "/old", "parquet")
+    compact.create_partitioned_table(spark, "default.compacted_late", scratch + "/old")
+    late, carry_over = iter([10, 11]), compact._carry_over
+
+    def after_an_append(*args):
+        write_partitioned(rows(next(late)), scratch + "/old", "parquet")
+        carry_over(*args)
+
+    monkeypatch.setattr(compact, "_carry_over", after_an_append)
+    compact.compact_table(spark, "default.compacted_late", scratch + "/new")
+    found = sorted((r.devType, r.timestamp) for r in spark.table("default.compacted_late").collect())
+    assert found == sorted((t, day) for t in ("T/1", "Dé") for day in (0, 1, 2, 10, 11))
