@@ -11,7 +11,7 @@ import base64
 import struct
 import uuid
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -49,6 +49,7 @@ HEADER_COLUMNS = {
 RANGE_BYTES = 128 << 20
 BATCH_BYTES = 8 << 20
 MAGIC = b"\x1f\x8b\x08"
+BLANK_LINE = b"\r\n\r\n"
 MANIFEST = "_records-"
 PUSHDOWN_CONF = "spark.sql.python.filterPushdown.enabled"
 
@@ -110,21 +111,37 @@ class _Member:
     """A record inflated as far as it is asked for."""
 
     def __init__(self, window: _Window, start: int):
-        self.window, self.start, self.at, self.text = window, start, start, b""
+        self.window, self.start, self.at, self.text = window, start, start, bytearray()
         self.inflate = zlib.decompressobj(31)
 
-    def fill(self, until: Callable[[bytes], bool], keep: bool = True, step: int = 16 << 10) -> None:
-        while not until(self.text) and not self.inflate.eof and self.at < self.window.size:
-            raw = self.window.read(self.at, step)
-            self.at += len(raw)
-            more = self.inflate.decompress(raw)
-            self.text = self.text + more if keep else b""
+    def more(self) -> bool:
+        """Inflate the next piece; False at the end of the record."""
+        if self.inflate.eof or self.at >= self.window.size:
+            return False
+        raw = self.window.read(self.at, 16 << 10)
+        self.at += len(raw)
+        self.text += self.inflate.decompress(raw)
+        return True
+
+    def find(self, mark: bytes, start: int = 0) -> int:
+        """Where ``mark`` first stands from ``start`` on, else the length of the record."""
+        while (found := self.text.find(mark, start)) < 0:
+            start = max(start, len(self.text) - len(mark) + 1)
+            if not self.more():
+                return len(self.text)
+        return found
+
+    def part(self, start: int, end: int) -> bytes:
+        while len(self.text) < end and self.more():
+            pass
+        return bytes(memoryview(self.text)[start:end])
 
     def end(self) -> int:
         head = self.window.read(self.start, 24)
         if head[3] & 4 and head[12:14] == b"sl":
             return self.start + struct.unpack("<I", head[16:20])[0]
-        self.fill(lambda _: False, keep=False)
+        while self.more():
+            self.text.clear()
         return self.at - len(self.inflate.unused_data)
 
 
@@ -192,23 +209,19 @@ class WarcReader(DataSourceReader):
         at = _next_member(window, start, end) if start else start
         while at < end:
             member = _Member(window, at)
-            member.fill(lambda text: b"\r\n\r\n" in text)
-            head, _, rest = member.text.partition(b"\r\n\r\n")
-            fields = _fields(head)
+            start = member.find(BLANK_LINE) + len(BLANK_LINE)
+            fields = _fields(member.part(0, start))
             row = {column: fields.get(name) for column, name in HEADER_COLUMNS.items()}
             if self._wanted(row):
-                length = int(fields["content-length"])
-                need = len(head) + 4 + length if self.with_payload else 0
-                member.fill((lambda text, n=need: len(text) >= n) if need else (lambda text, n=len(head): b"\r\n\r\n" in text[n + 4 :]))
-                block = member.text[len(head) + 4 : len(head) + 4 + length]
-                http, payload = {}, block
+                stop = start + int(fields["content-length"])
+                http = {}
                 if "application/http" in fields.get("content-type", ""):
-                    lines, _, payload = block.partition(b"\r\n\r\n")
-                    http = _fields(lines)
+                    body = min(member.find(BLANK_LINE, start) + len(BLANK_LINE), stop)
+                    http, start = _fields(member.part(start, body)), body
                 digest = fields.get("warc-payload-digest", "")
                 row["payload_digest"] = base64.b32decode(digest[5:]).hex() if digest.startswith("sha1:") else digest or None
-                row["payload_bytes"] = int(http.get("content-length", len(payload)))
-                row["payload"] = payload if self.with_payload and row["record_type"] != "revisit" else None
+                row["payload_bytes"] = int(http.get("content-length", stop - start))
+                row["payload"] = member.part(start, stop) if self.with_payload and row["record_type"] != "revisit" else None
                 yield row
             at = member.end()
 

@@ -1,5 +1,7 @@
 import gzip
+import random
 from hashlib import sha1
+from time import perf_counter
 
 import pytest
 
@@ -55,3 +57,17 @@ def test_filters_are_pushed(spark, pages, tmp_path):
 def test_no_pages(spark, pages, tmp_path):
     warc.write_warc(warc.page_records(pages.limit(0)), str(tmp_path / "a"))
     assert warc.read_warc(spark, str(tmp_path / "a")).count() == 0
+
+
+def test_reading_a_payload_takes_time_in_proportion_to_its_length(tmp_path):
+    def seconds(size):
+        noise = random.Random(size).randbytes(size)  # does not compress, so it is read in many pieces
+        row = {"record_type": "response", "record_id": "r", "target_uri": "u", "payload_digest": "00" * 20, "refers_to": None}
+        path = tmp_path / f"{size}.warc.gz"
+        path.write_bytes(warc.gzip_member(warc.record(row | {"payload_bytes": size, "payload": noise}, "2024-01-01T00:00:00Z")))
+        reader, start = warc.WarcReader({"path": str(path)}), perf_counter()
+        (found,) = (r for p in reader.partitions() for b in reader.read(p) for r in b.to_pylist())
+        assert found["payload"] == noise
+        return perf_counter() - start
+
+    assert seconds(64_000_000) < 12 * seconds(16_000_000) + 1
