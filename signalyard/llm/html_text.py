@@ -6,17 +6,20 @@ everywhere is boilerplate. Importance is entropy, relative to the most that so m
 have. On each page, branches of low importance are removed.
 
 Two things need no statistics: elements that declare themselves as menus, adverts and the like go
-even if they vary (but not an article that they hold, if it is the page's only one), and what stands in an article or main element stays even if many pages
-share it. The branches outside are scored on every page, with or without such an element.
+even if they vary, and what stands in an article or main element stays even if many pages share it.
+A page's only articles also stay within an element that just its class or id declares, as such names
+often mean the layout. The branches outside are scored on every page, with or without an article.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,17 +30,15 @@ from signalyard.session import load_table
 
 #: Least importance, from 0 to 1, of a branch that stays, and the distinct pages needed to tell.
 LEAST_IMPORTANCE, LEAST_PAGES = 0.3, 5
-#: Least characters outside article and main elements that say something of their own.
-LEAST_OUTSIDE = 20
 
-_TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*"|'[^']*')*+[^>]*)>|<[!?/][^>]*(?:>|\Z)""",
-    re.DOTALL,
-)
+_OTHER_MARKUP = r"<!--.*?(?:-->|\Z)|<[!?/][^>]*(?:>|\Z)"
+_NAME = r"<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)"
+_TAG = re.compile(rf"""{_NAME}(?P<attributes>(?:[^>"']++|"[^"]*"|'[^']*')*+[^>]*+)(?P<end>>|\Z)|{_OTHER_MARKUP}""", re.DOTALL)
+#: For pages in which a quote is never closed: a tag ends at the next ">", in quotes or not.
+_UNQUOTED_TAG = re.compile(rf"{_NAME}(?P<attributes>[^>]*+)(?P<end>>|\Z)|{_OTHER_MARKUP}", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 _HOST = r"^\w[\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
 _WORDS = re.compile(r"[a-z]+")
-_HEADING = re.compile(r"/h[1-6](?![^./])")
 _SPACE = re.compile(r"\s+")
 
 #: Elements whose content is never text of the page; they end at their own end tag only.
@@ -85,6 +86,19 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 DROPPED, GONE = 1, 2
 
 
+class Block(NamedTuple):
+    """A text with the branch it stands in. Branches are numbered by hashes of their elements."""
+
+    branch: int
+    above: int
+    in_content: bool
+    text: str
+
+
+def _hash(*parts: str) -> int:
+    return int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
 def _named(value: str, names: set[str]) -> bool:
     """Whether a whole name of a class or id attribute is made of ``names``, and not just a part of it."""
     told = (set(_WORDS.findall(name)) for name in value.split())
@@ -95,12 +109,12 @@ def _declared(name: str, attributes: list[tuple[str, str]], in_content: bool) ->
     """DROPPED or GONE if an element declares itself as something other than the page's text, else 0."""
     if name == "template":
         return GONE
-    found = DROPPED if name in BOILERPLATE or name == "header" and not in_content else 0
+    found = GONE if name in BOILERPLATE or name == "header" and not in_content else 0
     for attribute, value in attributes:
         if attribute == "hidden":
             return GONE
         if attribute == "aria-hidden" and value == "true" or attribute == "role" and value in BOILERPLATE_ROLES:
-            found = DROPPED
+            return GONE
         if attribute not in ("class", "id") or name in ("html", "body"):
             continue
         if name in CONTENT:
@@ -111,14 +125,15 @@ def _declared(name: str, attributes: list[tuple[str, str]], in_content: bool) ->
         elif _named(value, COMMENT_NAMES):
             return GONE
         elif _named(value, BOILERPLATE_NAMES if in_content else BOILERPLATE_NAMES | {"header"}):
-            found = DROPPED
+            found = max(found, DROPPED)
     return found
 
 
 @dataclass
 class _Element:
     name: str
-    branch: str
+    branch: int
+    above: int
     in_content: bool
     dropped: int = 0
     caption: bool = False
@@ -134,65 +149,78 @@ class _Page:
     """Elements open at one point of a page, and the text gathered since the last block ended."""
 
     def __init__(self) -> None:
-        self.open = [_Element("", "", False)]
+        self.open = [_Element("", 0, 0, False)]
+        self.names = Counter[str]()
         self.parts: list[str] = []
-        self.found: list[tuple[str, bool, str]] = []
+        self.found: list[Block] = []
         self.held: list[bool] = []
 
     def end_block(self) -> None:
         said = _SPACE.sub(" ", unescape("".join(self.parts))).strip()
         self.parts.clear()
         if said:
-            self.found.append((self.open[-1].branch, self.open[-1].in_content, said))
-            self.held.append(self.open[-1].held)
+            last = self.open[-1]
+            self.found.append(Block(last.branch, last.above, last.in_content, said))
+            self.held.append(last.held)
+
+    def close(self, at: int) -> None:
+        """End the open elements from place ``at`` on."""
+        for element in self.open[at:]:
+            self.names[element.name] -= 1
+        del self.open[at:]
 
     def start(self, name: str, attributes: str) -> None:
         if name in BLOCK:
             self.end_block()
             block = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i].name in BLOCK), 0)
             if self.open[block].name in ("p", "head"):
-                del self.open[block:]
+                self.close(block)
             for i in range(len(self.open) - 1, 0, -1):
                 if self.open[i].name in ENDED_BY.get(name, ()):
-                    del self.open[i:]
+                    self.close(i)
                 elif self.open[i].name in CONTAINERS:
                     break
         if name in VOID:
             return
         above = self.open[-1]
         pairs = [(k.lower(), v.strip("\"'").lower()) for k, v in _ATTRIBUTE.findall(attributes)] if attributes else []
-        branch = above.branch
+        branch = above.branch, above.above
         if name in BLOCK:
-            branch += "/" + ".".join([name, *(v for k, v in pairs if k in ("class", "id"))])
+            branch = _hash(str(above.branch), name, *(v for k, v in pairs if k in ("class", "id"))), above.branch
         declared = _declared(name, pairs, above.in_content)
         dropped, held = max(above.dropped, declared), above.held
         if name in CONTENT and dropped == DROPPED and not declared:
             dropped, held = 0, True
         caption = above.in_content if name in FORMS else above.caption and name not in BLOCK
-        self.open.append(_Element(name, branch, above.in_content or name in CONTENT, dropped, caption, held))
+        self.names[name] += 1
+        self.open.append(_Element(name, *branch, above.in_content or name in CONTENT, dropped, caption, held))
 
     def end(self, name: str) -> None:
-        at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i].name == name), 0)
         if name in BLOCK:
             self.end_block()
-        elif any(e.name in BLOCK for e in self.open[at:]):
-            return  # an inline element ends within its block
-        if at:
-            del self.open[at:]
-
-    def told(self) -> list[tuple[str, bool, str]]:
-        """The blocks found. Articles in dropped elements count if there are no others and the rest says less."""
+        if not self.names[name]:
+            return
+        for at in range(len(self.open) - 1, 0, -1):
+            if self.open[at].name == name:
+                return self.close(at)
+            if name not in BLOCK and self.open[at].name in BLOCK:
+                return  # an inline element ends within its block
+
+    def told(self) -> list[Block]:
+        """The blocks found. Articles in dropped elements count if the page has no others."""
         rest = [b for b, held in zip(self.found, self.held, strict=True) if not held]
-        size = sum(len(text) for _, _, text in rest)
-        if any(b[1] for b in rest) or sum(len(text) for _, _, text in self.found) <= 2 * size:
-            return rest
-        return self.found
+        return rest if any(b.in_content for b in rest) else self.found
 
 
-def blocks(html: str) -> list[tuple[str, bool, str]]:
-    """``(branch, in content, text)`` of each non-empty block that no element declares as boilerplate."""
-    page, at = _Page(), 0
-    while tag := _TAG.search(html, at):
+def blocks(html: str) -> list[Block]:
+    """The non-empty blocks of a page that no element declares as boilerplate."""
+    page, at, pattern, last = _Page(), 0, _TAG, html.rfind(">")
+    while tag := pattern.search(html, at):
+        if tag["name"] and not tag["end"]:
+            if tag.start() > last:
+                break  # what no tag can end is text
+            pattern = _UNQUOTED_TAG
+            continue
         if not page.open[-1].silent:
             page.parts.append(html[at : tag.start()])
         at = tag.end()
@@ -200,7 +228,7 @@ def blocks(html: str) -> list[tuple[str, bool, str]]:
         if tag["close"]:
             page.end(name)
         elif name in RAW:
-            end = re.compile(rf"</{name}\b[^>]*>", re.IGNORECASE).search(html, at)
+            end = re.compile(rf"</{name}\b[^>]*+(?:>|\Z)", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
         elif name:
             if name == "br":
@@ -212,20 +240,9 @@ def blocks(html: str) -> list[tuple[str, bool, str]]:
     return page.told()
 
 
-def main_blocks(html: str, removed: Collection[str] = ()) -> list[tuple[str, bool, str]]:
-    """The blocks of article and main elements, and those outside whose branch isn't ``removed``.
-
-    If all that is left outside is a few words without a heading, it goes too.
-    """
-    found = [b for b in blocks(html) if b[1] or b[0] not in removed]
-    content = [b for b in found if b[1]]
-    outside = [b for b in found if not b[1]]
-    told = sum(len(text) for _, _, text in outside) >= LEAST_OUTSIDE or any(_HEADING.search(branch) for branch, _, _ in outside)
-    return found if told or not content else content
-
-
-def _hash(*parts: str) -> int:
-    return int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+def main_blocks(html: str, removed: Collection[int] = ()) -> list[Block]:
+    """The blocks of article and main elements, and those outside whose branch isn't ``removed``."""
+    return [b for b in blocks(html) if b.in_content or b.branch not in removed]
 
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,18 +252,20 @@ def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
             found = blocks(html or "")
-            texts: dict[str, list[str]] = {}
-            for branch, in_content, text in found:
-                if not in_content:
-                    texts.setdefault(branch, []).append(text)
+            texts: dict[int, list[str]] = {}
+            beside: dict[int, list[str]] = {}
+            for block in found:
+                beside.setdefault(block.above, []).append(str(block.branch))
+                if not block.in_content:
+                    texts.setdefault(block.branch, []).append(block.text)
             if not texts:
                 continue
-            above = lambda branch: branch.rpartition("/")[0]
-            shapes = {above(b): _hash(*(x for x, _, _ in found if above(x) == above(b))) for b in texts}
-            page = _hash(*(text for _, _, text in found))
-            rows += [(host, b, _hash(*said), shapes[above(b)], page) for b, said in texts.items()]
+            above = {b.branch: b.above for b in found}
+            shapes = {parent: _hash(*branches) for parent, branches in beside.items()}
+            page = _hash(*(b.text for b in found))
+            rows += [(host, b, _hash(*said), shapes[above[b]], page) for b, said in texts.items()]
         columns = zip(*rows, strict=True) if rows else [[]] * 5
-        kinds = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
+        kinds = [pa.string(), *[pa.int64()] * 4]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
 
@@ -255,7 +274,7 @@ def boilerplate_branches(pages: DataFrame) -> DataFrame:
 
     Copies of a page count once, so that what many copies share isn't taken for boilerplate.
     """
-    nodes = pages.mapInArrow(_nodes, "host string, branch string, content long, presentation long, page long").distinct()
+    nodes = pages.mapInArrow(_nodes, "host string, branch long, content long, presentation long, page long").distinct()
     told = nodes.select("host", "branch", F.expr("stack(2, 0, content, 1, presentation) as (kind, value)"))
     counts = told.groupBy("host", "branch", "kind", "value").count()
     total = F.sum("count")
@@ -271,7 +290,7 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
         for html, removed in zip(batch.column("html").to_pylist(), batch.column("removed").to_pylist(), strict=True):
-            texts.append("\n\n".join(text for _, _, text in main_blocks(html or "", removed or ())))
+            texts.append("\n\n".join(b.text for b in main_blocks(html or "", set(removed or ()))))
         yield pa.RecordBatch.from_arrays([batch.column("page"), pa.array(texts, pa.string())], ["page", "text"])
 
 
