@@ -25,7 +25,7 @@ from signalyard.operators.archive import parse_archive_path
 from signalyard.sources.files import read_saved, read_text_archive
 from signalyard.sources.topics import from_start_offsets, read_landing, stored_start_offsets, stream_from_offsets
 from signalyard.streaming import outputs as out
-from signalyard.streaming.ingest import IngestRun, start_deduplicated_ingest, start_ingest
+from signalyard.streaming.ingest import OUTPUT_KINDS, IngestRun, start_deduplicated_ingest, start_ingest
 from signalyard.streaming.rollup import hourly_summary, start_hourly_rollup
 from signalyard.streaming.alerts import alert_table, start_signal_alerts
 from signalyard.streaming.batches import BatchFolders
@@ -175,7 +175,7 @@ def ingest_signals_to_text_archive(spark: SparkSession, data_dir: str) -> DataFr
 
 def ingest_signals_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every output of the ingest job from one decoded stream; rows held per output."""
-    run = _run_ingest(spark, data_dir, "ingest-all", signal=SIGNAL, kinds=("table", "json", "parquet", "text"), on_malformed="drop")
+    run = _run_ingest(spark, data_dir, "ingest-all", signal=SIGNAL, kinds=OUTPUT_KINDS, on_malformed="drop", land=True)
     parts = []
     for root in ("all", "filtered"):
         parts.append(out.read_table(spark, run.tables[root]).select(F.lit("table").alias("output"), F.lit(root).alias("root"), F.lit(0).alias("rejected")))
@@ -187,7 +187,7 @@ def ingest_signals_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(_read_archive(spark, run.paths[f"text:{root}"], root).select(
             F.lit("text").alias("output"), F.lit(root).alias("root"), F.lit(0).alias("rejected")))
     # One empty marker per output, so that those without rows are reported too.
-    pairs = [(output, root, -1) for output in ("table", "json", "parquet", "text") for root in ("all", "filtered")]
+    pairs = [(output, root, -1) for output in OUTPUT_KINDS for root in ("all", "filtered")]
     rows = spark.createDataFrame(pairs, "output string, root string, rejected int")
     for p in parts:
         rows = rows.unionByName(p)

@@ -11,7 +11,9 @@ chosen signal). Kinds:
 * quarantine (optional): malformed records with position and reason.
 
 Every output is a separate streaming query with its own checkpoint under the
-run folder, so a restart resumes each exactly where it stopped.
+run folder, so a restart resumes each exactly where it stopped. With many
+outputs, the decoded stream can be landed once and feed them all from there;
+otherwise each output reads and decodes the records for itself.
 """
 
 from __future__ import annotations
@@ -65,6 +67,21 @@ def ingest_names(folder: str, tag: str) -> tuple[dict[str, str], dict[str, str]]
     return tables, paths
 
 
+def land_stream(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> tuple[StreamingQuery, DataFrame]:
+    """Write a stream to ``path`` as Parquet, and stream it from there.
+
+    With a bounded trigger this waits until all available input is written,
+    so that bounded readers find it.
+    """
+    spark = df.sparkSession
+    query = out.stream_writer(df, f"landing-{path}", checkpoint, trigger).format("parquet").option("path", path).start()
+    if trigger == out.BOUNDED_TRIGGER:
+        out.drain([query])
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)  # a stream can't start on a missing folder
+    return query, spark.readStream.schema(df.schema).parquet(path)
+
+
 def start_ingest(
     records: DataFrame,
     folder: str,
@@ -76,6 +93,7 @@ def start_ingest(
     zone: str = "UTC",
     database: str = "default",
     tag: str = "signals",
+    land: bool = False,
 ) -> IngestRun:
     """Start the ingest outputs over a stream of records.
 
@@ -83,23 +101,27 @@ def start_ingest(
     the shipped job does; ``'drop'`` leaves such records out. With
     ``quarantine`` the malformed records are kept in a third table instead,
     nothing ever fails, and the signal tables carry each record's topic,
-    partition and offset. Calling it again with the same ``folder`` resumes
-    from the checkpoints.
+    partition and offset. With ``land`` the records are decoded once, into
+    ``folder/decoded``, which then feeds the outputs. Calling it again with the
+    same ``folder`` resumes from the checkpoints.
     """
     for kind in kinds:
         if kind not in OUTPUT_KINDS:
             raise ValueError(f"unknown output kind {kind!r}")
     policy = "drop" if quarantine else on_malformed
     decoded = decode_signals(records, on_malformed=policy, with_position=quarantine)
-    if policy == "drop":
+    run = IngestRun(folder=folder)
+    ck = f"{folder}/checkpoints"
+    if land:
+        landing, decoded = land_stream(decoded, f"{folder}/decoded", f"{ck}/decoded", trigger)
+        run.queries.append(landing)
+    if policy == "drop" and not land:
         # Dropping malformed records lets the filtered output test raw value bytes first.
         filtered = decoded_signal_rows(records, signal, with_position=quarantine)
     else:
         filtered = filter_signal(decoded, signal)
     streams = {"all": decoded, "filtered": filtered}
     tables, paths = ingest_names(folder, tag)
-    run = IngestRun(folder=folder)
-    ck = f"{folder}/checkpoints"
     rejecting: set[str] = set()
     for kind in kinds:
         for root in ROOTS:

@@ -3,6 +3,7 @@ import os
 import shutil
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -30,7 +31,8 @@ def _append(df, landing):
     df.coalesce(1).write.mode("append").parquet(landing)
 
 
-def test_stream_equals_batch_and_restarts_add_nothing(spark, scratch):
+@pytest.mark.parametrize("land", [False, True])
+def test_stream_equals_batch_and_restarts_add_nothing(spark, scratch, land):
     landing = scratch + "/landing"
     slices = _slices(spark)
     for s in slices[:2]:
@@ -39,7 +41,7 @@ def test_stream_equals_batch_and_restarts_add_nothing(spark, scratch):
 
     def run():
         stream = read_landing(spark, landing, "t", stream=True, max_files_per_trigger=1)
-        r = start_ingest(stream, folder, signal="SIGNAL3", kinds=("table", "text"), on_malformed="drop", trigger=BOUNDED, tag="st")
+        r = start_ingest(stream, folder, signal="SIGNAL3", kinds=("table", "text"), on_malformed="drop", trigger=BOUNDED, tag="st", land=land)
         r.drain()
         return r
 
@@ -55,7 +57,7 @@ def test_stream_equals_batch_and_restarts_add_nothing(spark, scratch):
     dirs = [d for d, _, files in os.walk(r.paths["text:filtered"]) if any(f.startswith("part-") for f in files)]
     assert len(dirs) == 2
     dirs_all = [d for d, _, files in os.walk(r.paths["text:all"]) if any(f.startswith("part-") for f in files)]
-    assert len(dirs_all) == 3
+    assert len(dirs_all) == (2 if land else 3)  # two landed slices reach the outputs as one batch
 
 
 def test_strict_stream_fails_on_malformed(spark, scratch):
