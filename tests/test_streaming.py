@@ -328,3 +328,25 @@ def test_stream_equals_batch_for_any_split(spark, tmp_path_factory, cuts):
     batch = filter_signal(decode_signals(records_df(spark, rows), on_malformed="drop"), "SIGNAL3")
     got = Counter(tuple(r) for r in spark.read.schema(batch.schema).parquet(scratch + "/out").collect())
     assert got == Counter(tuple(r) for r in batch.collect())
+
+
+def test_one_output_restarts_alone(spark, scratch):
+    landing, folder = scratch + "/landing", scratch + "/run"
+    slices = _slices(spark)
+
+    def run(*kinds):
+        stream = read_landing(spark, landing, "t", stream=True)
+        started = start_ingest(stream, folder, kinds=kinds, on_malformed="drop", trigger=BOUNDED, tag="alone")
+        started.drain()
+        return started
+
+    def lines(r):
+        return spark.read.option("recursiveFileLookup", "true").text(r.paths["text:all"]).count()
+
+    _append(slices[0], landing)
+    both = run("table", "text")
+    _append(slices[1], landing)
+    run("text")
+    assert (spark.table(both.tables["all"]).count(), lines(both)) == (2, 4)
+    run("table", "text")
+    assert (out.read_table(spark, both.tables["all"]).count(), lines(both)) == (4, 4)
