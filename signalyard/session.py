@@ -18,17 +18,15 @@ def shared_root(spark: SparkSession) -> str:
 
     On a cluster this setting must name storage every executor can reach.
     Only a local session without it gets a fresh temporary folder, which is
-    then recorded in the session.
+    then the checkpoint folder of its context.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs that write")
-    root = tempfile.mkdtemp(prefix="signalyard-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="signalyard-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
