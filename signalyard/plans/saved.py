@@ -15,6 +15,7 @@ from signalyard.schema import conform_signals as conform
 from signalyard.session import fresh_dir, fresh_name, load_table, or_empty
 from signalyard.sinks import files as sink
 from signalyard.sources import files as src
+from signalyard.sources.lines import read_lines
 from signalyard.streaming.outputs import read_table
 
 JSON_LINES = "json_signal_lines"
@@ -83,14 +84,14 @@ class ReadBack:
 
     def __init__(self, spark: SparkSession, path: str, fmt: str):
         fmt = src.saved_format(fmt)
-        self.data = src.read_saved(spark, path, fmt)
-        self.schema = rep.schema_rows(spark, self.data.schema)
         if fmt == "json":
-            text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
-            lines = or_empty(spark, lambda: text.text(path), "value string")
-            self.count = rep.count_rows(lines.where(F.col("value") != F.lit("")))
+            lines = src.saved_lines(read_lines(spark, path))
+            self.data = src.infer_json(lines)
+            self.count = rep.count_rows(lines)
         else:
+            self.data = src.read_saved(spark, path, fmt)
             self.count = rep.count_rows(self.data)
+        self.schema = rep.schema_rows(spark, self.data.schema)
         self.preview = self.data.limit(rep.PREVIEW_ROWS)
 
 
