@@ -104,14 +104,7 @@ def dataset_report(spark: SparkSession, path: str) -> DataFrame:
     ``n_rows`` counts the dataset's non-empty lines; ``preview`` has the
     column's values in 20 of them, the same ones for every column.
     """
-    schema = "line string, devType string, signal string"
-
-    def read() -> DataFrame:
-        text = spark.read.schema(src.TEXT_WITH_PARTITIONS).option("lineSep", "\n").text(path)
-        values = [part.file_partition_value(F.col("_metadata.file_path"), c).alias(c) for c in PARTITION_COLUMNS]
-        return text.where("value != ''").select(F.col("value").alias("line"), *values)
-
-    lines = or_empty(spark, read, schema)
+    lines = src.saved_lines(read_lines(spark, path)).withColumnRenamed("value", "line")
     fields = lines.select(F.explode(F.from_json("line", "map<string,variant>")).alias("name", "value")).where(~F.col("name").isin(PARTITION_COLUMNS))
     kind = F.schema_of_variant("value")
     whole = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT")

@@ -24,3 +24,4 @@ def test_columns_types_and_preview(spark, scratch):
                     ("D/2", None, None, "3", None), ("D/2", None, None, "4", "5")}
     assert json.loads(json.dumps(found["fw"].preview)).count("1.5") == 1
     assert {r.name for r in dataset_report(spark, scratch + "/none").collect()} == {"devType", "signal"}
+    assert dataset_report(spark, scratch + "/d").inputFiles() == []  # no list of files in the driver
