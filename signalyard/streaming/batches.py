@@ -30,15 +30,15 @@ class BatchFolders:
         names = [status.getPath().getName() for status in self._files.listStatus(root)]
         return dict(sorted((int(name.split("-")[1]), name) for name in names if name.startswith("batch-")))
 
-    def add(self, batch_id: int, rows: DataFrame, note: str | int = "") -> bool:
-        """Commit ``rows`` as one batch; False if it was committed before."""
+    def add(self, batch_id: int, rows: DataFrame, note: str | int = "", **options: int) -> bool:
+        """Commit ``rows`` as one batch, written with ``options``; False if it was committed before."""
         known = self.committed()
         if batch_id in known:
             return False
         if known and max(known) > batch_id:
             raise ValueError(f"{self.root} holds later batches than {batch_id}: it belongs to another checkpoint")
         pending = f"{self.root}/_pending-{batch_id}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(pending)
+        rows.write.options(**options).parquet(pending)
         name = f"batch-{batch_id}-{note}" if note != "" else f"batch-{batch_id}"
         if not self._files.rename(self._path(pending), self._path(f"{self.root}/{name}")):
             raise OSError(f"can't rename {pending} to {name}")

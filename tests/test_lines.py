@@ -1,13 +1,15 @@
 """Datasets of many small files: each line is read once, and the driver holds no list of the files."""
 
 import os
+import time
 from collections import Counter
 
 from pyarrow import fs
 
 from signalyard.plans.saved import ReadBack
 from signalyard.sources import lines as src
-from signalyard.sources.files import scan_json_signals
+from signalyard.sources.files import scan_json_signals, stream_json_signals, watch_new_files
+from signalyard.streaming.outputs import BOUNDED_TRIGGER
 
 
 def save(root, names):
@@ -40,3 +42,21 @@ def test_ranges_of_a_file_hold_each_line_once(scratch, monkeypatch):
         ranges = src._ranges(fs.LocalFileSystem().get_file_info(f"{scratch}/f"))
         found = [line for r in ranges for line in src._lines(fs.LocalFileSystem(), *r)]
         assert sorted(found) == sorted(text.split(b"\n")), step
+
+
+def test_stream_reads_each_file_once(spark, scratch):
+    def run():
+        stream = stream_json_signals(spark, f"{scratch}/in", f"{scratch}/found", max_files_per_trigger=2)
+        query = stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ck").trigger(**BOUNDED_TRIGGER).start(f"{scratch}/out")
+        query.awaitTermination()
+        return Counter(r.timestamp for r in spark.read.parquet(f"{scratch}/out").collect())
+
+    save(f"{scratch}/in", range(5))
+    assert run() == run() == dict.fromkeys(range(5), 2)
+    save(f"{scratch}/in", range(5, 8))
+    watch = watch_new_files(spark, f"{scratch}/in", f"{scratch}/found", "1 second")
+    until = time.time() + 60
+    while time.time() < until and spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/found").count() < 8:
+        time.sleep(0.5)
+    watch.stop()
+    assert run() == dict.fromkeys(range(8), 2)
