@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.functions.time import epoch_millis
+from signalyard.session import dealt
 
 # Relative standard deviation asked of the distinct-count sketch. 1% keeps
 # every estimate well inside a 5% error bound.
@@ -103,37 +104,44 @@ def signal_periods(signals: DataFrame, slot_ms: int = 86_400_000) -> DataFrame:
     next period (null for the last). Rows with a null or a negative time are left out.
 
     Runs are found within slots of time, so a hot device spreads over tasks. Only the first and last run
-    of a slot can go on in another one; these alone are then put in order per device.
+    of a slot can go on in another one; these alone are then put in order per device. Both steps sort
+    their rows once and compare neighbours, so a task holds no more than one sort of its rows.
     """
     device = ["devType", "devID"]
-    rows = signals.select(*device, "signal", "timestamp").dropna().where("timestamp >= 0").distinct()
-    slotted = rows.withColumn("slot", F.expr(f"timestamp div {slot_ms}"))
-    in_slot = Window.partitionBy(*device, "slot").orderBy("timestamp", "signal")
-    starts = F.coalesce(F.col("signal") != F.lag("signal").over(in_slot), F.lit(True))
-    numbered = slotted.withColumn("starts", starts.cast("int")).withColumn("run", F.sum("starts").over(in_slot))
-    runs = numbered.groupBy(*device, "slot", "run", "signal").agg(
-        F.min("timestamp").alias("from_ts"), F.max("timestamp").alias("last_ts"), F.count("*").alias("n_signals")
+    n_rows = signals.count()
+    rows = signals.select(*device, "signal", "timestamp").dropna().where("timestamp >= 0")
+    slotted = dealt(rows.withColumn("slot", F.expr(f"timestamp div {slot_ms}")), n_rows, *device, "slot")
+    slot = Window.partitionBy(*device, "slot")
+    in_slot = slot.orderBy("timestamp", "signal")
+    lag, lead = (lambda c, w, f=f: f(c).over(w) for f in (F.lag, F.lead))
+    distinct = slotted.withColumns({"before_ts": lag("timestamp", in_slot), "before": lag("signal", in_slot)}).where(
+        "before is null or before_ts != timestamp or before != signal"
     )
-    by_run = Window.partitionBy(*device, "slot").orderBy("run")
-    placed = runs.withColumn("until_ts", F.lead("from_ts").over(by_run))
-    edge = (F.col("run") == 1) | F.col("until_ts").isNull()
+    numbered = distinct.withColumns({
+        "number": F.row_number().over(in_slot), "n_slot": F.count("*").over(slot), "slot_last_ts": F.max("timestamp").over(slot),
+    })
+    runs = numbered.where("before is null or before != signal").withColumns({
+        "until_ts": lead("timestamp", in_slot),
+        "last_ts": F.coalesce(lead("before_ts", in_slot), "slot_last_ts"),
+        "n_signals": F.coalesce(lead("number", in_slot), F.col("n_slot") + 1) - F.col("number"),
+    })
+    placed = runs.select(*device, "slot", "number", "signal", F.col("timestamp").alias("from_ts"), "last_ts", "until_ts", "n_signals")
+    edge = (F.col("number") == 1) | F.col("until_ts").isNull()
     columns = [*device, "signal", "from_ts", "last_ts", "until_ts", "n_signals"]
 
-    in_order = Window.partitionBy(*device).orderBy("slot", "run")
-    edges = placed.where(edge)
-    before = F.lag(F.struct("slot", "signal", "until_ts")).over(in_order)
+    whole = Window.partitionBy(*device)
+    in_order = whole.orderBy("slot", "number")
+    edges = dealt(placed.where(edge), n_rows, *device).withColumns({
+        "before": lag("signal", in_order), "before_slot": lag("slot", in_order),
+        "before_until_ts": lag("until_ts", in_order), "before_last_ts": lag("last_ts", in_order),
+        "n_before": F.sum("n_signals").over(in_order) - F.col("n_signals"),
+        "n_device": F.sum("n_signals").over(whole), "device_last_ts": F.max("last_ts").over(whole),
+    })
     # A run goes on in the next slot if the last run there has the same signal.
-    goes_on = before["until_ts"].isNull() & (before["signal"] == F.col("signal")) & (before["slot"] != F.col("slot"))
-    chained = (
-        edges.withColumn("new", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
-        .withColumn("following", F.lead("from_ts").over(in_order))
-        .withColumn("period", F.sum("new").over(in_order))
-    )
-    last = lambda c: F.max_by(c, F.struct("slot", "run"))
-    joined = chained.groupBy(*device, "period", "signal").agg(
-        F.min("from_ts").alias("from_ts"),
-        F.max("last_ts").alias("last_ts"),
-        last(F.coalesce("until_ts", "following")).alias("until_ts"),
-        F.sum("n_signals").alias("n_signals"),
-    )
+    goes_on = "before_until_ts is null and before = signal and before_slot != slot"
+    joined = edges.where(f"not coalesce({goes_on}, false)").withColumns({
+        "until_ts": lead(F.coalesce("before_until_ts", "from_ts"), in_order),
+        "last_ts": F.coalesce(lead("before_last_ts", in_order), "device_last_ts"),
+        "n_signals": F.coalesce(lead("n_before", in_order), "n_device") - F.col("n_before"),
+    })
     return placed.where(~edge).select(columns).unionByName(joined.select(columns))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+ROWS_PER_TASK = 250_000
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -54,6 +55,17 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def dealt(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df``, of about ``rows`` rows, dealt out by ``keys`` to enough tasks for each to sort few rows.
+
+    The session's number of shuffle partitions holds for any input; tasks would grow with it.
+    """
+    tasks = -(-rows // ROWS_PER_TASK)
+    if tasks <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartition(*keys)
+    return df.repartition(tasks, *keys)
+
+
 def table_location(spark: SparkSession, table: str) -> str:
     """Where the data of a catalog table stands."""
     return next(r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect() if r.col_name == "Location")

@@ -8,6 +8,7 @@ from signalyard.operators.devices import device_silences, signal_periods
 from signalyard.operators.partitions import partition_dir_names
 from signalyard.operators.reconcile import repaired_signals
 from signalyard.schema import SIGNAL_SCHEMA
+from signalyard.session import ROWS_PER_TASK, dealt
 from signalyard.sinks.repair import repair_table
 from signalyard.streaming.outputs import append_batch, read_table
 
@@ -73,3 +74,10 @@ def test_directory_names():
     assert partition_dir_names("devType", None) == ["devType=__HIVE_DEFAULT_PARTITION__"]
     assert partition_dir_names("devType", "a/b=c") == ["devType=a%2Fb%3Dc"]
     assert partition_dir_names("devType", "DÎ") == ["devType=DÎ", "devType=D%C3%8E"]
+
+
+def test_tasks_sort_few_rows_however_many_there_are(spark):
+    rows = spark.createDataFrame(made_up_signals(200), SIGNAL_SCHEMA)
+    plan = signal_periods(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan
+    assert dealt(rows, 20 * ROWS_PER_TASK, "devID").rdd.getNumPartitions() == 20
