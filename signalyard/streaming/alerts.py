@@ -1,7 +1,7 @@
 """Alerts for devices that send one signal too often in a day.
 
-The state of a device and day is the number of its signals and its smallest few times, as many as
-the threshold asks for; it stays that small whatever a device sends. Tasks combine their rows first,
+Of each device and day the state holds the number of signals and the smallest few times, as many as
+the threshold asks for; that stays small whatever a device sends. Tasks combine their rows first,
 so a hot device costs a row per Arrow batch in the shuffle. Late records change their own day's
 alert, however late they come, so days are never dropped from the state.
 """
@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +26,9 @@ DAY_MS = 86_400_000
 ALERT_KEY = ["devType", "devID", "day_start_ms"]
 ALERT_SCHEMA = "devType string, devID string, day_start_ms bigint, n_rows bigint, reached_ts bigint"
 COMBINED = "devType string, devID string, day_start_ms bigint, n_rows bigint, earliest array<bigint>"
+# Devices share a state by day and hash, as each state costs a call in Python. A batch writes the states it touches.
+DEVICE_GROUPS = 256
+STATE = "types array<string>, ids array<string>, counts array<bigint>, times array<bigint>"
 
 
 def _combine(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
@@ -41,14 +43,24 @@ def _combine(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.R
 
 
 def _count(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState, threshold: int) -> Iterator[pd.DataFrame]:
-    """Adds new signals to the state of a device and day; returns its alert once there are enough."""
-    count, earliest = state.get if state.exists else (0, [])
+    """Adds new signals to the state of a day's group of devices; returns the alerts of those that have enough."""
+    types, ids, counts, times = state.get if state.exists else ([], [], [], [])
+    known, at = {}, 0
+    for *device, count in zip(types, ids, counts, strict=True):
+        held = min(count, threshold)
+        known[tuple(device)] = count, times[at : at + held]
+        at += held
+    changed = set()
     for part in parts:
-        count += int(part["n_rows"].sum())
-        earliest = np.sort(np.concatenate([np.asarray(earliest, np.int64), *part["earliest"]]))[:threshold]
-    state.update((count, [int(t) for t in earliest]))
-    if count >= threshold:
-        yield pd.DataFrame([[*key, count, int(earliest[-1])]], columns=[*ALERT_KEY, "n_rows", "reached_ts"])
+        for *device, n, earliest in zip(*(part[c].tolist() for c in ("devType", "devID", "n_rows", "earliest")), strict=True):
+            count, before = known.get(device := tuple(device), (0, []))
+            known[device] = count + n, sorted([*before, *earliest.tolist()])[:threshold]
+            changed.add(device)
+    counts, times = [n for n, _ in known.values()], [t for _, earliest in known.values() for t in earliest]
+    state.update(([d[0] for d in known], [d[1] for d in known], counts, times))
+    alerts = [(*d, key[0], known[d][0], known[d][1][-1]) for d in changed if known[d][0] >= threshold]
+    if alerts:
+        yield pd.DataFrame(alerts, columns=[*ALERT_KEY, "n_rows", "reached_ts"])
 
 
 def signal_alerts(decoded: DataFrame, signal: str, threshold: int) -> DataFrame:
@@ -59,10 +71,9 @@ def signal_alerts(decoded: DataFrame, signal: str, threshold: int) -> DataFrame:
     rows = filter_signal(decoded, signal).where("timestamp >= 0").select("devType", "devID", day, "timestamp")
     return (
         rows.mapInArrow(partial(_combine, threshold=threshold), COMBINED)
-        .groupBy(*ALERT_KEY)
-        .applyInPandasWithState(
-            partial(_count, threshold=threshold), ALERT_SCHEMA, "n bigint, earliest array<bigint>", "update", GroupStateTimeout.NoTimeout
-        )
+        .withColumn("devices", F.pmod(F.xxhash64("devType", "devID"), F.lit(DEVICE_GROUPS)))
+        .groupBy("day_start_ms", "devices")
+        .applyInPandasWithState(partial(_count, threshold=threshold), ALERT_SCHEMA, STATE, "update", GroupStateTimeout.NoTimeout)
     )
 
 

@@ -3,10 +3,13 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pandas as pd
+
 from signalyard.operators.decode import decode_signals
 from signalyard.schema import SIGNAL_SCHEMA
 from signalyard.sources.topics import read_landing
-from signalyard.streaming.alerts import DAY_MS, alert_table, start_signal_alerts
+from signalyard.streaming.alerts import DAY_MS, _count, alert_table, start_signal_alerts
 from signalyard.streaming.outputs import BOUNDED_TRIGGER, drain
 from signalyard.streaming.publish import publish_continuously, read_published
 from tests.helpers import record, records_df
@@ -67,3 +70,17 @@ def test_publishing_in_slices(spark, scratch):
     assert all(len(p) == 1 for p in partitions.values())
     assert read_published(spark, scratch + "/none").count() == 0
     assert len(rows) - len(sent) == sum(1 for _ in spark.read.option("recursiveFileLookup", "true").parquet(scratch + "/rejects").collect())
+
+
+def test_devices_share_a_state():
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    state = State()
+    part = lambda *rows: pd.DataFrame([("T", d, len(t), np.array(t)) for d, *t in rows], columns=["devType", "devID", "n_rows", "earliest"])
+    assert not list(_count((0, 7), iter([part(("a", 5), ("b", 1, 2))]), state, 3))
+    found = list(_count((0, 7), iter([part(("b", 9)), part(("a", 3), ("a", 4, 8))]), state, 3))
+    assert sorted(map(tuple, found[0].values)) == [("T", "a", 0, 4, 5), ("T", "b", 0, 3, 9)]
