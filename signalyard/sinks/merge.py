@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.schema import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
-from signalyard.session import or_empty
+from signalyard.session import dealt, or_empty
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -29,39 +29,39 @@ def merge_new_records(batch: DataFrame, path: str) -> int:
 
     Copies inside the batch collapse to one row per key first (rows with one
     key are identical), then keys already stored are dropped by an anti-join.
+    Records are dealt out by key before copies are sought, so the rows that a
+    task sorts don't grow with the batch.
     """
     spark = batch.sparkSession
-    incoming = batch.select(*ENVELOPE_COLUMNS).dropDuplicates(RECORD_KEY).persist()
+    records = batch.select(*ENVELOPE_COLUMNS)
+    # One row per topic partition, whatever the size of the batch.
+    lowest = records.groupBy("topic", "partition").agg(F.min("offset").alias("lowest"), F.count("*").alias("n")).collect()
+    if not lowest:
+        return 0
+    incoming = dealt(records, sum(r.n for r in lowest), *RECORD_KEY).dropDuplicates(RECORD_KEY)
     try:
-        # One row per topic partition, whatever the size of the batch.
-        lowest = incoming.groupBy("topic", "partition").agg(F.min("offset").alias("lowest")).collect()
-        if not lowest:
-            return 0
-        try:
-            stored = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
-            # Stored records below the batch's smallest offset in their partition cannot
-            # collide. The join prunes the stored partitions; the overall bound reaches the
-            # Parquet reader, whose statistics skip older files.
-            bounds = spark.createDataFrame(lowest, "topic string, partition int, lowest bigint")
-            stored_keys = (
-                stored.select(*RECORD_KEY)
-                .where(F.col("offset") >= min(r.lowest for r in lowest))
-                .join(F.broadcast(bounds), ["topic", "partition"])
-                .where("offset >= lowest")
-                .select(*RECORD_KEY)
-            )
-            new = incoming.join(stored_keys, RECORD_KEY, "left_anti")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            new = incoming
-        new = new.persist()
-        try:
-            n = new.count()
-            if n:
-                new.write.mode("append").partitionBy("topic", "partition").parquet(path)
-        finally:
-            new.unpersist()
-        return n
+        stored = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
+        # Stored records below the batch's smallest offset in their partition cannot
+        # collide. The join prunes the stored partitions; the overall bound reaches the
+        # Parquet reader, whose statistics skip older files.
+        bounds = spark.createDataFrame([r[:3] for r in lowest], "topic string, partition int, lowest bigint")
+        stored_keys = (
+            stored.select(*RECORD_KEY)
+            .where(F.col("offset") >= min(r.lowest for r in lowest))
+            .join(F.broadcast(bounds), ["topic", "partition"])
+            .where("offset >= lowest")
+            .select(*RECORD_KEY)
+        )
+        new = incoming.join(stored_keys, RECORD_KEY, "left_anti")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        new = incoming
+    new = new.persist()
+    try:
+        n = new.count()
+        if n:
+            new.hint("rebalance", "topic", "partition").write.mode("append").partitionBy("topic", "partition").parquet(path)
     finally:
-        incoming.unpersist()
+        new.unpersist()
+    return n

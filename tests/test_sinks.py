@@ -151,3 +151,13 @@ def test_partitioned_sink_keeps_the_bag(spark, tmp_path_factory, rows):
     got = _stored(scan_parquet_signals(spark, path)) if want else Counter()
     assert got == want
     assert rejects.count() + sum(want.values()) == len(rows)
+
+
+def test_merge_deals_records_out_before_seeking_copies(spark, scratch, monkeypatch):
+    from tests.helpers import record, records_df
+
+    dealt = []
+    monkeypatch.setattr(merge, "dealt", lambda df, rows, *keys: dealt.append((rows, keys)) or df.repartition(*keys))
+    batch = records_df(spark, [record("A#B", "S", offset=i % 4, partition=i % 2) for i in range(8)])
+    assert merge.merge_new_records(batch, scratch + "/merged") == 4
+    assert dealt == [(8, ("topic", "partition", "offset"))]
