@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from pyspark.sql import types as T
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 ROWS_PER_TASK = 250_000
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+LISTING_TASKS_PER_CORE = 3
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -66,6 +69,28 @@ def dealt(df: DataFrame, rows: int, *keys: str) -> DataFrame:
     return df.repartition(tasks, *keys)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A session setting that holds within the block only."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def few_listing_tasks(spark: SparkSession):
+    """Within the block, Spark lists the folders of a dataset with a few tasks per core.
+
+    By default it starts one task for each folder, up to 10,000, and each takes longer to start than to run.
+    """
+    return setting(spark, LISTING_TASKS, str(LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+
+
 def table_location(spark: SparkSession, table: str) -> str:
     """Where the data of a catalog table stands."""
     return next(r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect() if r.col_name == "Location")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.schema import PARTITION_COLUMNS
-from signalyard.session import table_location
+from signalyard.session import few_listing_tasks, setting, table_location
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -32,16 +32,23 @@ def compact_table(spark: SparkSession, table: str, new_location: str, fmt: str =
     Rows appended to the old location meanwhile are carried over, before the
     swap and once more after it, for appends that were under way.
     """
+    with few_listing_tasks(spark):
+        _compact(spark, table, new_location, fmt, partition_by)
+
+
+def _compact(spark: SparkSession, table: str, new_location: str, fmt: str, partition_by: list[str]) -> None:
     spark.catalog.refreshTable(table)
     df = spark.table(table)
     old_location, done = table_location(spark, table), set(df.inputFiles())
     files = df.select(*partition_by, "_metadata.file_path", "_metadata.file_size").distinct()
-    shares = files.groupBy(*[F.col(c).alias(f"_dir_{c}") for c in partition_by]).agg(
+    sizes = files.groupBy(*[F.col(c).alias(f"_dir_{c}") for c in partition_by]).agg(
         F.ceil(F.sum("file_size") / TARGET_FILE_BYTES).alias("_files")
     )
+    # Directories of one file need no entry, so few rows are broadcast and none of the table's are shuffled to join them.
+    shares = sizes.where(F.col("_files") > 1)
     same_dir = [df[c].eqNullSafe(shares[f"_dir_{c}"]) for c in partition_by]
-    share = F.pmod(F.xxhash64(*[df[c] for c in df.columns]), F.col("_files"))
-    dealt = df.join(shares, same_dir).withColumn("_share", share).repartition(*partition_by, "_share").select(df.columns)
+    share = F.pmod(F.xxhash64(*[df[c] for c in df.columns]), F.coalesce("_files", F.lit(1)))
+    dealt = df.join(F.broadcast(shares), same_dir, "left").withColumn("_share", share).repartition(*partition_by, "_share").select(df.columns)
     dealt.write.mode("errorifexists").format(fmt).partitionBy(*partition_by).save(new_location)
     _carry_over(df, old_location, done, new_location, fmt, partition_by)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_location}'")
@@ -71,15 +78,8 @@ def create_partitioned_table(spark: SparkSession, table: str, location: str, fmt
     table location, so moving the location moves every partition at once,
     which is what makes :func:`compact_table`'s swap atomic.
     """
-    before = spark.conf.get(PARTITION_TRACKING, None)
-    spark.conf.set(PARTITION_TRACKING, "false")
-    try:
+    with setting(spark, PARTITION_TRACKING, "false"), few_listing_tasks(spark):
         spark.sql(
             f"CREATE TABLE {table} (devID STRING, timestamp BIGINT, devType STRING, signal STRING) "
             f"USING {fmt} PARTITIONED BY (devType, signal) LOCATION '{location}'"
         )
-    finally:
-        if before is None:
-            spark.conf.unset(PARTITION_TRACKING)
-        else:
-            spark.conf.set(PARTITION_TRACKING, before)

@@ -50,3 +50,23 @@ def test_rows_appended_during_a_compaction_stay(spark, scratch, monkeypatch):
     compact.compact_table(spark, "default.compacted_late", scratch + "/new")
     found = sorted((r.devType, r.timestamp) for r in spark.table("default.compacted_late").collect())
     assert found == sorted((t, day) for t in ("T/1", "Dé") for day in (0, 1, 2, 10, 11))
+
+
+def test_few_tasks_list_the_directories(spark, scratch):
+    cores = spark.sparkContext.defaultParallelism
+    directories = 4 * cores + 40
+    rows = spark.range(directories).selectExpr("'a' devID", "'T' devType", "concat('S', id) signal", "id timestamp")
+    write_partitioned(rows, f"{scratch}/old", "parquet")
+    table = f"default.{fresh_name('listed')}"
+    group = fresh_name("compaction")
+    spark.sparkContext.setJobGroup(group, "")
+    try:
+        compact.create_partitioned_table(spark, table, f"{scratch}/old")
+        compact.compact_table(spark, table, f"{scratch}/new")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    tasks = [info.numTasks for s in stages if (info := tracker.getStageInfo(s))]
+    assert tasks and max(tasks) <= 3 * cores
+    assert spark.table(table).count() == directories
