@@ -114,7 +114,10 @@ def list_files(spark: SparkSession, path: str) -> DataFrame | None:
         inside = [i for f in folders for i in system.get_file_info(fs.FileSelector(f, allow_not_found=True)) if not _hidden(i.base_name)]
         files += [r for i in inside if i.is_file for r in _ranges(i)]
         folders = [i.path for i in inside if not i.is_file]
-    listed = spark.createDataFrame([(f,) for f in folders], "folder string").mapInArrow(partial(_list, location=location), FILES)
+    # Large folders often stand side by side, so each is dealt out by itself.
+    tasks = max(1, min(len(folders), TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+    dealt = spark.createDataFrame([(f,) for f in folders], "folder string").repartition(tasks)
+    listed = dealt.mapInArrow(partial(_list, location=location), FILES)
     return listed.unionByName(spark.createDataFrame(files, FILES)) if files else listed
 
 
