@@ -27,10 +27,12 @@ def read_merged(spark, path: str) -> DataFrame:
 def merge_new_records(batch: DataFrame, path: str) -> int:
     """Merge one batch into the table at ``path``; returns the number of rows inserted.
 
-    Copies inside the batch collapse to one row per key first (rows with one
-    key are identical), then keys already stored are dropped by an anti-join.
-    Records are dealt out by key before copies are sought, so the rows that a
-    task sorts don't grow with the batch.
+    Keys already stored are dropped by an anti-join first, then copies inside
+    the batch collapse to one row per key (rows with one key are identical), so
+    replayed records are never gathered only to be dropped. Records are dealt
+    out by key before either, so the rows that a task sorts don't grow with the
+    batch. Stored keys are dealt out alike; otherwise the join would choose the
+    number of tasks.
     """
     spark = batch.sparkSession
     records = batch.select(*ENVELOPE_COLUMNS)
@@ -38,7 +40,8 @@ def merge_new_records(batch: DataFrame, path: str) -> int:
     lowest = records.groupBy("topic", "partition").agg(F.min("offset").alias("lowest"), F.count("*").alias("n")).collect()
     if not lowest:
         return 0
-    incoming = dealt(records, sum(r.n for r in lowest), *RECORD_KEY).dropDuplicates(RECORD_KEY)
+    n_records = sum(r.n for r in lowest)
+    new = dealt(records, n_records, *RECORD_KEY)
     try:
         stored = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
         # Stored records below the batch's smallest offset in their partition cannot
@@ -52,12 +55,11 @@ def merge_new_records(batch: DataFrame, path: str) -> int:
             .where("offset >= lowest")
             .select(*RECORD_KEY)
         )
-        new = incoming.join(stored_keys, RECORD_KEY, "left_anti")
+        new = new.join(dealt(stored_keys, n_records, *RECORD_KEY), RECORD_KEY, "left_anti")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        new = incoming
-    new = new.persist()
+    new = new.dropDuplicates(RECORD_KEY).persist()
     try:
         n = new.count()
         if n:

@@ -161,3 +161,24 @@ def test_merge_deals_records_out_before_seeking_copies(spark, scratch, monkeypat
     batch = records_df(spark, [record("A#B", "S", offset=i % 4, partition=i % 2) for i in range(8)])
     assert merge.merge_new_records(batch, scratch + "/merged") == 4
     assert dealt == [(8, ("topic", "partition", "offset"))]
+
+
+def test_merge_drops_known_records_before_seeking_copies(spark, scratch, monkeypatch):
+    from tests.helpers import record, records_df
+
+    rows = [record(None, None, offset=i, partition=i % 2) for i in range(6)]
+    first, again = records_df(spark, rows[:4] * 2), records_df(spark, rows * 2)
+    assert merge.merge_new_records(first, scratch + "/merged") == 4
+    sought = []
+    drop = type(again).dropDuplicates
+    monkeypatch.setattr(type(again), "dropDuplicates", lambda df, keys: sought.append(df._jdf.queryExecution().analyzed().toString()) or drop(df, keys))
+    assert merge.merge_new_records(again, scratch + "/merged") == 2
+    assert ["LeftAnti" in plan for plan in sought] == [True]
+    assert Counter(map(tuple, merge.read_merged(spark, scratch + "/merged").collect())) == Counter(map(tuple, records_df(spark, rows).collect()))
+
+
+def test_merge_keeps_adding_records_without_a_topic(spark, scratch):
+    from tests.helpers import record, records_df
+
+    batch = records_df(spark, [record("A#B", "S", topic=None), record("A#B", "S", topic=None), record("A#B", "S")])
+    assert [merge.merge_new_records(batch, scratch + "/merged") for _ in range(2)] == [2, 1]
