@@ -12,7 +12,8 @@ chosen signal). Kinds:
 
 Every output is a separate streaming query with its own checkpoint under the
 run folder, so a restart resumes each exactly where it stopped. With many
-outputs, the decoded stream can be landed once and feed them all from there;
+outputs, the decoded stream can be landed once and feed them all from there,
+the filtered ones through a landing of their own that holds their rows only;
 otherwise each output reads and decodes the records for itself.
 """
 
@@ -102,8 +103,9 @@ def start_ingest(
     ``quarantine`` the malformed records are kept in a third table instead,
     nothing ever fails, and the signal tables carry each record's topic,
     partition and offset. With ``land`` the records are decoded once, into
-    ``folder/decoded``, which then feeds the outputs. Calling it again with the
-    same ``folder`` resumes from the checkpoints.
+    ``folder/decoded``, which then feeds the outputs, and the chosen signal's rows
+    are picked from there once, into ``folder/chosen``, for the filtered outputs.
+    Calling it again with the same ``folder`` resumes from the checkpoints.
     """
     for kind in kinds:
         if kind not in OUTPUT_KINDS:
@@ -114,8 +116,9 @@ def start_ingest(
     ck = f"{folder}/checkpoints"
     if land:
         landing, decoded = land_stream(decoded, f"{folder}/decoded", f"{ck}/decoded", trigger)
-        run.queries.append(landing)
-    if policy == "drop" and not land:
+        picking, filtered = land_stream(filter_signal(decoded, signal), f"{folder}/chosen", f"{ck}/chosen", trigger)
+        run.queries += [landing, picking]
+    elif policy == "drop":
         # Dropping malformed records lets the filtered output test raw value bytes first.
         filtered = decoded_signal_rows(records, signal, with_position=quarantine)
     else:

@@ -60,6 +60,18 @@ def test_stream_equals_batch_and_restarts_add_nothing(spark, scratch, land):
     assert len(dirs_all) == (2 if land else 3)  # two landed slices reach the outputs as one batch
 
 
+def test_landed_filtered_outputs_read_only_their_rows(spark, scratch):
+    rows = [record("A#B", "SIGNAL3" if i % 10 == 0 else "S", offset=i) for i in range(100)]
+    rows += [record("A#B", "SIGNAL3", offset=0), record(None, "SIGNAL3", offset=100), record("A#B", None, offset=101)]
+    _append(records_df(spark, rows), scratch + "/landing")
+    stream = read_landing(spark, scratch + "/landing", "t", stream=True)
+    run = start_ingest(stream, scratch + "/run", kinds=("json", "parquet"), on_malformed="drop", trigger=BOUNDED, tag="few", land=True)
+    run.drain()
+    read = {q.name: sum(p.numInputRows for p in q.recentProgress) for q in run.queries if q.name.startswith(("few-json", "few-parquet")) and "rejects" not in q.name}
+    assert sorted(read.values()) == [11, 11, 101, 101]
+    assert [spark.read.json(run.paths[f"json:{root}"]).count() for root in ("all", "filtered")] == [101, 11]
+
+
 def test_strict_stream_fails_on_malformed(spark, scratch):
     landing = scratch + "/landing"
     _append(_slices(spark)[0], landing)
