Let queries share their reads of posting lists (op6_top_k_search)

Symptom: The search spent most of its CPU in Python, far more than its small input suggests.
Evidence: Each query walked all posting lists of a tile by itself, about 3 ms for 4,096 vectors. Unpacking the vectors through Python lists took most of the rest.
Fix: Up to 32 queries go through the rounds together. A round reads each list once for all of them and adds up its postings in a matrix product. Vectors are unpacked by Arrow. Rounds, bounds and exact scores are as before.
Effect: at 0.6 GB of input CPU 322 -> 208 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 11298 -> 1725 s, shuffle 2.79 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 300 -> 41 s, peak JVM execution memory of a task 287 -> 287 MB; with hot keys, at 0.6 GB of input CPU 276 -> 203 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -2,17 +2,20 @@
 
 Vectors and queries meet in tiles of bounded size. Each tile has one posting list per component,
 sorted by its integer value, so that for any query the postings of highest impact stand at one
-end. They are added up score at a time, in rounds of falling impact. What a vector may still gain
-is known at any point; a search stops when no vector outside a small set can reach the best k
-partial scores, and scores that set exactly. Vectors too large for the index are scored one by one.
+end. They are added up score at a time, in rounds of falling impact, for several queries at once:
+a round reads each list once for all of them. What a vector may still gain is known at any point; a
+search stops when no vector outside a small set can reach the best k partial scores, and scores that
+set exactly. Vectors too large for the index are scored one by one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +29,8 @@ WHOLE_FROM = 1 << 53
 #: Shares of the largest impact at which rounds end. A search stops early once so few vectors
 #: per place in the result are possible that exact scores are cheaper than another round.
 ROUNDS, FEW = (0.1, 0.0), 20
+#: So many queries share a round, and so many posting lists are added up for them in one step.
+QUERIES_AT_ONCE, LISTS_AT_ONCE = 32, 64
 
 
 class ImpactIndex:
@@ -43,39 +48,57 @@ class ImpactIndex:
         self.gains = np.concatenate([values - values[:, :1], (values[:, -1:] - values)[:, ::-1]])
 
     def candidates(self, query: np.ndarray, k: int) -> np.ndarray:
-        """Vectors among which the best ``k`` are, ties included.
+        """Vectors among which the best ``k`` are, ties included."""
+        return self.candidates_of_each(query[np.newaxis], [k])[0]
 
-        A posting's impact is its gain times the query's weight.
+    def candidates_of_each(self, queries: np.ndarray, places: list[int]) -> list[np.ndarray]:
+        """As ``candidates``, for several queries with as many ``places`` each.
+
+        A posting's impact is its gain times the weight that a query gives its list. A round takes
+        the postings that have its impact for any of the queries.
         """
         n = len(self.vectors)
-        lists = [(i + len(query) * (w < 0), abs(w)) for i, w in enumerate(query.tolist()) if w]
-        if n <= k * FEW or not lists:
-            return np.arange(n)
-        largest = max(self.gains[row, -1] * weight for row, weight in lists)
-        gained, ends = np.zeros(n), [n] * len(lists)
+        weights = np.concatenate([np.maximum(queries, 0), np.maximum(-queries, 0)], axis=1).astype(float)
+        heaviest = weights.max(axis=0)
+        lists = np.flatnonzero(heaviest)
+        possible = [np.arange(n)] * len(queries)
+        unproven = [i for i, k in enumerate(places) if n > k * FEW and weights[i].any()]
+        if not unproven:
+            return possible
+        largest = (self.gains[lists, -1] * heaviest[lists]).max()
+        gained, ends = np.zeros((len(queries), n)), dict.fromkeys(lists.tolist(), n)
         for share in ROUNDS:
-            left = 0.0
-            for i, (row, weight) in enumerate(lists):
-                gains, end = self.gains[row], ends[i]
-                start = int(gains[:end].searchsorted(largest * share / weight)) if share else 0
-                if start < end:
-                    gained[self.order[row, start:end]] += gains[start:end] * weight
-                    ends[i] = start
-                if start:
-                    left += gains[start - 1] * weight
-            possible = np.flatnonzero(gained + left >= np.partition(gained, n - k)[n - k])
-            if len(possible) <= k * FEW:
+            left = np.zeros(len(queries))
+            for at in range(0, len(lists), LISTS_AT_ONCE):
+                rows = lists[at : at + LISTS_AT_ONCE]
+                reached, next_gain = np.zeros((len(rows), n)), np.zeros(len(rows))
+                for i, row in enumerate(rows.tolist()):
+                    gains, end = self.gains[row], ends[row]
+                    start = int(gains[:end].searchsorted(largest * share / heaviest[row])) if share else 0
+                    reached[i, self.order[row, start:end]] = gains[start:end]
+                    next_gain[i] = gains[start - 1] if start else 0
+                    ends[row] = start
+                gained += weights[:, rows] @ reached
+                left += weights[:, rows] @ next_gain
+            for i in unproven:
+                least = np.partition(gained[i], n - places[i])[n - places[i]]
+                possible[i] = np.flatnonzero(gained[i] + left[i] >= least)
+            unproven = [i for i in unproven if len(possible[i]) > places[i] * FEW]
+            if not unproven:
                 break
         return possible
 
 
-def best(index: ImpactIndex, ids: np.ndarray, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the ``k`` best vectors but the query's own; ties go to smaller ids."""
-    found = index.candidates(query, k + int((ids == own).sum()))
-    found = found[ids[found] != own]
-    scores = index.vectors[found] @ query
-    top = np.lexsort((ids[found], -scores))[:k]
-    return ids[found][top], scores[top]
+def best(index: ImpactIndex, ids: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query, ids and scores of the ``k`` best vectors but its own; ties go to smaller ids."""
+    for at in range(0, len(queries), QUERIES_AT_ONCE):
+        some = slice(at, at + QUERIES_AT_ONCE)
+        places = [k + int((ids == i).sum()) for i in own[some]]
+        for query, i, found in zip(queries[some], own[some], index.candidates_of_each(queries[some], places), strict=True):
+            found = found[ids[found] != i]
+            scores = index.vectors[found] @ query
+            top = np.lexsort((ids[found], -scores))[:k]
+            yield ids[found][top], scores[top]
 
 
 _exact = np.frompyfunc(lambda x: int(x) * SCALE if abs(x) >= WHOLE_FROM else int(x * SCALE), 1, 1)
@@ -97,8 +120,8 @@ def best_of_all(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, own: in
 
 def _matrix(rows: pa.Table, width: int) -> np.ndarray:
     out = np.zeros((len(rows), width))
-    for row, vector in zip(out, rows["vector"].to_pylist(), strict=True):
-        row[: len(vector)] = vector
+    lengths = pc.list_value_length(rows["vector"]).to_numpy()
+    out[np.arange(width) < lengths[:, None]] = pc.list_flatten(rows["vector"]).to_numpy()
     return out
 
 
@@ -112,7 +135,7 @@ def _fitting(score: int) -> int | None:
 def _search(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     found: list[tuple[int, int, int, int | None]] = []
     if len(vectors) and len(queries):
-        width = max(len(v) for rows in (vectors, queries) for v in rows["vector"].to_pylist())
+        width = max(pc.max(pc.list_value_length(rows["vector"])).as_py() for rows in (vectors, queries))
         ids, numbers, own = vectors["vec_id"].to_numpy(), queries["query"].to_numpy(), queries["vec_id"].to_numpy()
         candidates, asked = _matrix(vectors, width), _matrix(queries, width)
         large, large_query = ((np.abs(m) >= MOST_IMPACT / SCALE).any(axis=1) for m in (candidates, asked))
@@ -122,11 +145,12 @@ def _search(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
         asked = _integers(asked, exact)
         every = _integers(candidates, exact) if large_query.any() else None
         too_large = _integers(candidates[large], exact)
+        indexed = best(index, ids[~large], asked[~large_query].astype(np.int64), own[~large_query], k)
         for i, query in enumerate(asked):
             if large_query[i]:
                 hits = [best_of_all(every, ids, query, own[i], k)]
             else:
-                hits = [best(index, ids[~large], query.astype(np.int64), own[i], k)]
+                hits = [next(indexed)]
                 if len(too_large):
                     hits.append(best_of_all(too_large, ids[large], query, own[i], k))
             found += [(numbers[i], own[i], hit, _fitting(x)) for a, b in hits for hit, x in zip(a.tolist(), b.tolist(), strict=True)]

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from signalyard.llm import vector_search as v
@@ -44,3 +45,28 @@ def test_few_vectors_are_scored_when_a_proof_comes_early():
     vectors[:, 0] = np.arange(1000)
     found = v.ImpactIndex(vectors).candidates(np.array([3, 1, 0, 0, 0, 0, 0, 0]), 5)
     assert set(range(995, 1000)) <= set(found.tolist()) and len(found) < 600
+
+
+def test_queries_share_their_reads_of_posting_lists(monkeypatch):
+    reads = []
+
+    class Lists:
+        def __init__(self, lists):
+            self.lists = lists
+
+        def __getitem__(self, at):
+            reads.append(at)
+            return self.lists[at]
+
+    class Watched(v.ImpactIndex):
+        def __init__(self, vectors):
+            super().__init__(vectors)
+            self.order = Lists(self.order)
+
+    monkeypatch.setattr(v, "ImpactIndex", Watched)
+    vectors = np.random.default_rng(3).integers(-9, 10, (500, 8)) / 8
+    rows = pa.table({"vec_id": range(500), "vector": vectors.tolist()})
+    found = v._search(rows, rows.slice(0, 32).append_column("query", pa.array(range(32))), 5)
+    assert 0 < len(reads) <= 2 * 8 * len(v.ROUNDS)
+    wanted = expected(list(enumerate(vectors.tolist())), 1, 5)
+    assert sorted((q, i, s) for q, _, i, s in wanted if q < 32) == sorted(zip(*(found[c].to_pylist() for c in ("query_id", "vec_id", "score")), strict=True))
